@@ -121,9 +121,10 @@ class Tables:
             .dropDuplicates(["response_id"])
         )
 
-    def bodies(self) -> DataFrame:
-        """(response_id, body) with copies once."""
-        return self.responses.select("response_id", "body").dropDuplicates(["response_id"])
+    def bodies(self, kind: str | None = None) -> DataFrame:
+        """(response_id, body) with copies once, optionally of one kind only."""
+        rows = self.responses if kind is None else self.responses.where(F.col("kind") == kind)
+        return rows.select("response_id", "body").dropDuplicates(["response_id"])
 
 
 def good(prefix: str = "") -> Column:
