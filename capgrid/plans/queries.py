@@ -8,8 +8,11 @@ one job over all of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from capgrid.operators import archive_stats, runs
+from capgrid.operators import archive_stats, cells, postings, reports, runs, text
+from capgrid.functions.udfs import FORM_STATE_IDS
+from capgrid.sources import markup, workbook
 from capgrid.sources.archive import Tables
 
 
@@ -97,3 +100,117 @@ def fetch_lag_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def unchanged_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return archive_stats.unchanged_snapshots(_t(spark, root))
+
+
+# ----------------------------------------------------------------- parsing scans
+
+def scan_csv_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.scan_csv_reports(_t(spark, root))
+
+
+def scan_tsv_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.scan_tsv_reports(_t(spark, root))
+
+
+def drop_unnamed_columns(spark: SparkSession, root: str) -> DataFrame:
+    return reports.drop_unnamed_indexed(_t(spark, root))
+
+
+def normalize_nulls(spark: SparkSession, root: str) -> DataFrame:
+    return reports.normalized_delimited_cells(_t(spark, root))
+
+
+def _workbooks(spark, root):
+    t = _t(spark, root)
+    docs = reports.good_responses(t, "report", reports.XLSX_EXCHANGES).select(
+        "response_id", "target", "post_date", "body"
+    )
+    return workbook.read_grids_materialized(docs)
+
+
+def scan_xlsx_grid(spark: SparkSession, root: str) -> DataFrame:
+    return workbook.grid_cells(_workbooks(spark, root), ["response_id"])
+
+
+def extract_report_detail(spark: SparkSession, root: str) -> DataFrame:
+    return workbook.detail_block(_workbooks(spark, root), ["response_id"])
+
+
+def extract_report_info(spark: SparkSession, root: str) -> DataFrame:
+    return workbook.info_record(_workbooks(spark, root), ["response_id"])
+
+
+def attach_report_info(spark: SparkSession, root: str) -> DataFrame:
+    flat = workbook.flatten_workbooks(_workbooks(spark, root))
+    return cells.document_cells(flat.where(F.col("parse_error").isNull()), ["response_id"]).where(
+        F.col("row_idx").isNotNull()
+    ).select(*reports.CELL_COLUMNS)
+
+
+def workbook_shapes(spark: SparkSession, root: str) -> DataFrame:
+    g = workbook.grid_shape(_workbooks(spark, root)).where(F.col("workbook_error").isNull())
+    return g.select(
+        "response_id",
+        "target",
+        "post_date",
+        F.col("n_rows").cast("int").alias("rows"),
+        F.col("width").cast("int").alias("width"),
+        F.col("sheets").cast("int").alias("sheets"),
+        F.greatest(F.col("n_rows") - 8, F.lit(0)).cast("int").alias("detail_rows"),
+        (F.col("n_rows") >= workbook.MIN_ROWS).alias("usable"),
+    )
+
+
+def extract_anchors(spark: SparkSession, root: str) -> DataFrame:
+    return postings.extract_anchors(_t(spark, root))
+
+
+def _form_pages(spark, root):
+    t = _t(spark, root)
+    pages = reports.good_responses(t, "page", reports.XLSX_EXCHANGES).select(
+        "response_id", "run_id", "target", "post_date", "body", "encoding"
+    )
+    return markup.page_inputs(pages, ["response_id", "run_id", "target", "post_date"])
+
+
+def extract_form_state(spark: SparkSession, root: str) -> DataFrame:
+    state = markup.form_state(_form_pages(spark, root), ["response_id"])
+    return state.select("response_id", "input_id", "found", "value")
+
+
+def form_state_gaps(spark: SparkSession, root: str) -> DataFrame:
+    pages = _form_pages(spark, root)
+    ids = F.array(*[F.lit(i) for i in FORM_STATE_IDS])
+
+    def copies(i):
+        return F.size(F.filter("inputs", lambda x: x["input_id"] == i))
+
+    out = pages.select(
+        "response_id",
+        "run_id",
+        "target",
+        "post_date",
+        F.filter(ids, lambda i: copies(i) == 0).alias("missing"),
+        F.filter(ids, lambda i: copies(i) >= 2).alias("repeated"),
+    )
+    return out.where((F.size("missing") > 0) | (F.size("repeated") > 0))
+
+
+def posting_index_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return postings.posting_index_catalog(_t(spark, root))
+
+
+def posting_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return postings.posting_revisions(_t(spark, root))
+
+
+def uncollected_postings(spark: SparkSession, root: str) -> DataFrame:
+    return postings.uncollected_postings(_t(spark, root))
+
+
+def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return text.decode_bodies(_t(spark, root))
+
+
+def invalid_text_documents(spark: SparkSession, root: str) -> DataFrame:
+    return text.invalid_text_documents(_t(spark, root))
