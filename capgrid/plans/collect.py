@@ -149,10 +149,15 @@ class Collection:
             *self.key, F.col("pos").alias("posting_pos"), F.col("href").alias("posting_href"), "seq"
         )
 
+    @cached_property
+    def form_inputs(self) -> DataFrame:
+        """Per good form page used by a task: its form-state inputs in document order."""
+        return page_inputs(self._page_docs("form_xlsx"), ["response_id"])
+
     @cached_property
     def form_pages(self) -> DataFrame:
         """Per good form page: whether all five form-state inputs are present."""
-        pages = page_inputs(self._page_docs("form_xlsx"), ["response_id"])
+        pages = self.form_inputs
         ids = F.array(*[F.lit(i) for i in FORM_STATE_IDS])
         complete = F.forall(ids, lambda i: F.exists("inputs", lambda x: x["input_id"] == i))
         return pages.select(F.col("response_id").alias("p_response_id"), complete.alias("form_complete"))
@@ -284,3 +289,11 @@ class Collection:
             "run_id", "source", "target", "post_date", "cycle", *self.extra,
             stage.alias("stage"), reason.alias("reason"), status.alias("status"),
         ).where(F.col("stage").isNotNull())
+
+
+def backfill_collection(tables: Tables) -> Collection:
+    """All backfill runs of known sources, every day of their spans, as one collection."""
+    from capgrid.operators.runs import _resolved
+
+    runs = _resolved(tables).where(F.col("backfill_days").isNotNull())
+    return Collection.of(tables, ALL_EXCHANGES, runs)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capgrid.operators import archive_stats, cells, postings, reports, runs, text
+from capgrid.operators import archive_stats, cells, postings, reports, requests, runs, text, union
+from capgrid.plans import coverage, drift
+from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.sources import markup, workbook
 from capgrid.sources.archive import Tables
@@ -214,3 +216,179 @@ def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_text_documents(spark: SparkSession, root: str) -> DataFrame:
     return text.invalid_text_documents(_t(spark, root))
+
+
+# ----------------------------------------------------------------- collection
+
+
+def _collection(spark: SparkSession, root: str, exchanges=reports.ALL_EXCHANGES, runs_df=None) -> Collection:
+    return Collection.of(_t(spark, root), exchanges, runs_df)
+
+
+def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    steps = c.fetched_steps()
+    bodies = c.tables.bodies().withColumnRenamed("response_id", "body_response_id")
+    out = steps.join(bodies, steps["response_id"] == bodies["body_response_id"], "left")
+    return out.select(
+        "run_id", "source", "target", "post_date", "cycle", "step", "kind", "attempt", "status", "body", "encoding", "error"
+    )
+
+
+def split_failures(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root).step_failures()
+
+
+def _indexed(spark, root):
+    c = _collection(spark, root, ("indexed_csv",))
+    asking = c.steps.where(F.col("cycle_name").isNotNull() & F.col("page_reason").isNull()).select(
+        *TASK_KEY, "cycle", F.col("p_response_id").alias("page_response_id"), "request_date", "cycle_name"
+    )
+    return c, postings.match_postings(asking, c.index_anchors)
+
+
+def match_postings(spark: SparkSession, root: str) -> DataFrame:
+    _, matches = _indexed(spark, root)
+    return matches.select("run_id", "target", "post_date", "cycle", "pos", "href", "text")
+
+
+def first_posting(spark: SparkSession, root: str) -> DataFrame:
+    _, matches = _indexed(spark, root)
+    best = F.min_by(F.struct("cycle", "pos", "href"), F.col("pos"))
+    return matches.groupBy(*TASK_KEY).agg(best.alias("m")).select(*TASK_KEY, "m.cycle", "m.pos", "m.href")
+
+
+def extract_sequence_number(spark: SparkSession, root: str) -> DataFrame:
+    return first_posting(spark, root).select(*TASK_KEY, postings.sequence_number(F.col("href")).alias("seq"))
+
+
+def collect_session_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root, ("session_csv",)).report()
+
+
+def collect_indexed_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root, ("indexed_csv",)).report()
+
+
+def collect_form_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root, ("form_tsv",)).report()
+
+
+def collect_form_xlsx(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root, ("form_xlsx",)).report()
+
+
+def collect_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    return _collection(spark, root).report()
+
+
+def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return backfill_collection(t).report()
+
+
+def union_reports(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    layout = union.union_layout(c.cells_with_headers)
+    rows = union.union_rows(c.parsed, layout, ["run_id", "source", "target", "post_date"])
+    return rows.select("run_id", "source", "target", "post_date", "row_idx", "col_order", "column_name", "value")
+
+
+def column_counts(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    return union.column_counts(c.cells_with_headers, c.document_sizes())
+
+
+def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
+    return union.infer_column_types(_collection(spark, root).cells_with_headers)
+
+
+def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return union.type_conflicts(_collection(spark, root).cells_with_headers, TASK_KEY)
+
+
+def case_colliding_columns(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    return union.case_colliding_columns(union.union_columns(c.cells_with_headers))
+
+
+def _union_values(spark, root):
+    c = _collection(spark, root)
+    layout = union.union_layout(c.cells_with_headers)
+    return union.union_rows(c.parsed, layout, ["run_id", "source", "target", "post_date"])
+
+
+def column_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    return union.column_distinct_counts(_union_values(spark, root))
+
+
+def approx_distinct_column_values(spark: SparkSession, root: str) -> DataFrame:
+    return union.approx_distinct_column_values(_union_values(spark, root))
+
+
+def report_long_cells(spark: SparkSession, root: str) -> DataFrame:
+    cells_df = _collection(spark, root).report()
+    length = F.char_length("value")
+    brk = F.col("value").contains("\n") | F.col("value").contains("\r")
+    return cells_df.where((length > 255) | brk).select(
+        "run_id", "target", "post_date", "row_idx", "col_pos", "column_name", length.cast("int").alias("length"), brk.alias("has_break")
+    )
+
+
+def report_rows_per_document(spark: SparkSession, root: str) -> DataFrame:
+    sizes = _collection(spark, root).document_sizes()
+    return sizes.select(
+        "run_id", "source", "target", "post_date", "cycle",
+        F.col("n_data_rows").cast("long").alias("rows"), F.col("n_columns").cast("int").alias("columns"),
+    )
+
+
+def _layouts(spark, root):
+    t = _t(spark, root)
+    docs = reports.good_responses(t, "report").select(
+        "response_id", "source", "target", "exchange", "post_date", "body", "encoding"
+    )
+    return reports.parse_documents(docs).where(F.col("parse_error").isNull())
+
+
+def header_layouts(spark: SparkSession, root: str) -> DataFrame:
+    docs = _layouts(spark, root)
+    return docs.groupBy("source", "target", F.col("header").alias("layout")).agg(
+        F.count_distinct("response_id").alias("documents"),
+        F.min("post_date").alias("first_day"),
+        F.max("post_date").alias("last_day"),
+    )
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.schema_drift(_layouts(spark, root))
+
+
+def coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.coverage_by_day(_collection(spark, root))
+
+
+def failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.failure_summary(_collection(spark, root))
+
+
+def missing_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.missing_tasks(_t(spark, root))
+
+
+def resume_interrupted_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.resume_interrupted_backfill(_t(spark, root))
+
+
+def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.quarantine_bad_documents(_t(spark, root))
+
+
+def build_request_urls(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    return requests.request_urls(c)
+
+
+def build_request_forms(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    return requests.request_forms(c)
