@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capgrid.operators import archive_stats, cells, postings, reports, requests, runs, text, union
-from capgrid.plans import coverage, drift
+from capgrid.plans import coverage, drift, recovery, snapshots
+from capgrid.session import new_output_dir
+from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.sources import markup, workbook
@@ -392,3 +394,77 @@ def build_request_urls(spark: SparkSession, root: str) -> DataFrame:
 def build_request_forms(spark: SparkSession, root: str) -> DataFrame:
     c = _collection(spark, root)
     return requests.request_forms(c)
+
+
+# ----------------------------------------------------------------- snapshots and recovery
+
+
+def write_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    return snapshots.write_report_snapshot(c, new_output_dir(spark, "snapshots"))
+
+
+def merge_latest_report(spark: SparkSession, root: str) -> DataFrame:
+    c = _collection(spark, root)
+    table = new_output_dir(spark, "current-report")
+    version = snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
+    return spark.read.parquet(version).select(
+        "source", "target", "post_date", "cycle", "run_id", "response_id", "row_idx", "col_pos", "column_name", "value"
+    )
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    keys = ["response_id", "source", "target", "exchange", "post_date", "cycle", "fetched_at"]
+    docs = reports.good_responses(t, "report").select(*keys, "body", "encoding")
+    return snapshots.snapshot_diff(reports.parse_documents(docs))
+
+
+def rerun_failed_tasks(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    cutoff = recovery.archive_cutoff(t)
+    report, _ = recovery.rerun_failed_tasks(t, cutoff)
+    return report
+
+
+def backfill_until_complete(spark: SparkSession, root: str) -> DataFrame:
+    rounds, _, _ = recovery.backfill_until_complete(_t(spark, root))
+    return rounds
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _stream(spark, root):
+    schema = spark.read.parquet(f"{root.rstrip('/')}/responses.parquet").schema
+    return archive_stream.archive_stream(spark, root, schema, pattern="responses.parquet")
+
+
+def ingest_archive_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "ingest")
+    q = archive_stream.ingest_stream(_t(spark, root), _stream(spark, root), out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/cells").drop("batch")
+
+
+def stream_dedup_responses(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "dedup")
+    q = archive_stream.dedup_stream(_stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/data").drop("body", "content_type", "encoding", "error").select(
+        "response_id", "run_id", "source", "target", "post_date", "cycle", "kind", "step", "attempt", "status", "fetched_at", "archived_at"
+    )
+
+
+def stream_failure_windows(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "failure-windows")
+    q = archive_stream.failure_window_stream(_t(spark, root), _stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
+
+
+def stream_column_counts(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "column-counts")
+    q = archive_stream.column_count_stream(_t(spark, root), _stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
