@@ -26,7 +26,8 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings above (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.ui.enabled", "false").config("spark.driver.memory", driver_memory)
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
