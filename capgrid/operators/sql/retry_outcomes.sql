@@ -5,6 +5,6 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, target, post_date,
 SELECT run_id, target, post_date, cycle, kind, step,
        max(attempt)::INTEGER AS attempts, count(*) AS fetches,
        max(CASE WHEN rn = 1 THEN status END) AS final_status,
-       bool_or(rn = 1 AND error IS NULL AND status < 400 AND octet_length(body) > 0) AS succeeded,
+       bool_or(rn = 1 AND coalesce(error IS NULL AND status < 400 AND octet_length(body) > 0, false)) AS succeeded,
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
 FROM ranked GROUP BY run_id, target, post_date, cycle, kind, step
