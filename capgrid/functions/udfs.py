@@ -97,6 +97,8 @@ def page_form_inputs(text: pd.Series) -> pd.Series:
 
 
 def _grid(body):
+    if body is None:
+        return {"sheets": None, "error": None, "rows": None}
     try:
         sheets, cells = kernels.read_first_sheet(body)
     except kernels.WorkbookError as exc:

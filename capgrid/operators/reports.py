@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.operators.cells import document_cells, drop_unnamed_columns, normalize_nulls, unnamed
+from capgrid.functions.udfs import decode_text, workbook_grid
+from capgrid.operators.cells import document_cells, drop_unnamed_columns, materialize, normalize_nulls, unnamed, with_named_columns
 from capgrid.sources.archive import Tables, good
-from capgrid.sources.delimited import parse_csv_documents, parse_tsv_documents
-from capgrid.sources.workbook import flatten_workbooks, read_grids
+from capgrid.sources.delimited import data_records, delimited_error, header_record, split_fields
+from capgrid.sources.workbook import HEADER_ROW, MIN_ROWS, detail_rows, grid_width, info_names, info_values
 
 CSV_EXCHANGES = ("session_csv", "indexed_csv")
 TSV_EXCHANGES = ("form_tsv",)
@@ -36,16 +37,45 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Parsed-document form of report documents of any exchange.
 
     ``docs`` needs ``exchange``, ``body`` and ``encoding``; all other columns pass
-    through. Each document goes through exactly one parser.
+    through. One projection serves every format: each row takes the branch of its
+    exchange, and the Python helpers (charset decoding, workbook reading) get the
+    body only of rows of their format, so the input is read once and never split
+    into per-format plans.
     """
     ex = F.col("exchange")
-    csv = parse_csv_documents(docs.where(ex.isin(*CSV_EXCHANGES)))
-    tsv = parse_tsv_documents(docs.where(ex.isin(*TSV_EXCHANGES)))
-    for extra in PARSED_EXTRA:
-        csv = csv.withColumn(extra, F.lit(None).cast("int"))
-        tsv = tsv.withColumn(extra, F.lit(None).cast("int"))
-    xlsx = flatten_workbooks(read_grids(docs.where(ex.isin(*XLSX_EXCHANGES)))).drop("workbook_error")
-    return csv.unionByName(tsv).unionByName(xlsx)
+    tsv = ex.isin(*TSV_EXCHANGES)
+    delim = ex.isin(*CSV_EXCHANGES) | tsv
+    xlsx = ex.isin(*XLSX_EXCHANGES)
+    d = docs.withColumn("__text", decode_text(F.when(delim, F.col("body")), F.col("encoding")))
+    d = d.withColumn("__g", workbook_grid(F.when(xlsx, F.col("body")))).drop("body")
+    d = d.withColumn(
+        "__split", F.when(tsv, split_fields(F.col("__text"), "\t")).when(delim, split_fields(F.col("__text"), ","))
+    ).drop("__text")
+    d = materialize(d, ["__split", "__g"])
+    d = d.withColumn("__grid", F.col("__g.rows"))
+    d = d.withColumn("__info_names", info_names(F.col("__grid")))
+    d = d.withColumn("__info_values", info_values(F.col("__grid"), F.col("__info_names")))
+    split, grid = F.col("__split"), F.col("__grid")
+    raw_header = F.when(delim, header_record(split)).otherwise(
+        F.concat("__info_names", F.coalesce(F.try_element_at(grid, F.lit(HEADER_ROW + 1)), F.array().cast("array<string>")))
+    )
+    d = with_named_columns(d.withColumn("__raw_header", raw_header), "__raw_header", "header")
+    d = d.withColumn(
+        "rows",
+        F.when(delim, data_records(split)).otherwise(F.transform(detail_rows(grid), lambda r: F.concat(F.col("__info_values"), r))),
+    )
+    n_rows = F.when(xlsx, F.size(grid))
+    error = F.when(delim, delimited_error(split, F.col("header"), F.col("rows"))).otherwise(
+        F.when(F.col("__g.error").isNotNull(), F.lit("bad_workbook")).when(F.size(grid) < MIN_ROWS, F.lit("short_sheet"))
+    )
+    d = (
+        d.withColumn("parse_error", error)
+        .withColumn("sheets", F.col("__g.sheets"))
+        .withColumn("n_rows", n_rows)
+        .withColumn("width", F.when(xlsx, grid_width(grid)))
+    )
+    d = d.drop("__split", "__g", "__grid", "__info_names", "__info_values", "__raw_header")
+    return materialize(d, ["header", "rows", "parse_error", *PARSED_EXTRA])
 
 
 def usable_cells(parsed: DataFrame, keys: list[str]) -> DataFrame:

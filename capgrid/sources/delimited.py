@@ -11,7 +11,7 @@ bytes by their declared charset runs in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capgrid.functions.udfs import decode_text
@@ -48,32 +48,41 @@ def _unquote(field):
     ).otherwise(field)
 
 
+def split_fields(text: Column, sep: str) -> Column:
+    """Non-blank records of ``text``, each split into unquoted fields."""
+    records = F.filter(
+        F.regexp_extract_all(text, F.lit(record_pattern(sep)), 0),
+        lambda r: ~r.rlike(blank_pattern(sep)),
+    )
+    fields = F.lit(field_pattern(sep))
+    return F.transform(records, lambda r: F.transform(F.regexp_extract_all(F.concat(F.lit(sep), r), fields, 1), _unquote))
+
+
+def header_record(split: Column) -> Column:
+    return F.when(F.size(split) > 0, F.try_element_at(split, F.lit(1)))
+
+
+def data_records(split: Column) -> Column:
+    return F.when(F.size(split) > 0, F.slice(split, 2, F.greatest(F.size(split) - 1, F.lit(0))))
+
+
+def delimited_error(split: Column, header: Column, rows: Column) -> Column:
+    width = F.size(header)
+    return F.when(F.size(split) == 0, F.lit("no_header")).when(F.exists(rows, lambda r: F.size(r) > width), F.lit("ragged_row"))
+
+
 def parse_delimited(docs: DataFrame, sep: str, text: str = "text") -> DataFrame:
-    """Add ``header``, ``rows``, ``n_fields_max`` and ``parse_error`` to each document.
+    """Add ``header``, ``rows`` and ``parse_error`` to each document.
 
     ``parse_error`` is ``no_header`` for a body of blank lines and ``ragged_row`` when
     a data row has more fields than the header; such documents give no cells.
     """
-    records = F.filter(
-        F.regexp_extract_all(F.col(text), F.lit(record_pattern(sep)), 0),
-        lambda r: ~r.rlike(blank_pattern(sep)),
-    )
-    fields = F.lit(field_pattern(sep))
-    split = F.transform(
-        "__records",
-        lambda r: F.transform(F.regexp_extract_all(F.concat(F.lit(sep), r), fields, 1), _unquote),
-    )
-    out = docs.withColumn("__records", records).withColumn("__split", split).drop("__records")
-    out = out.withColumn("__raw_header", F.when(F.size("__split") > 0, F.try_element_at("__split", F.lit(1))))
+    out = docs.withColumn("__split", split_fields(F.col(text), sep))
+    out = out.withColumn("__raw_header", header_record(F.col("__split")))
     out = with_named_columns(out, "__raw_header", "header")
-    out = out.withColumn(
-        "rows", F.when(F.size("__split") > 0, F.slice("__split", 2, F.greatest(F.size("__split") - 1, F.lit(0))))
-    )
-    width = F.size("header")
-    error = F.when(F.size("__split") == 0, F.lit("no_header")).when(
-        F.exists("rows", lambda r: F.size(r) > width), F.lit("ragged_row")
-    )
-    out = out.withColumn("parse_error", error).drop("__split", "__raw_header")
+    out = out.withColumn("rows", data_records(F.col("__split")))
+    out = out.withColumn("parse_error", delimited_error(F.col("__split"), F.col("header"), F.col("rows")))
+    out = out.drop("__split", "__raw_header")
     return materialize(out, ["header", "rows", "parse_error"])
 
 

@@ -9,7 +9,7 @@ combined columns are array expressions on the grid, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capgrid.functions.udfs import workbook_grid
@@ -46,12 +46,14 @@ def grid_cells(grids: DataFrame, keys: list[str]) -> DataFrame:
 
 def grid_shape(grids: DataFrame) -> DataFrame:
     """Add ``n_rows`` and ``width`` of each grid (trailing blank rows not counted)."""
-    return grids.withColumn("n_rows", F.size("grid")).withColumn(
-        "width", F.coalesce(F.array_max(F.transform("grid", lambda r: F.size(r))), F.lit(0))
-    )
+    return grids.withColumn("n_rows", F.size("grid")).withColumn("width", grid_width(F.col("grid")))
+
+
+def grid_width(grid: Column) -> Column:
+    return F.coalesce(F.array_max(F.transform(grid, lambda r: F.size(r))), F.lit(0))
 
 
-def _detail_rows(grid):
+def detail_rows(grid):
     n = F.size(grid)
     return F.slice(grid, HEADER_ROW + 2, F.greatest(n - (HEADER_ROW + 1 + FOOTER_ROWS), F.lit(0)))
 
@@ -62,7 +64,7 @@ def detail_block(grids: DataFrame, keys: list[str]) -> DataFrame:
     rows = usable.select(
         *keys,
         F.try_element_at("grid", F.lit(HEADER_ROW + 1)).alias("names"),
-        F.posexplode(_detail_rows(F.col("grid"))).alias("row_idx", "cells"),
+        F.posexplode(detail_rows(F.col("grid"))).alias("row_idx", "cells"),
     )
     cells = rows.select(*keys, "row_idx", F.posexplode(F.arrays_zip("names", "cells")).alias("col_idx", "nv"))
     return cells.select(
@@ -74,12 +76,12 @@ def detail_block(grids: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _info_names(grid):
+def info_names(grid):
     row0 = F.coalesce(F.try_element_at(grid, F.lit(1)), F.array().cast("array<string>"))
     return F.array_distinct(F.filter(row0, lambda x: x.isNotNull()))
 
 
-def _info_values(grid, names):
+def info_values(grid, names):
     row0 = F.coalesce(F.try_element_at(grid, F.lit(1)), F.array().cast("array<string>"))
     row1 = F.coalesce(F.try_element_at(grid, F.lit(2)), F.array().cast("array<string>"))
     # A repeated name keeps its first position and the value at its last one.
@@ -93,8 +95,8 @@ def _info_values(grid, names):
 def info_record(grids: DataFrame, keys: list[str]) -> DataFrame:
     """One row per workbook and distinct row-0 name with its row-1 value."""
     ok = grids.where(F.col("workbook_error").isNull() & (F.size("grid") >= 1))
-    ok = ok.withColumn("__names", _info_names(F.col("grid")))
-    ok = ok.withColumn("__values", _info_values(F.col("grid"), F.col("__names")))
+    ok = ok.withColumn("__names", info_names(F.col("grid")))
+    ok = ok.withColumn("__values", info_values(F.col("grid"), F.col("__names")))
     out = ok.select(*keys, F.posexplode(F.arrays_zip("__names", "__values")).alias("info_pos", "nv"))
     return out.select(
         *keys, F.col("info_pos").cast("int"), F.col("nv.__names").alias("column_name"), F.col("nv.__values").alias("value")
@@ -106,13 +108,13 @@ def flatten_workbooks(grids: DataFrame) -> DataFrame:
     detail names (naming rules applied to the combined list), each data row is the
     info values then the detail row. Sheets under 9 rows get ``parse_error``."""
     g = grid_shape(grids)
-    g = g.withColumn("__info_names", _info_names(F.col("grid")))
-    g = g.withColumn("__info_values", _info_values(F.col("grid"), F.col("__info_names")))
+    g = g.withColumn("__info_names", info_names(F.col("grid")))
+    g = g.withColumn("__info_values", info_values(F.col("grid"), F.col("__info_names")))
     g = g.withColumn(
         "__raw_header", F.concat("__info_names", F.coalesce(F.try_element_at("grid", F.lit(HEADER_ROW + 1)), F.array().cast("array<string>")))
     )
     g = with_named_columns(g, "__raw_header", "header")
-    g = g.withColumn("rows", F.transform(_detail_rows(F.col("grid")), lambda r: F.concat(F.col("__info_values"), r)))
+    g = g.withColumn("rows", F.transform(detail_rows(F.col("grid")), lambda r: F.concat(F.col("__info_values"), r)))
     error = F.when(F.col("workbook_error").isNotNull(), F.lit("bad_workbook")).when(
         F.col("n_rows") < MIN_ROWS, F.lit("short_sheet")
     )

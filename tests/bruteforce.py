@@ -45,9 +45,17 @@ def name_rules(raw):
 
 
 def parse_delimited(text, sep):
-    recs = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))
-    blank = " \t" if sep == "," else " "
-    recs = [r for r in recs if r and not (len(r) == 1 and r[0].strip(blank) == "")]
+    # A record is blank when its source lines hold only spaces (and tabs, unless the
+    # tab separates fields); a quoted empty field ("") is a record, not a blank line.
+    lines = io.StringIO(text, newline="").readlines()
+    reader = csv.reader(iter(lines), delimiter=sep)
+    blank = " \t\r\n" if sep == "," else " \r\n"
+    recs, seen = [], 0
+    for r in reader:
+        raw = "".join(lines[seen:reader.line_num])
+        seen = reader.line_num
+        if r and raw.strip(blank) != "":
+            recs.append(r)
     if not recs:
         return None
     header, data = recs[0], recs[1:]
