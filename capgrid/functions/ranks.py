@@ -4,8 +4,9 @@
 ascending, at least 1). A Greenwald-Khanna sketch (``percentile_approx``) first
 brackets that rank within ``2 * n / accuracy`` positions; one more pass counts the
 values below the bracket and ranks only the values inside it. The ranking window
-therefore sees about ``4 * n / accuracy`` rows per group instead of ``n``, and a
-group holding a third of all rows is still spread over all tasks until then.
+therefore sees at most about ``4 * n / accuracy`` distinct values per group instead
+of ``n`` rows (repeated values are counted first), and a group holding a third of
+all rows is still spread over all tasks until then.
 """
 
 from __future__ import annotations
@@ -44,9 +45,14 @@ def exact_quantiles(
     ).select(*keys, "b.t", "b.k", "b.lo", "b.hi")
     located = vals.join(per_target, keys)
     below = located.groupBy(*keys, "t").agg(F.count(F.when(F.col("__v") < F.col("lo"), 1)).alias("c_lo"))
-    band = located.where((F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi"))).join(below, [*keys, "t"])
-    w = Window.partitionBy(*keys, "t").orderBy("__v")
-    picked = band.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == F.col("k") - F.col("c_lo"))
+    # Rows inside the bracket are counted per distinct value before ranking, so a value
+    # repeated by a large share of the group is one row for the window, not many.
+    in_band = (F.col("__v") >= F.col("lo")) & (F.col("__v") <= F.col("hi"))
+    band = located.where(in_band).groupBy(*keys, "t", "k", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    band = band.join(below, [*keys, "t"])
+    w = Window.partitionBy(*keys, "t").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = band.withColumn("__cum", F.sum("__c").over(w)).where(F.col("__cum") >= F.col("k") - F.col("c_lo"))
+    picked = reached.groupBy(*keys, "t").agg(F.min("__v").alias("__v"))
     return picked.groupBy(*keys).agg(
         *[F.first(F.when(F.col("t") == name, F.col("__v")), ignorenulls=True).alias(name) for name in names]
     )
