@@ -14,7 +14,8 @@ run and target). A task fails at its first failing stage, in this order:
 A step fails as ``missing`` (no archived row), ``error`` (error set or no status),
 ``status`` (4xx/5xx) or ``empty`` (no body bytes). Failed tasks give no cells and
 never affect other tasks. The plan is joins on task keys plus narrow per-document
-parsing; bodies are moved once, to the task that uses them.
+parsing; bodies are moved once, to the task that uses them. The step table (one
+row per task, no bodies) is checkpointed, as every branch of the plan reads it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.operators import postings
 from capgrid.operators.reports import ALL_EXCHANGES, header_sizes, parse_documents, usable_cells
 from capgrid.operators.runs import tasks as task_table
+from capgrid.session import cut_lineage
 from capgrid.sources.archive import STEP_KEY, Tables
 from capgrid.sources.markup import page_anchors, page_inputs
 
@@ -120,9 +122,12 @@ class Collection:
         """Tasks with the counting response of their page step (``p_``) and report step (``r_``)."""
         t = self._attach(self.tasks, "report", "report_step", "post_date", "cycle", "r_")
         t = self._attach(t, "page", "page_step", "page_post_date", "page_cycle", "p_")
-        return t.withColumn("report_reason", step_reason("r_")).withColumn(
+        t = t.withColumn("report_reason", step_reason("r_")).withColumn(
             "page_reason", F.when(F.col("page_step").isNotNull(), step_reason("p_"))
         )
+        # Page lookup, form checks, staging and failures all read this table; written
+        # once, the archive's metadata pass runs once for all of them.
+        return cut_lineage(t)
 
     def _page_docs(self, exchange: str) -> DataFrame:
         """Distinct good pages used by tasks of ``exchange``, with their bodies."""

@@ -84,6 +84,7 @@ def write_report_snapshot(c: Collection, path: str) -> DataFrame:
     rows = wide_rows(c, layout)
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
+    counts = f"{path.rstrip('/')}/_written"
     results = []
     try:
         for source, names in sorted(layout.items()):
@@ -92,18 +93,25 @@ def write_report_snapshot(c: Collection, path: str) -> DataFrame:
                 *WIDE_LINEAGE, *[F.col("vals")[i].alias(n) for i, n in enumerate(names)], *PARTITIONS
             )
             wide.write.mode("append").options(**CSV_WRITE).partitionBy(*PARTITIONS).csv(folder)
-            results.append(read_snapshot(spark, folder, names).groupBy(*PARTITIONS).agg(
+            back = read_snapshot(spark, folder, names)
+            # Rename by position: a report column may equal a partition column up to case.
+            back = back.toDF(*[f"__c{i}" for i in range(len(back.columns) - len(PARTITIONS))], *PARTITIONS)
+            results.append(back.groupBy(*PARTITIONS).agg(
                 F.count(F.lit(1)).alias("row_count")
             ).select(F.lit(source).alias("source"), *PARTITIONS, "row_count", F.lit(len(WIDE_LINEAGE) + len(names)).alias("column_count")))
+        if results:
+            # The read-back is planned with case-sensitive names, so it is written here,
+            # while that setting holds, into a hidden folder beside the snapshots.
+            out = results[0]
+            for r in results[1:]:
+                out = out.unionByName(r)
+            out.write.mode("overwrite").parquet(counts)
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     if not results:
         schema = "source string, post_date date, cycle int, job_id string, row_count bigint, column_count int"
         return spark.createDataFrame([], schema)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return spark.read.parquet(counts)
 
 
 def snapshot_schema(names: list[str]) -> T.StructType:
@@ -122,7 +130,12 @@ def snapshot_schema(names: list[str]) -> T.StructType:
 
 
 def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """A source's snapshot folder read back with an explicit schema (all report columns text)."""
+    """A source's snapshot folder read back with an explicit schema (all report columns text).
+
+    Report columns keep their written names, which may equal a partition column up to
+    letter case (``Cycle`` beside ``cycle``); resolve such names with
+    ``spark.sql.caseSensitive`` on, or rename by position.
+    """
     return spark.read.schema(snapshot_schema(names)).options(**CSV_READ).csv(folder)
 
 

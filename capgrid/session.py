@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so dates and hours do not move with the
 # machine's zone, AQE for runtime coalescing and skew splitting, Arrow batches for
@@ -18,6 +18,7 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.speculation": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -62,6 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back from there.
+
+    Used where several branches of one plan consume the same intermediate table, so
+    the table is computed once, and a lost executor re-reads the files instead of
+    recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/capgrid/{purpose}-{uuid.uuid4().hex}"
