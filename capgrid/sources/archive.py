@@ -41,9 +41,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+def bounded_broadcast(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when ``row_bound``, an upper bound on its rows, is within ``limit``."""
+    return F.broadcast(df) if row_bound <= limit else df
 
 
 @dataclass
@@ -76,17 +76,27 @@ class Tables:
 
     # ----------------------------------------------------------------- catalog
 
+    def _rows(self, name: str) -> int:
+        """Row count of a catalog table as read (from Parquet footers), once per load.
+
+        Derived catalog frames (deduplicated or grouped) have at most this many rows.
+        """
+        key = f"rows:{name}"
+        if key not in self._cache:
+            self._cache[key] = getattr(self, name).count()
+        return self._cache[key]
+
     def catalog(self) -> DataFrame:
         """Targets with their exchange and site parameters (broadcast)."""
         if "catalog" not in self._cache:
-            self._cache["catalog"] = bounded_broadcast(self.pipelines)
+            self._cache["catalog"] = bounded_broadcast(self.pipelines, self._rows("pipelines"))
         return self._cache["catalog"]
 
     def exchanges(self) -> DataFrame:
         """source -> exchange (broadcast)."""
         if "exchanges" not in self._cache:
             df = self.pipelines.groupBy("source").agg(F.min("exchange").alias("exchange"))
-            self._cache["exchanges"] = bounded_broadcast(df)
+            self._cache["exchanges"] = bounded_broadcast(df, self._rows("pipelines"))
         return self._cache["exchanges"]
 
     def hosts(self) -> DataFrame:
@@ -97,7 +107,7 @@ class Tables:
         """(source, cycle) -> cycle_name, copies removed (broadcast)."""
         if "cycles" not in self._cache:
             df = self.cycle_codes.dropDuplicates(["source", "cycle"]).select("source", "cycle", "cycle_name")
-            self._cache["cycles"] = bounded_broadcast(df)
+            self._cache["cycles"] = bounded_broadcast(df, self._rows("cycle_codes"))
         return self._cache["cycles"]
 
     # ----------------------------------------------------------------- facts
