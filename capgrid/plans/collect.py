@@ -212,6 +212,13 @@ class Collection:
         bodies = self.tables.bodies("report").withColumnRenamed("response_id", "report_response_id")
         return parse_documents(ready.join(bodies, "report_response_id"))
 
+    def keep_parsed(self) -> "Collection":
+        """Write the parsed documents once to the shared folder, for jobs that read them
+        more than once (a layout pass, then the values), so bodies are decoded and parsed
+        once. Call before the first use of ``parsed``."""
+        self.__dict__["parsed"] = cut_lineage(self.parsed)
+        return self
+
     @cached_property
     def cells_with_headers(self) -> DataFrame:
         """Cells of every collected document, header rows (row_idx null) included."""

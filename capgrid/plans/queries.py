@@ -227,6 +227,11 @@ def _collection(spark: SparkSession, root: str, exchanges=reports.ALL_EXCHANGES,
     return Collection.of(_t(spark, root), exchanges, runs_df)
 
 
+def _collection_read_twice(spark: SparkSession, root: str) -> Collection:
+    """The collection with its parsed documents written once, for jobs that read them twice."""
+    return _collection(spark, root).keep_parsed()
+
+
 def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
     c = _collection(spark, root)
     steps = c.fetched_steps()
@@ -290,19 +295,19 @@ def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_reports(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
+    c = _collection_read_twice(spark, root)
     layout = union.union_layout(c.cells_with_headers)
     rows = union.union_rows(c.parsed, layout, ["run_id", "source", "target", "post_date"])
     return rows.select("run_id", "source", "target", "post_date", "row_idx", "col_order", "column_name", "value")
 
 
 def column_counts(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
+    c = _collection_read_twice(spark, root)
     return union.column_counts(c.cells_with_headers, c.document_sizes())
 
 
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
-    return union.infer_column_types(_collection(spark, root).cells_with_headers)
+    return union.infer_column_types(_collection_read_twice(spark, root).cells_with_headers)
 
 
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +320,7 @@ def case_colliding_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _union_values(spark, root):
-    c = _collection(spark, root)
+    c = _collection_read_twice(spark, root)
     layout = union.union_layout(c.cells_with_headers)
     return union.union_rows(c.parsed, layout, ["run_id", "source", "target", "post_date"])
 
@@ -400,12 +405,12 @@ def build_request_forms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
+    c = _collection_read_twice(spark, root)
     return snapshots.write_report_snapshot(c, new_output_dir(spark, "snapshots"))
 
 
 def merge_latest_report(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
+    c = _collection_read_twice(spark, root)
     table = new_output_dir(spark, "current-report")
     version = snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
     return spark.read.parquet(version).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so dates and hours do not move with the
@@ -15,6 +16,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed document bodies are few bytes for much parsing work; a low floor lets
+    # AQE keep one partition per core for the Python parsing stages on small inputs,
+    # while large inputs still coalesce to the advisory size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.speculation": "false",
@@ -71,7 +76,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputing the lineage.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs a second job over the same data; holding the rows
+    # while it runs keeps that job from recomputing them.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
