@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from capgrid.operators.cells import null_token, unnamed
 from capgrid.operators.union import layout_column
 from capgrid.plans.collect import Collection
+from capgrid.session import cut_lineage
 
 WIDE_LINEAGE = ("target", "target_ord", "row_idx")
 PARTITIONS = ("post_date", "cycle", "job_id")
@@ -221,9 +222,10 @@ def merge_into(spark: SparkSession, table: str, heads: DataFrame, cells: DataFra
 # ----------------------------------------------------------------- differences
 
 
-def record_hashes(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per data row: a digest of its (column_name, value) pairs, order-free,
-    missing-value tokens as null and Unnamed columns of indexed_csv left out."""
+def document_record_hashes(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per usable document with ``h``: a digest per data row of its
+    (column_name, value) pairs, order-free, missing-value tokens as null and Unnamed
+    columns of indexed_csv left out. A header-only document has an empty ``h``."""
     docs = parsed.where(F.col("parse_error").isNull())
     pairs = F.transform(
         "rows",
@@ -237,20 +239,22 @@ def record_hashes(parsed: DataFrame, keys: list[str]) -> DataFrame:
             )
         ),
     )
-    hashed = docs.select(*keys, F.transform(pairs, lambda p: F.sha2(F.to_json(p), 256)).alias("h"))
-    return hashed.select(*keys, F.explode("h").alias("h"))
+    return docs.select(*keys, F.transform(pairs, lambda p: F.sha2(F.to_json(p), 256)).alias("h"))
 
 
 def snapshot_diff(parsed: DataFrame) -> DataFrame:
     """Rows added and removed between consecutive parsed snapshots of a target, day and cycle.
 
     ``parsed`` holds usable parsed report documents with response_id, source,
-    target, post_date, cycle, fetched_at and exchange.
+    target, post_date, cycle, fetched_at and exchange. Every document takes part in
+    the ordering, header-only ones (no records) included. The per-document digests
+    are written once, as the ordering and both sides of the comparison read them.
     """
     keys = ["response_id", "source", "target", "post_date", "cycle", "fetched_at"]
-    hashes = record_hashes(parsed, keys)
+    per_doc = cut_lineage(document_record_hashes(parsed, keys))
+    hashes = per_doc.select("response_id", F.explode("h").alias("h"))
+    docs = per_doc.select(*keys, F.size("h").cast("long").alias("rows"))
     counts = hashes.groupBy("response_id", "h").agg(F.count(F.lit(1)).alias("n"))
-    docs = hashes.select(*keys).distinct()
     w = Window.partitionBy("source", "target", "post_date", "cycle").orderBy("fetched_at", "response_id")
     pairs = docs.withColumn("previous_response_id", F.lag("response_id").over(w)).where(F.col("previous_response_id").isNotNull())
     cur = counts.join(pairs.select("response_id"), "response_id")
@@ -259,10 +263,19 @@ def snapshot_diff(parsed: DataFrame) -> DataFrame:
     ).drop("previous_response_id")
     both = cur.join(prev, ["response_id", "h"], "full_outer").fillna(0, ["n", "m"])
     sums = both.groupBy("response_id").agg(
-        F.sum("n").cast("long").alias("rows"),
         F.sum(F.greatest(F.col("n") - F.col("m"), F.lit(0))).cast("long").alias("rows_added"),
         F.sum(F.greatest(F.col("m") - F.col("n"), F.lit(0))).cast("long").alias("rows_removed"),
     )
-    return pairs.join(sums, "response_id").select(
-        "response_id", "previous_response_id", "source", "target", "post_date", "cycle", "rows", "rows_added", "rows_removed"
+    # Pairs where both documents have no records have no hash rows; they differ by nothing.
+    out = pairs.join(sums, "response_id", "left")
+    return out.select(
+        "response_id",
+        "previous_response_id",
+        "source",
+        "target",
+        "post_date",
+        "cycle",
+        "rows",
+        F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"),
+        F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed"),
     )
