@@ -413,7 +413,7 @@ def merge_latest_report(spark: SparkSession, root: str) -> DataFrame:
     c = _collection_read_twice(spark, root)
     table = new_output_dir(spark, "current-report")
     version = snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
-    return spark.read.parquet(version).select(
+    return spark.read.parquet(f"{version}/cells").select(
         "source", "target", "post_date", "cycle", "run_id", "response_id", "row_idx", "col_pos", "column_name", "value"
     )
 

@@ -168,20 +168,34 @@ def collected_heads(c: Collection) -> DataFrame:
     )
 
 
-def merge_cells(current: DataFrame | None, heads: DataFrame, cells: DataFrame) -> DataFrame:
-    """The current table after merging ``cells``: per key, only the cells of the
-    snapshot with the latest fetch (ties: larger response id). Idempotent, and the
-    result does not depend on how the input is split across merges."""
-    cur_heads = (
-        current.select(*CURRENT_KEY, "run_id", "response_id", "fetched_at").distinct() if current is not None else None
-    )
-    all_heads = heads if cur_heads is None else heads.unionByName(cur_heads)
+HEAD_COLUMNS = CURRENT_KEY + ["run_id", "response_id", "fetched_at"]
+
+
+def merge_cells(
+    current: DataFrame | None, current_heads: DataFrame | None, heads: DataFrame, cells: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """(cells, heads) of the current table after merging: per key, only the cells of
+    the snapshot with the latest fetch (ties: larger response id).
+
+    ``heads`` name every collected snapshot, header-only ones too, and the table keeps
+    the winning heads beside its cells, so a winner without cells still outranks an
+    older snapshot merged later. Idempotent, and the result does not depend on how the
+    input is split across merges.
+    """
+    all_heads = heads.select(*HEAD_COLUMNS)
+    if current_heads is not None:
+        all_heads = all_heads.unionByName(current_heads.select(*HEAD_COLUMNS))
     ck = F.coalesce(F.col("cycle"), F.lit(-(2**31)))
-    winners = all_heads.withColumn("__ck", ck).groupBy("source", "target", "post_date", "__ck").agg(
-        F.max(F.struct("fetched_at", "response_id")).alias("w")
-    ).select(F.col("w.response_id").alias("response_id"))
+    best = F.max(F.struct("fetched_at", "response_id", "run_id", "cycle"))
+    winners = all_heads.withColumn("__ck", ck).groupBy("source", "target", "post_date", "__ck").agg(best.alias("w"))
+    winners = winners.select(
+        "source", "target", "post_date", "w.cycle", "w.run_id", "w.response_id", "w.fetched_at"
+    ).select(*HEAD_COLUMNS)
     pool = cells if current is None else cells.unionByName(current.select(*CURRENT_COLUMNS))
-    return pool.join(winners, "response_id", "left_semi").dropDuplicates(["response_id", "row_idx", "col_pos"])
+    merged = pool.join(winners.select("response_id"), "response_id", "left_semi").dropDuplicates(
+        ["response_id", "row_idx", "col_pos"]
+    )
+    return merged, winners
 
 
 def _fs(spark: SparkSession, path: str):
@@ -191,7 +205,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest committed version folder of a current table, if any."""
+    """The newest committed version folder of a current table, if any (its heads,
+    written last, are complete)."""
     fs, p = _fs(spark, table)
     if not fs.exists(p):
         return None
@@ -199,23 +214,26 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
         s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v")
     )
     for name in reversed(versions):
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/heads/_SUCCESS")):
             return f"{table.rstrip('/')}/{name}"
     return None
 
 
 def merge_into(spark: SparkSession, table: str, heads: DataFrame, cells: DataFrame) -> str:
-    """Merge into the table at ``table``, writing a new version folder; returns its path.
+    """Merge into the table at ``table``, writing a new version folder (``cells`` and
+    ``heads``); returns its path.
 
     Versions are never overwritten, so readers of the previous version are safe and
     a failed merge leaves the table as it was.
     """
     prev = latest_version(spark, table)
-    current = spark.read.parquet(prev) if prev else None
-    merged = merge_cells(current, heads, cells)
+    current = spark.read.parquet(f"{prev}/cells") if prev else None
+    current_heads = spark.read.parquet(f"{prev}/heads") if prev else None
+    merged, winners = merge_cells(current, current_heads, heads, cells)
     number = 1 if prev is None else int(prev.rsplit("/v", 1)[1].split("-")[0]) + 1
     target = f"{table.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
+    merged.write.mode("errorifexists").parquet(f"{target}/cells")
+    winners.write.mode("errorifexists").parquet(f"{target}/heads")
     return target
 
 
