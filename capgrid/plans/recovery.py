@@ -46,18 +46,14 @@ def backfill_until_complete(tables: Tables) -> tuple[DataFrame, DataFrame, DataF
     """(task rounds, cells, failures) of backfill tasks retried round after round.
 
     Round r replays attempt r of every step of every task not yet collected. All
-    rounds are planned together (one row per task and round), so the job needs no
-    driver loop; a task's round is the first round in which it is collected, and
+    rounds are planned together (one row per task and each of its own rounds), so
+    the job needs no driver loop; a task's round is the first round in which it is collected, and
     the job's round count is the largest round any uncollected task could still
     reach (its highest attempt) or was collected in.
     """
     runs = _resolved(tables).where(F.col("backfill_days").isNotNull())
     base = task_table(tables, runs).where(F.col("exchange").isin(*ALL_EXCHANGES))
     meta = tables.response_meta()
-    top = meta.agg(F.max("attempt").alias("m")).first()["m"] or 1
-    tasks = base.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(int(top)))))
-    c = Collection(tables, tasks, round_winners(tables), variant="round")
-    collected = c.collected_tasks().groupBy(*TASK_KEY).agg(F.min("round").alias("round"))
 
     step_attempts = meta.groupBy("run_id", "target", "post_date", "cycle", "kind").agg(F.max("attempt").alias("a"))
     report_att = null_safe_join(
@@ -77,6 +73,19 @@ def backfill_until_complete(tables: Tables) -> tuple[DataFrame, DataFrame, DataF
         & F.col("pp").eqNullSafe(F.col("p_pd")) & F.col("pc").eqNullSafe(F.col("p_cy")),
     ).select(*TASK_KEY, "page_attempt")
 
+    # A task replays only its own rounds: up to its highest page or report attempt.
+    # Later rounds could only find its steps missing, so they are never planned, and
+    # one step retried many times does not multiply every other task.
+    tops = base.select(*TASK_KEY).join(report_att, TASK_KEY, "left").join(page_att, TASK_KEY, "left").select(
+        *TASK_KEY,
+        F.greatest(F.coalesce("report_attempt", F.lit(0)), F.coalesce("page_attempt", F.lit(0))).alias("top"),
+    )
+    tasks = base.join(tops.where(F.col("top") >= 1), TASK_KEY).withColumn(
+        "round", F.explode(F.sequence(F.lit(1), F.col("top")))
+    ).drop("top")
+    c = Collection(tables, tasks, round_winners(tables), variant="round")
+    collected = c.collected_tasks().groupBy(*TASK_KEY).agg(F.min("round").alias("round"))
+
     per_task = base.select(*TASK_KEY, "source").join(collected, TASK_KEY, "left").join(report_att, TASK_KEY, "left").join(
         page_att, TASK_KEY, "left"
     )
