@@ -136,7 +136,7 @@ class Collection:
             .select(F.col("p_response_id").alias("response_id"), F.col("p_encoding").alias("encoding"))
             .distinct()
         )
-        return used.join(self.tables.bodies("page"), "response_id")
+        return self.tables.bodies_of(used, "response_id", "page")
 
     @cached_property
     def index_anchors(self) -> DataFrame:
@@ -209,8 +209,7 @@ class Collection:
             F.col("r_attempt").alias("report_attempt"),
             F.col("r_encoding").alias("encoding"),
         )
-        bodies = self.tables.bodies("report").withColumnRenamed("response_id", "report_response_id")
-        return parse_documents(ready.join(bodies, "report_response_id"))
+        return parse_documents(self.tables.bodies_of(ready, "report_response_id", "report"))
 
     def keep_parsed(self) -> "Collection":
         """Write the parsed documents once to the shared folder, for jobs that read them

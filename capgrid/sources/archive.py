@@ -131,6 +131,17 @@ class Tables:
             .dropDuplicates(["response_id"])
         )
 
+    def bodies_of(self, wanted: DataFrame, key: str, kind: str | None = None) -> DataFrame:
+        """``wanted`` (one row per response id in column ``key``) with that response's body.
+
+        The archive is first narrowed to the wanted responses by the join, then copies
+        of a response (same id, identical rows) are removed; so only the bodies that
+        are used move through the shuffle, not every retry and failed attempt.
+        """
+        rows = self.responses if kind is None else self.responses.where(F.col("kind") == kind)
+        rows = rows.select(F.col("response_id").alias(key), "body")
+        return wanted.join(rows, key).dropDuplicates([key])
+
     def bodies(self, kind: str | None = None) -> DataFrame:
         """(response_id, body) with copies once, optionally of one kind only."""
         rows = self.responses if kind is None else self.responses.where(F.col("kind") == kind)
