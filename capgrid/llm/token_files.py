@@ -9,6 +9,7 @@ packed in step, and a reader can unpack any part of a block with a few array ope
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 FRAME = 256
 BLOCK_IDS = 1 << 18
-MEMO_PIECES = 200_000
+MEMO_PIECES = 500_000
 MEMO_CHARS = 64
 ESCAPE = 14
 # ids in a word, by selector; each takes 60 // count bits
@@ -33,6 +34,10 @@ FILE_SCHEMA = (
     "words binary, escaped binary, frame_words binary"
 )
 
+# byte-level vocabularies write the bytes that have no visible Latin-1 character as U+0100 and up
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Simple-8b words of unsigned 64-bit ids, the escaped ids, and each frame's first word."""
@@ -40,13 +45,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grid = np.zeros((frames, FRAME), np.uint64)
     grid.ravel()[:n] = ids
     left = np.minimum(n - np.arange(frames) * FRAME, FRAME)
-    # for each position, the selector that holds the most ids from there on
-    best = np.full((frames, FRAME), ESCAPE, np.uint8)
-    index = np.arange(FRAME)
-    for selector in range(ESCAPE - 1, -1, -1):
-        wide = np.where(grid >> np.uint64(WIDTHS[selector]) != 0, index, FRAME)
-        next_wide = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        best[next_wide - index >= np.minimum(COUNTS[selector], left[:, None] - index)] = selector
+    # the first selector wide enough for each id, then for the ids that each selector would take there
+    needed = np.zeros((frames, FRAME + 60), np.uint8)
+    for width in WIDTHS[:ESCAPE]:
+        needed[:, :FRAME] += grid >> np.uint64(width) != 0
+    best, widest = np.full((frames, FRAME), ESCAPE, np.uint8), needed[:, :FRAME].copy()
+    for count in range(1, 61):
+        np.maximum(widest, needed[:, count - 1 : count - 1 + FRAME], out=widest)
+        for selector in np.flatnonzero(COUNTS[:ESCAPE] == count):
+            best[widest <= selector] = selector
     # all frames go from word to word together
     frame, at, places = np.arange(frames), np.zeros(frames, np.int64), []
     while len(frame):
@@ -84,14 +91,30 @@ def unpack(words: np.ndarray, escaped: np.ndarray, frame_words: np.ndarray, n: i
 
 
 class PieceIds(dict):
-    """Token ids by white-space-free piece; ids of a text are those of its pieces in a row."""
+    """Token ids by white-space-free piece; ids of a text are those of its pieces in a row.
+
+    Pieces of ASCII and accented Latin letters go straight to the tokenizer's model, cut, lower-cased and
+    spelled in byte characters as its own rules would do it; that takes a third of the time.
+    """
+
+    simple = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids if piece else []
+        self.one_of_each = list(range(self.tokenizer.get_vocab_size()))
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        if self.simple.fullmatch(piece) and "<|" not in piece:
+            text = piece.lower()
+            parts = self.parts.findall(text)
+            if not text.isascii():
+                parts = [part.encode().decode("latin-1").translate(BYTE_CHARACTERS) for part in parts]
+            ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = tuple(map(self.one_of_each.__getitem__, ids))
         if len(piece) <= MEMO_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()

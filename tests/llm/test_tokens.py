@@ -49,7 +49,7 @@ def test_byte_tokens_equal_the_library(spark, texts):
 def test_cutting_texts_changes_no_id(text):
     ranks = byte_bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     encoder = byte_bpe._encoder(ranks, byte_bpe.SPLIT_PATTERN)
-    assert encoder.ids(text).tolist() == encoder.encoding.encode_ordinary(text)
+    assert encoder.ids(text, piece_chars=3) == encoder.encoding.encode_ordinary(text)
 
 
 @settings(max_examples=200, deadline=None)
@@ -59,6 +59,14 @@ def test_packed_ids_come_back(ids):
     assert token_files.unpack(words, escaped, frame_words, len(ids)).tolist() == ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=" \n\t \x1c'SsTt1,.éÉàßñÜ´×́ª", max_size=30))
+def test_word_pieces_have_the_ids_of_whole_texts(text):
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = token_files._piece_ids(file.read())
+    assert pieces.ids(text) == pieces.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_all_documents_in_order(spark, texts, tmp_path):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
