@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capgrid.llm import byte_bpe, mixing, quality, token_files, warc
+from capgrid.llm import byte_bpe, mixing, near_duplicates, personal_data, quality, token_files, warc
 from capgrid.session import new_output_dir
 
 DOCUMENT_END = 1
@@ -53,6 +53,22 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     return files.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every text: counts and a digest of the strict matches, and all spans."""
+    found = personal_data.find("text", personal_data.train(spark))
+    spans = _table(spark, root, "documents").select("doc_id", found.alias("spans"))
+    strict = F.filter("spans", lambda span: span["base"])
+    joined = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    return spans.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality counts of every text, and whether the rules of its source keep it."""
     judged = quality.judge(_table(spark, root, "documents").select("doc_id", "text", "source"))
