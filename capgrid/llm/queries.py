@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capgrid.llm import byte_bpe, mixing, near_duplicates, personal_data, quality, token_files, warc
+from capgrid.llm import (
+    byte_bpe,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    personal_data,
+    quality,
+    token_files,
+    warc,
+)
 from capgrid.session import new_output_dir
 
 DOCUMENT_END = 1
@@ -79,3 +90,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, and each source's target."""
     plan = mixing.plan_mix(_table(spark, root, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice found in the texts, with its place and how much of the notice is there."""
+    return licenses.scan(_table(spark, root, "documents"), licenses.NOTICES)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-equal embeddings that every vector belongs to, and whether it is the one to keep."""
+    return near_vectors.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every text under a model of the training texts."""
+    return language_model.score(_table(spark, root, "documents"))
