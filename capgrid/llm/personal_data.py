@@ -34,7 +34,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _PROPOSALS = {
-    "email": re.compile(r"[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[\w-]{2,63}){1,4}"),
+    "email": re.compile(
+        r"[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?: ?(?:[(\[]dot[)\]]| dot ) ?[\w-]{2,63}){1,4}"
+        r"|[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?:\.[\w-]{2,63}){1,4}"
+    ),
     "phone": re.compile(r"(?<![\w.+-])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![\w-])"),
     "account": re.compile(r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9,18})\b"),
     "secret": re.compile(r"(?<![\w/+=-])[\w/+-]{12,200}|(?<=[=:\"'])[^\s\"']{6,200}"),
@@ -74,8 +77,9 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
-    """Every span that might be personal data; different kinds may overlap."""
-    return [(kind, *m.span()) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text)]
+    """Every span that might be personal data; different kinds may overlap. All but mail addresses have a digit."""
+    found = ((kind, m) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text))
+    return [(kind, *m.span()) for kind, m in found if kind == "email" or re.search("[0-9]", m[0])]
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
