@@ -23,12 +23,14 @@ REPLACEMENT = "�"
 
 
 def _codec(encoding):
-    """Python codec name for a declared charset; UTF-8 when absent or unknown."""
+    """Python codec name for a declared charset; UTF-8 when absent, unknown or no text encoding."""
     if encoding is None or not str(encoding).strip():
         return "utf-8"
     try:
-        return codecs.lookup(str(encoding).strip()).name
-    except LookupError:
+        name = codecs.lookup(str(encoding).strip()).name
+        b"a".decode(name, "ignore")  # codecs such as hex are known, but give no text
+        return name
+    except (LookupError, ValueError):
         return "utf-8"
 
 
@@ -200,6 +202,19 @@ def _column_index(letters):
 
 
 def read_first_sheet(body):
+    """The sheets and cells of :func:`_read_package`; any error in reading is a ``WorkbookError``.
+
+    Damaged archives fail in many ways: bad checksums, broken compression, encrypted or missing parts.
+    """
+    try:
+        return _read_package(body)
+    except WorkbookError:
+        raise
+    except Exception as exc:
+        raise WorkbookError(f"unreadable workbook: {exc}") from None
+
+
+def _read_package(body):
     """Read the first sheet (in workbook order) of an XLSX body.
 
     Returns ``(sheet_count, cells)`` where ``cells`` is a list of

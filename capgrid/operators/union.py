@@ -1,8 +1,7 @@
 """Per-source union of collected documents by column name, and column profiles.
 
 The union's columns are a source's distinct column names in first-seen order.
-They are metadata (one short list per source), so they are gathered to the
-driver once, checked against ``MAX_UNION_COLUMNS`` and planned as literals; the
+They form a table with one row per source, which is joined to the documents; the
 union rows are then produced per document, with no shuffle of cells.
 """
 
@@ -12,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capgrid.operators.cells import null_token
+from capgrid.session import cut_lineage
 
-MAX_UNION_COLUMNS = 10_000
+BROADCAST_NAMES = 200_000
 
 LINEAGE_NAMES = ("source", "target", "target_ord", "post_date", "cycle", "row_idx", "job_id")
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DEC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_FLOAT = r"(?i)^[+-]?(inf|infinity|nan)$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DEC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_FLOAT = r"(?i)^[+-]?(inf|infinity|nan)\z"
 BOOL_TEXT = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 
@@ -33,21 +33,19 @@ def union_columns(cells_with_headers: DataFrame) -> DataFrame:
     return first.select("source", "column_name", (F.row_number().over(w) - 1).cast("int").alias("col_order"))
 
 
-def union_layout(cells_with_headers: DataFrame) -> dict[str, list[str]]:
-    """source -> ordered union column names, gathered to the driver (bounded)."""
-    rows = union_columns(cells_with_headers).collect()
-    layout: dict[str, list[tuple[int, str]]] = {}
-    for r in rows:
-        layout.setdefault(r["source"], []).append((r["col_order"], r["column_name"]))
-    out = {s: [n for _, n in sorted(v)] for s, v in layout.items()}
-    for source, names in out.items():
-        if len(names) > MAX_UNION_COLUMNS:
-            raise ValueError(f"source {source!r} has {len(names)} distinct columns, above {MAX_UNION_COLUMNS}")
-    return out
+def union_layout(cells_with_headers: DataFrame) -> DataFrame:
+    """(source, __names): each source's union column names in order, one row per source.
+
+    It is broadcast while all names together, counted, are few; names can grow with the data.
+    """
+    columns = cut_lineage(union_columns(cells_with_headers))
+    ordered = F.array_sort(F.collect_list(F.struct("col_order", "column_name")))
+    layout = columns.groupBy("source").agg(ordered["column_name"].alias("__names"))
+    return F.broadcast(layout) if columns.count() <= BROADCAST_NAMES else layout
 
 
 def layout_column(layout: dict[str, list[str]]) -> Column:
-    """The union names of each row's source, as a literal array chosen by source."""
+    """The names of each row's source, as a literal array chosen by source."""
     expr = None
     for source, names in layout.items():
         arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
@@ -55,13 +53,13 @@ def layout_column(layout: dict[str, list[str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("array<string>")
 
 
-def union_rows(parsed: DataFrame, layout: dict[str, list[str]], keys: list[str]) -> DataFrame:
+def union_rows(parsed: DataFrame, layout: DataFrame, keys: list[str]) -> DataFrame:
     """One row per data row of every usable document and per union column of its source.
 
     Values come from the document's own header position for that name (null when
     the document lacks it); missing-value tokens are null.
     """
-    docs = parsed.where(F.col("parse_error").isNull()).withColumn("__names", layout_column(layout))
+    docs = parsed.where(F.col("parse_error").isNull()).join(layout, "source")
     docs = docs.withColumn("__idx", F.transform("__names", lambda n: F.array_position(F.col("header"), n).cast("int")))
     rows = docs.select(*keys, "__names", "__idx", F.posexplode("rows").alias("row_idx", "fields"))
     values = F.transform(
@@ -114,20 +112,15 @@ def infer_column_types(cells_with_headers: DataFrame, by: list[str] | None = Non
     """Per group (default source and column_name): the narrowest of bigint, double,
     boolean and string that fits every non-null value, and the non-null count."""
     by = by or ["source", "column_name"]
-    values = cells_with_headers.where(F.col("row_idx").isNotNull() & F.col("value").isNotNull())
-    is_int, is_dec, is_bool = literal_types(F.col("value"))
-    typed = values.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.bool_and(is_int).alias("all_int"),
-        F.bool_and(is_dec).alias("all_dec"),
-        F.bool_and(is_bool).alias("all_bool"),
-    )
-    names = cells_with_headers.where(F.col("row_idx").isNull()).select(*by).distinct()
-    out = names.join(typed, by, "left")
-    return out.select(
+    filled = F.col("value").isNotNull()
+    is_int, is_dec, is_bool = (F.bool_and(F.when(filled, fits)) for fits in literal_types(F.col("value")))
+    typed = cells_with_headers.where(F.col("row_idx").isNotNull()).groupBy(*by).agg(
+        F.count("value").alias("non_null"), is_int.alias("all_int"), is_dec.alias("all_dec"), is_bool.alias("all_bool")
+    )
+    return typed.select(
         *by,
-        F.when(F.col("non_null").isNull(), F.lit("string")).otherwise(_type_of(F.col("all_int"), F.col("all_dec"), F.col("all_bool"))).alias("inferred_type"),
-        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        _type_of(F.col("all_int"), F.col("all_dec"), F.col("all_bool")).alias("inferred_type"),
+        F.col("non_null").cast("long"),
     )
 
 

@@ -441,8 +441,12 @@ def backfill_until_complete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream(spark, root):
-    schema = spark.read.parquet(f"{root.rstrip('/')}/responses.parquet").schema
-    return archive_stream.archive_stream(spark, root, schema, pattern="responses.parquet")
+    path = f"{root.rstrip('/')}/responses.parquet"
+    archive = spark.read.parquet(path)
+    first = archive.select("_metadata.file_name").first()
+    if first is not None and first.file_name == "responses.parquet":  # the table is one file, not a folder
+        return archive_stream.archive_stream(spark, root, archive.schema, pattern="responses.parquet")
+    return archive_stream.archive_stream(spark, path, archive.schema)
 
 
 def ingest_archive_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.speculation": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

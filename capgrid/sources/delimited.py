@@ -20,7 +20,8 @@ from capgrid.operators.cells import materialize, with_named_columns
 # Java-regex spelling of each supported separator.
 _SEP = {",": ",", "\t": "\\t"}
 
-QUOTED_FIELD = r'^"((?:[^"]|"")*)"(.*)$'
+# Possessive groups: a field of any length is matched without recursion.
+QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def record_pattern(sep: str) -> str:
@@ -30,7 +31,7 @@ def record_pattern(sep: str) -> str:
 
 def field_pattern(sep: str) -> str:
     s = _SEP[sep]
-    return rf'{s}("(?:[^"]|"")*+"[^{s}]*|[^{s}]*)'
+    return rf'{s}("(?:[^"]++|"")*+"[^{s}]*|[^{s}]*)'
 
 
 def blank_pattern(sep: str) -> str:
