@@ -22,12 +22,13 @@ from capgrid.llm import (
     token_files,
     warc,
 )
-from capgrid.session import new_output_dir
+from capgrid.session import configure, new_output_dir
 
 DOCUMENT_END = 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    configure(spark)  # small batches for the Python stages, whose memory grows with them
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from capgrid.llm import byte_bpe, mixing, near_duplicates, personal_data, quality
 from capgrid.llm.tables import save, small
+from capgrid.session import configure
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules of their source reject."""
+    configure(spark)  # small batches for the Python stages, whose memory grows with them
     return quality.judge(docs).filter("quality.kept").select(docs.columns)
 
 
