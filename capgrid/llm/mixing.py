@@ -19,7 +19,7 @@ from capgrid.llm.tables import save, small
 
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-ROWS_IN_PART = 50_000
+ROWS_IN_PART = 2_000
 
 
 def source_targets(counted: DataFrame, weights: int = 3) -> DataFrame:
@@ -31,7 +31,7 @@ def source_targets(counted: DataFrame, weights: int = 3) -> DataFrame:
     level, words per weight, is the highest that any number of filled sources leaves for the rest.
     The windows have one row for each source.
     """
-    sources = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = counted.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     limit = F.col("source_size") * MAX_REPEATS
     filled_first = Window.orderBy(limit / F.col("weight"), F.asc_nulls_last("source"))
@@ -71,14 +71,15 @@ def plan_mix(documents: DataFrame) -> DataFrame:
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORDS)), F.lit(0)).cast("bigint")
     sized = documents.select("doc_id", "source", words.alias("size"))
     counted = save(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "mix-sizes")
-    total = counted.agg(F.count("*").alias("rows"), F.sum("size").alias("words")).first()
-    budget, parts = total.words or 0, total.rows // ROWS_IN_PART + 1
+    total = counted.agg(F.sum("size").alias("words")).first()
+    budget = total.words or 0
 
     sources = small(save(source_targets(counted), "mix-sources").withColumnRenamed("source", "_source"))
-    queue = counted.withColumn("turn", F.xxhash64("doc_id", F.lit("turn")))
-    queue = queue.withColumn("part", F.width_bucket(F.col("turn").cast("double"), F.lit(-(2.0**63)), F.lit(2.0**63), F.lit(parts)))
+    queue = counted.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    queue = queue.withColumn("turn", F.xxhash64("doc_id", F.lit("turn")))
+    parts, share = F.floor(F.col("source_rows") / ROWS_IN_PART) + 1, F.col("turn") / F.lit(2.0**64) + 0.5
+    queue = queue.withColumn("part", F.floor(share * parts))
     queue = _running_sum(queue, ["source", "part"], ["turn", "doc_id"], ["source"])
-    queue = queue.join(sources, F.col("source").eqNullSafe(F.col("_source")))
     # a source is queued as often as its target may need it
     passes = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MAX_REPEATS - 1))
     queue = queue.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("bigint"), passes.cast("bigint"))))
