@@ -79,10 +79,11 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]], similarity: float
                     if share >= similarity:
                         found.setdefault((int(text_of[at]), i), []).append((-share, int(at - words.first[text_of[at]])))
             for (text, i), places in found.items():
-                taken: list[int] = []
+                apart = size + SHINGLE_WORDS - 1
+                taken: dict[int, int] = {}  # by place // apart, which no two of them share
                 for share, at in sorted(places):
-                    if all(abs(at - other) >= size + SHINGLE_WORDS - 1 for other in taken):
-                        taken.append(at)
+                    if all(abs(at - taken.get(at // apart + step, -apart)) >= apart for step in (-1, 0, 1)):
+                        taken[at // apart] = at
                         yield text, notices[i][0], at, -share
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

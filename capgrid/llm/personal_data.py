@@ -66,7 +66,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     if "@" in text:
         spans += [("email", *m.span()) for m in _EMAIL.finditer(text) if m[1]]
     for m in _IP.finditer(text) if "." in text else ():
-        if m[2] and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+        if m[2] and all(len(part := x.lstrip("0")) <= 3 and int(part or 0) <= 255 for x in m.groups()):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if len(m[0]) >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
@@ -207,15 +207,18 @@ def find(text: Column | str, forest: Trees) -> Column:
         base = [base_spans(x) if _WORTH_READING.search(x) else [] for x in texts]
         proposed = [(i, p) for i, x in enumerate(texts) if _WORTH_READING.search(x) for p in proposals(x)]
         chosen: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        taken = [[(a, b) for _, a, b in spans] for spans in base]
+        taken = {i: bytearray(len(texts[i])) for i, _ in proposed}  # 1 where a span holds the character
+        for i, marks in taken.items():
+            for _, start, end in base[i]:
+                marks[start:end] = b"\1" * (end - start)
         if proposed:
             margins = forest.margins(np.array([features(texts[i], *p) for i, p in proposed]))
             for at in np.argsort(-margins, kind="stable"):
                 i, (kind, start, end) = proposed[at]
                 if margins[at] < forest.threshold:
                     break
-                if all(end <= a or b <= start for a, b in taken[i]):
-                    taken[i].append((start, end))
+                if 1 not in taken[i][start:end]:
+                    taken[i][start:end] = b"\1" * (end - start)
                     chosen[i].append((kind, start, end))
         out = []
         for strict, more in zip(base, chosen, strict=True):

@@ -37,7 +37,7 @@ def text_counts(texts: pa.Array) -> pa.Array:
     starts_char = np.array([b & 0xC0 != 0x80 and b not in SPACES for b in range(256)])
     for part in slices(texts):
         words = read_words(part)
-        per_text = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[words.bounds])  # noqa: B023
+        per_text = lambda flags, bounds=words.bounds: np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
         lines = [[x for x in text.as_py().split(b"\n") if x.strip(SPACES)] for text in part]
         keys, whole = window_keys(words, 3)
         text = words.text_of

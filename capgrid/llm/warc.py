@@ -99,7 +99,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
     )
     headers = spark.read.schema("header string, address string").parquet(f"{path}/headers")
-    field = lambda name, pattern="(.*)": F.regexp_extract("header", rf"(?m)^{name}: {pattern}\r?$", 1)
+    # only \n ends a line: an address may hold other characters that count as line ends elsewhere
+    field = lambda name, pattern=r"([^\r\n]*)": F.regexp_extract("header", rf"(?md)^{name}: {pattern}\r?$", 1)
     page = lambda name: field(name, "<urn:page:(-?[0-9]*)>").try_cast("bigint")
     own_payload = F.when(field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
     return headers.join(payloads, "address").select(

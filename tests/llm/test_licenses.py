@@ -16,10 +16,13 @@ def test_scan(spark):
         "word " * 50_000 + "Licensed under CC BY-NC 4.0.",
         "Licensed under the Apache",
         "License, Version 2.0.",
+        f"{GPL} x y z " * 2_000,
     ]
     rows = [(i, t, "own") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, license string")
     found = sorted(map(tuple, licenses.scan(table, licenses.NOTICES).collect()))
+    found, repeated = [r for r in found if r[0] != 9], [r for r in found if r[0] == 9]
+    assert [(r[2], r[3]) for r in repeated] == [(15 * i, 1.0) for i in range(2_000)]
     assert [(r[0], r[1], r[2]) for r in found] == [
         (2, "MIT", 3),
         (3, "GPL-3.0", 0),

@@ -51,6 +51,10 @@ def test_known_cards():
     assert pd.base_spans(text) == plain_spans(text) == [("card", 4, 23), ("phone", 48, 65)]
 
 
+def test_zeros_before_an_address_do_not_count():
+    assert pd.base_spans("0" * 5000 + "10.1.2.3") == [("ip", 0, 5008)]
+
+
 @pytest.fixture(scope="module")
 def forest(spark):
     return pd.train(spark)
@@ -72,6 +76,7 @@ def test_spans_and_redaction(spark, forest):
         secret,
         "Licensed under the Apache License, Version 2.0.\nIn 1999-2004 we sold 12 500 items.",
         "x" * 200_000 + " 10.0.0.1",
+        "call 555-123-4567 now, " * 30_000,
     ]
     rows = [(i, t, "keep") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id int, text string, kind string")
@@ -80,6 +85,7 @@ def test_spans_and_redaction(spark, forest):
     assert spans[2] == [("email", 9, 28, True)]
     assert ("secret", 12, 52, False) in spans[3]
     assert spans[5][0][0] == "ip"
+    assert spans[6] == [("phone", 23 * i + 5, 23 * i + 17, False) for i in range(30_000)]
     clean = {r.doc_id: r.text for r in pd.redact(table, forest).collect()}
     assert clean[0] is None and clean[2] == "Ünï mail [EMAIL], now" and "0641" not in clean[3]
     assert clean[4] == texts[4] and pd.redact(table.limit(0), forest).count() == 0

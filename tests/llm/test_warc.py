@@ -8,7 +8,7 @@ from pathlib import Path
 from capgrid.llm import warc
 
 PAGES = [
-    (1, "http://a.example/", "<p>same é</p>"),
+    (1, "http://a.example/\u2028WARC-Type: none", "<p>same é</p>"),
     (2, "http://b.example/x\r\ny", "<p>same é</p>"),
     (3, None, None),
     (4, "http://c.example/", ""),
@@ -38,6 +38,11 @@ def test_archive_round_trip(spark, tmp_path):
         back = warc.read_archive(spark, f"{tmp_path}/{least}")
         columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         assert sorted(map(tuple, back.select(columns).collect()), key=str) == expected(least)
+        assert sorted(r.url for r in back.collect() if r.url)[:3] == [
+            "http://a.example/\u2028WARC-Type: none",
+            "http://b.example/x%0D%0Ay",
+            "http://c.example/",
+        ]
         html = sorted(((r.page_id, r.payload.decode()) for r in back.collect()), key=str)
         assert html == sorted(((p, h or "") for p, _, h in PAGES), key=str)
     assert spark.read.parquet(f"{tmp_path}/0/payloads").count() == 4
