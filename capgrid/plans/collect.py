@@ -29,7 +29,7 @@ from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.operators import postings
 from capgrid.operators.reports import ALL_EXCHANGES, header_sizes, parse_documents, usable_cells
 from capgrid.operators.runs import tasks as task_table
-from capgrid.session import cut_lineage
+from capgrid.session import cut_lineage, write_once
 from capgrid.sources.archive import STEP_KEY, Tables
 from capgrid.sources.markup import page_anchors, page_inputs
 
@@ -214,8 +214,8 @@ class Collection:
     def keep_parsed(self) -> "Collection":
         """Write the parsed documents once to the shared folder, for jobs that read them
         more than once (a layout pass, then the values), so bodies are decoded and parsed
-        once. Call before the first use of ``parsed``."""
-        self.__dict__["parsed"] = cut_lineage(self.parsed)
+        once and each pass reads only its columns. Call before the first use of ``parsed``."""
+        self.__dict__["parsed"] = write_once(self.parsed, "parsed-reports")
         return self
 
     @cached_property

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capgrid.operators import archive_stats, cells, postings, reports, requests, runs, text, union
-from capgrid.plans import coverage, drift, recovery, snapshots
+from capgrid.plans import coverage, drift, recovery, saving, snapshots
 from capgrid.session import new_output_dir
 from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
@@ -269,29 +269,33 @@ def extract_sequence_number(spark: SparkSession, root: str) -> DataFrame:
     return first_posting(spark, root).select(*TASK_KEY, postings.sequence_number(F.col("href")).alias("seq"))
 
 
-def collect_session_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root, ("session_csv",)).report()
+def _saved(c: Collection, out: str | None, include_runs: bool = False) -> DataFrame:
+    """The report's cells; failures, snapshots and counts go to ``out``, or a new folder in the shared one."""
+    return saving.save_collection(c, out or new_output_dir(c.tables.spark, "collections"), include_runs)
 
 
-def collect_indexed_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root, ("indexed_csv",)).report()
+def collect_session_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root, ("session_csv",)), out)
 
 
-def collect_form_tsv(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root, ("form_tsv",)).report()
+def collect_indexed_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root, ("indexed_csv",)), out)
 
 
-def collect_form_xlsx(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root, ("form_xlsx",)).report()
+def collect_form_tsv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root, ("form_tsv",)), out)
 
 
-def collect_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root).report()
+def collect_form_xlsx(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root, ("form_xlsx",)), out)
 
 
-def backfill_reports(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return backfill_collection(t).report()
+def collect_all_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root), out, include_runs=True)
+
+
+def backfill_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _saved(backfill_collection(_t(spark, root)), out)
 
 
 def union_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -306,8 +310,8 @@ def column_counts(spark: SparkSession, root: str) -> DataFrame:
     return union.column_counts(c.cells_with_headers, c.document_sizes())
 
 
-def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
-    return union.infer_column_types(_collection_read_twice(spark, root).cells_with_headers)
+def infer_column_types(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return saving.save_typed_report(_collection(spark, root), out or new_output_dir(spark, "typed-reports"))
 
 
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -425,15 +429,19 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_diff(reports.parse_documents(docs))
 
 
-def rerun_failed_tasks(spark: SparkSession, root: str) -> DataFrame:
+def rerun_failed_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     cutoff = recovery.archive_cutoff(t)
-    report, _ = recovery.rerun_failed_tasks(t, cutoff)
+    report, failures = recovery.rerun_failed_tasks(t, cutoff)
+    failures.write.parquet(f"{out or new_output_dir(spark, 'reruns')}/failures")
     return report
 
 
-def backfill_until_complete(spark: SparkSession, root: str) -> DataFrame:
-    rounds, _, _ = recovery.backfill_until_complete(_t(spark, root))
+def backfill_until_complete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    rounds, cells_found, failures = recovery.backfill_until_complete(_t(spark, root))
+    out = out or new_output_dir(spark, "backfills")
+    cells_found.write.parquet(f"{out}/cells")
+    failures.write.parquet(f"{out}/failures")
     return rounds
 
 

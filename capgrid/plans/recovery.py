@@ -26,10 +26,10 @@ def rerun_failed_tasks(tables: Tables, cutoff_micros: int) -> tuple[DataFrame, D
     tasks good in pass 1 are never re-read.
     """
     before = tables.responses.where(F.unix_micros(F.col("archived_at").cast("timestamp")) < F.lit(cutoff_micros))
-    first = Collection.of(tables.with_responses(before))
+    first = Collection.of(tables.with_responses(before)).keep_parsed()
     good_first = first.collected_tasks().select(*TASK_KEY)
     retry_tasks = task_table(tables).join(good_first, TASK_KEY, "left_anti")
-    second = Collection(tables, retry_tasks, latest_winners(tables))
+    second = Collection(tables, retry_tasks, latest_winners(tables)).keep_parsed()
     report = first.report().withColumn("pass", F.lit(1)).unionByName(second.report().withColumn("pass", F.lit(2)))
     return report, second.failures()
 
@@ -83,7 +83,7 @@ def backfill_until_complete(tables: Tables) -> tuple[DataFrame, DataFrame, DataF
     tasks = base.join(tops.where(F.col("top") >= 1), TASK_KEY).withColumn(
         "round", F.explode(F.sequence(F.lit(1), F.col("top")))
     ).drop("top")
-    c = Collection(tables, tasks, round_winners(tables), variant="round")
+    c = Collection(tables, tasks, round_winners(tables), variant="round").keep_parsed()
     collected = c.collected_tasks().groupBy(*TASK_KEY).agg(F.min("round").alias("round"))
 
     per_task = base.select(*TASK_KEY, "source").join(collected, TASK_KEY, "left").join(report_att, TASK_KEY, "left").join(

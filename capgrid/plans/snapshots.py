@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +76,30 @@ def wide_rows(c: Collection, layout: dict[str, list[str]]) -> DataFrame:
     return rows.select("source", "target", "target_ord", F.col("row_idx").cast("int"), *PARTITIONS, F.transform("__idx", pick).alias("vals"))
 
 
+@contextmanager
+def _exact_names(spark: SparkSession) -> Iterator[None]:
+    """Column names that differ only in case stay apart inside this block."""
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+
+
+def write_typed_report(c: Collection, types: DataFrame, path: str) -> None:
+    """One Parquet dataset per source under ``path``/source=..., a row per data row and a column per report
+    column, cast to its type in ``types`` (source, column_name, inferred_type)."""
+    chosen = {(r.source, r.column_name): r.inferred_type for r in types.collect()}
+    layout = snapshot_layout(c)
+    rows = wide_rows(c, layout)
+    with _exact_names(c.tables.spark):
+        for source, names in sorted(layout.items()):
+            typed = [F.col("vals")[i].try_cast(chosen[source, n]).alias(n) for i, n in enumerate(names)]
+            wide = rows.where(F.col("source") == source).select(*WIDE_LINEAGE, *PARTITIONS, F.struct(*typed).alias("report"))
+            wide.write.parquet(f"{path.rstrip('/')}/source={partition_value(source)}")
+
+
 def write_report_snapshot(c: Collection, path: str) -> DataFrame:
     """Append one wide CSV dataset per source under ``path``/source=.../post_date=/cycle=/job_id=.
 
@@ -83,16 +109,16 @@ def write_report_snapshot(c: Collection, path: str) -> DataFrame:
     spark = c.tables.spark
     layout = snapshot_layout(c)
     rows = wide_rows(c, layout)
-    previous = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
     counts = f"{path.rstrip('/')}/_written"
     results = []
-    try:
+    with _exact_names(spark):
         for source, names in sorted(layout.items()):
             folder = f"{path.rstrip('/')}/source={partition_value(source)}"
             wide = rows.where(F.col("source") == source).select(
                 *WIDE_LINEAGE, *[F.col("vals")[i].alias(n) for i, n in enumerate(names)], *PARTITIONS
             )
+            # rows of one partition come together, so that it gets few files; large ones are split again
+            wide = wide.hint("rebalance", *PARTITIONS)
             wide.write.mode("append").options(**CSV_WRITE).partitionBy(*PARTITIONS).csv(folder)
             back = read_snapshot(spark, folder, names)
             # Rename by position: a report column may equal a partition column up to case.
@@ -107,8 +133,6 @@ def write_report_snapshot(c: Collection, path: str) -> DataFrame:
             for r in results[1:]:
                 out = out.unionByName(r)
             out.write.mode("overwrite").parquet(counts)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
     if not results:
         schema = "source string, post_date date, cycle int, job_id string, row_count bigint, column_count int"
         return spark.createDataFrame([], schema)

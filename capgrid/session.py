@@ -86,6 +86,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read from there.
+
+    For wide tables of which several later passes need only some columns each.
+    """
+    path = new_output_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/capgrid/{purpose}-{uuid.uuid4().hex}"
