@@ -448,6 +448,9 @@ def backfill_until_complete(spark: SparkSession, root: str, out: str | None = No
 # ----------------------------------------------------------------- streaming
 
 
+# Called again with the same ``out``, a stream goes on after the archive files that it has already read.
+
+
 def _stream(spark, root):
     path = f"{root.rstrip('/')}/responses.parquet"
     archive = spark.read.parquet(path)
@@ -457,15 +460,15 @@ def _stream(spark, root):
     return archive_stream.archive_stream(spark, path, archive.schema)
 
 
-def ingest_archive_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "ingest")
+def ingest_archive_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "ingest")
     q = archive_stream.ingest_stream(_t(spark, root), _stream(spark, root), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/cells").drop("batch")
 
 
-def stream_dedup_responses(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "dedup")
+def stream_dedup_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "dedup")
     q = archive_stream.dedup_stream(_stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/data").drop("body", "content_type", "encoding", "error").select(
@@ -473,15 +476,15 @@ def stream_dedup_responses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_failure_windows(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "failure-windows")
+def stream_failure_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "failure-windows")
     q = archive_stream.failure_window_stream(_t(spark, root), _stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_column_counts(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "column-counts")
+def stream_column_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "column-counts")
     q = archive_stream.column_count_stream(_t(spark, root), _stream(spark, root), f"{out}/data", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/data")

@@ -77,9 +77,13 @@ def ingest_stream(tables: Tables, stream: DataFrame, out: str, checkpoint: str):
     deduped = stream.dropDuplicates(["response_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cells, quarantine = parse_batch(tables, batch)
-        cells.write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        held = batch.persist()  # read by both writes
+        try:
+            cells, quarantine = parse_batch(tables, held)
+            cells.write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        finally:
+            held.unpersist()
 
     return (
         deduped.writeStream.foreachBatch(write_batch)
@@ -92,7 +96,8 @@ def ingest_stream(tables: Tables, stream: DataFrame, out: str, checkpoint: str):
 def failure_window_stream(tables: Tables, stream: DataFrame, out: str, checkpoint: str):
     """Start the hourly per-host fetch and failure counts."""
     _use_rocksdb(stream.sparkSession)
-    rows = stream.dropDuplicates(["response_id"]).withColumn("body_bytes", F.octet_length("body"))
+    # only the length of a body goes through the shuffle
+    rows = stream.withColumn("body_bytes", F.octet_length("body")).drop("body").dropDuplicates(["response_id"])
     rows = rows.join(tables.hosts().select("source", "target", "host"), ["source", "target"])
     failed = failed_fetch() | F.col("body_bytes").isNull() | (F.col("body_bytes") == 0)
     counts = rows.groupBy("host", F.window("fetched_at", "1 hour").alias("w")).agg(
