@@ -96,6 +96,10 @@ def page_form_inputs(text: pd.Series) -> pd.Series:
     )
 
 
+NAME_ROW = 3
+"""The row of a report sheet that names its columns."""
+
+
 def _grid(body):
     if body is None:
         return {"sheets": None, "error": None, "rows": None}
@@ -106,8 +110,12 @@ def _grid(body):
     if not cells:
         return {"sheets": sheets, "error": None, "rows": []}
     n = max(r for r, _, _ in cells) + 1
-    w = max(c for _, c, _ in cells) + 1
-    rows = [[None] * w for _ in range(n)]
+    widths = [0] * n
+    for r, c, _ in cells:
+        widths[r] = max(widths[r], c + 1)
+    if n > NAME_ROW:
+        widths[NAME_ROW] = max(widths)
+    rows = [[None] * w for w in widths]
     for r, c, v in cells:
         rows[r][c] = v
     return {"sheets": sheets, "error": None, "rows": rows}
@@ -115,10 +123,11 @@ def _grid(body):
 
 @F.pandas_udf(GRID)
 def workbook_grid(body: pd.Series) -> pd.DataFrame:
-    """First sheet of each workbook as a dense grid of cell texts.
+    """First sheet of each workbook as rows of cell texts.
 
-    Rows run to the last row holding a value and are padded to the widest row, so
-    blank rows inside the sheet keep their position and trailing ones disappear.
+    Rows run to the last row holding a value, so blank rows inside the sheet keep their position and
+    trailing ones disappear. Each row ends at its last value; only the row of column names is padded to the
+    widest. One stray cell far from the others then costs no memory for the cells between.
     """
     out = [_grid(b) for b in body]
     return pd.DataFrame(

@@ -107,22 +107,26 @@ def _scan(tables: Tables, exchanges) -> DataFrame:
     return parse_documents(docs)
 
 
-def scan_csv_reports(tables: Tables) -> DataFrame:
-    """Cells of every good comma-separated report, values as written."""
-    parsed = _scan(tables, CSV_EXCHANGES)
-    return document_cells(parsed.where(F.col("parse_error").isNull()), ["response_id"]).select(*CELL_COLUMNS)
-
+def scan_reports(tables: Tables, exchanges: tuple[str, ...], path: str) -> DataFrame:
+    """Cells of every good report of ``exchanges``, values as written.
 
-def scan_tsv_reports(tables: Tables) -> DataFrame:
-    """Cells of every good tab-separated report, values as written."""
-    parsed = _scan(tables, TSV_EXCHANGES)
+    Documents are parsed once, into ``path``/parsed; those that cannot be used go to ``path``/failures.
+    """
+    _scan(tables, exchanges).write.parquet(f"{path}/parsed")
+    parsed = tables.spark.read.parquet(f"{path}/parsed")
+    failed = parsed.where(F.col("parse_error").isNotNull())
+    failed.select("response_id", "exchange", F.col("parse_error").alias("reason")).write.parquet(f"{path}/failures")
     return document_cells(parsed.where(F.col("parse_error").isNull()), ["response_id"]).select(*CELL_COLUMNS)
 
 
-def scan_failures(tables: Tables, exchanges=ALL_EXCHANGES) -> DataFrame:
-    """Good report responses that cannot be parsed, with the parser's reason."""
-    return _scan(tables, exchanges).where(F.col("parse_error").isNotNull()).select(
-        "response_id", "exchange", F.col("parse_error").alias("reason")
+def parse_failures_by_format(tables: Tables) -> DataFrame:
+    """Good report responses that cannot be parsed: how many per exchange, reason and day of fetching,
+    and from which hosts, so that a site's change of format shows on its first day."""
+    docs = good_responses(tables, "report").select("response_id", "exchange", "host", "fetched_at", "body", "encoding")
+    failed = parse_documents(docs).where(F.col("parse_error").isNotNull())
+    day = F.to_date("fetched_at").alias("day")
+    return failed.groupBy("exchange", F.col("parse_error").alias("reason"), day).agg(
+        F.count("*").alias("documents"), F.array_sort(F.collect_set("host")).alias("hosts")
     )
 
 

@@ -16,7 +16,7 @@ from capgrid.sources.archive import Tables
 NO_CYCLE_EXCHANGE = "form_tsv"
 
 
-def _resolved(tables: Tables) -> DataFrame:
+def resolved_runs(tables: Tables) -> DataFrame:
     """Unique runs with defaults filled, plus their exchange (null for unknown sources)."""
     runs = tables.unique_runs().join(tables.exchanges(), "source", "left")
     post_date = F.when(F.col("backfill_days").isNull(), F.coalesce("post_date", "as_of")).otherwise(
@@ -42,14 +42,14 @@ def _resolved(tables: Tables) -> DataFrame:
 def resolve_run_defaults(tables: Tables) -> DataFrame:
     """One row per run: a missing gas day becomes ``as_of`` (single-day runs only) and a
     missing cycle becomes 1, except that the no-cycle source always gets a null cycle."""
-    return _resolved(tables).select(
+    return resolved_runs(tables).select(
         "run_id", "job_id", "source", "post_date", "cycle", "backfill_days", "as_of"
     )
 
 
 def resolve_cycle(tables: Tables) -> DataFrame:
     """Each resolved run's cycle named by its source's code list; unknown codes unnamed."""
-    runs = _resolved(tables).join(tables.cycles(), ["source", "cycle"], "left")
+    runs = resolved_runs(tables).join(tables.cycles(), ["source", "cycle"], "left")
     return runs.select(
         "run_id", "source", "cycle", "cycle_name", F.col("cycle_name").isNotNull().alias("known")
     )
@@ -93,7 +93,7 @@ def tasks(tables: Tables, runs: DataFrame | None = None) -> DataFrame:
     span. Each task carries the catalog row of its target, its cycle and cycle name
     (null when the code is unknown) and the date string its site expects.
     """
-    resolved = _resolved(tables) if runs is None else runs
+    resolved = resolved_runs(tables) if runs is None else runs
     resolved = resolved.where(F.col("exchange").isNotNull())
     days = F.when(F.col("backfill_days").isNull(), F.array(F.col("post_date"))).otherwise(span_days())
     exploded = resolved.select(
@@ -151,7 +151,7 @@ def format_request_dates(tables: Tables) -> DataFrame:
 
 def unknown_cycle_runs(tables: Tables) -> DataFrame:
     """Known-source runs whose resolved cycle is not in their source's code list."""
-    runs = _resolved(tables).where(F.col("exchange").isNotNull() & F.col("cycle").isNotNull())
+    runs = resolved_runs(tables).where(F.col("exchange").isNotNull() & F.col("cycle").isNotNull())
     return runs.join(tables.cycles(), ["source", "cycle"], "left_anti").select("run_id", "source", "cycle")
 
 
@@ -162,7 +162,7 @@ def _folded(c: Column) -> Column:
 def invalid_runs(tables: Tables) -> DataFrame:
     """Runs rejected before collection, each with the first reason that applies:
     dirty_source, unknown_source, unknown_cycle, future_day, backfill_with_day."""
-    runs = _resolved(tables)
+    runs = resolved_runs(tables)
     folded_sources = tables.catalog().select(_folded(F.col("source")).alias("folded")).distinct()
     runs = runs.withColumn("folded", _folded(F.col("source")))
     runs = runs.join(
@@ -183,7 +183,7 @@ def invalid_runs(tables: Tables) -> DataFrame:
 def accepted_runs(tables: Tables) -> DataFrame:
     """Resolved runs that pass ``invalid_runs``: what a strict collection would request."""
     rejected = invalid_runs(tables).select("run_id")
-    return _resolved(tables).join(rejected, "run_id", "left_anti")
+    return resolved_runs(tables).join(rejected, "run_id", "left_anti")
 
 
 REQUEST_KEY = ("source", "post_date", "cycle", "backfill_days", "as_of")

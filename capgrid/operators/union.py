@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from capgrid.operators.cells import null_token
 from capgrid.session import cut_lineage
+from capgrid.sources.archive import bounded_broadcast
 
 BROADCAST_NAMES = 200_000
 
@@ -124,6 +125,32 @@ def infer_column_types(cells_with_headers: DataFrame, by: list[str] | None = Non
     )
 
 
+def value_types_by_day(cells: DataFrame) -> DataFrame:
+    """The narrowest type of each column's values per gas day, and the type on the latest day before
+    that had values. Days without any give no row."""
+    types = infer_column_types(cells, ["source", "column_name", "post_date"]).where("non_null > 0")
+    earlier = Window.partitionBy("source", "column_name").orderBy("post_date")
+    return types.select(
+        "source",
+        "column_name",
+        "post_date",
+        F.col("inferred_type").alias("value_type"),
+        F.lag("inferred_type").over(earlier).alias("previous_type"),
+        "non_null",
+    )
+
+
+def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """``cells`` with their column's type as ``value_type``, and the value in the one column of that type."""
+    types = types.select("source", "column_name", F.col("inferred_type").alias("value_type"))
+    types = bounded_broadcast(types, types.count())
+    typed = [
+        F.when(F.col("value_type") == name, F.col("value").try_cast(name)).alias(f"{name}_value")
+        for name in ("bigint", "double", "boolean", "string")
+    ]
+    return cells.join(types, ["source", "column_name"]).select(*cells.columns, "value_type", *typed).drop("value")
+
+
 def type_conflicts(cells_with_headers: DataFrame, doc_key: list[str]) -> DataFrame:
     """Columns whose values get different types document by document."""
     values = cells_with_headers.where(F.col("row_idx").isNotNull() & F.col("value").isNotNull())

@@ -290,6 +290,13 @@ class Collection:
 
         return side("p_", "page_step", "page").unionByName(side("r_", "report_step", "report"))
 
+    def good_steps(self) -> DataFrame:
+        """Tasks whose archived steps all succeeded, with the responses that they use."""
+        good = self.steps.where(F.col("page_reason").isNull() & F.col("report_reason").isNull())
+        return good.select(
+            *LINEAGE, *self.extra, F.col("p_response_id").alias("page_response_id"), F.col("r_response_id").alias("report_response_id")
+        )
+
     def step_failures(self) -> DataFrame:
         """Per task, its first failing archived step (page before report)."""
         s = self.steps
@@ -304,7 +311,7 @@ class Collection:
 
 def backfill_collection(tables: Tables) -> Collection:
     """All backfill runs of known sources, every day of their spans, as one collection."""
-    from capgrid.operators.runs import _resolved
+    from capgrid.operators.runs import resolved_runs
 
-    runs = _resolved(tables).where(F.col("backfill_days").isNotNull())
+    runs = resolved_runs(tables).where(F.col("backfill_days").isNotNull())
     return Collection.of(tables, ALL_EXCHANGES, runs)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.operators.reports import good_responses, parse_documents
-from capgrid.operators.runs import _resolved, span_days
+from capgrid.operators.reports import parse_documents
+from capgrid.operators.runs import resolved_runs, span_days
 from capgrid.plans.collect import TASK_KEY, Collection
+from capgrid.session import write_once
 from capgrid.sources.archive import Tables, null_safe_join
 
 
@@ -26,6 +27,18 @@ def failure_summary(c: Collection) -> DataFrame:
     return c.failures().groupBy("source", "target", "stage", "reason").agg(F.count(F.lit(1)).alias("tasks"))
 
 
+def underfilled_reports(documents: DataFrame, share: float = 0.5) -> DataFrame:
+    """Collected tasks with fewer than ``share`` of the rows that their target's reports usually have.
+
+    ``documents`` has one row per collected task. Usual is the exact median over all tasks of the target;
+    it is found from counts per number of rows, so one target with very many tasks stays cheap.
+    """
+    documents = write_once(documents, "report-sizes")
+    usual = documents.groupBy("source", "target").agg(F.median("rows").alias("usual_rows"))
+    found = documents.join(usual, ["source", "target"]).where(F.col("rows") < share * F.col("usual_rows"))
+    return found.select("run_id", "source", "target", "post_date", "cycle", "rows", "usual_rows")
+
+
 def missing_tasks(tables: Tables) -> DataFrame:
     """Tasks with no archived report response at all, and whether their page exists."""
     c = Collection.of(tables)
@@ -45,7 +58,7 @@ def missing_tasks(tables: Tables) -> DataFrame:
 
 def resume_interrupted_backfill(tables: Tables) -> DataFrame:
     """Backfill tasks (target x span day) with no archived row for their run, target and day."""
-    runs = _resolved(tables).where(F.col("backfill_days").isNotNull() & F.col("exchange").isNotNull())
+    runs = resolved_runs(tables).where(F.col("backfill_days").isNotNull() & F.col("exchange").isNotNull())
     days = runs.select("run_id", "source", F.posexplode(span_days()).alias("day_pos", "post_date"))
     tasks = days.join(tables.catalog().select("source", "target"), "source")
     done = (
@@ -68,8 +81,8 @@ def resume_interrupted_backfill(tables: Tables) -> DataFrame:
     )
 
 
-def quarantine_bad_documents(tables: Tables) -> DataFrame:
-    """Report responses that cannot yield report rows, with the first reason that applies."""
+def judge_reports(tables: Tables) -> DataFrame:
+    """Every archived report response with the first ``reason`` why it cannot yield report rows; null when clean."""
     rows = tables.responses.where(F.col("kind") == "report").withColumn("body_bytes", F.octet_length("body"))
     rows = rows.dropDuplicates(["response_id"]).join(tables.hosts().select("source", "target", "exchange"), ["source", "target"], "left")
     early = (
@@ -79,19 +92,10 @@ def quarantine_bad_documents(tables: Tables) -> DataFrame:
         .when(F.lower(F.col("content_type")).startswith("text/html"), F.lit("not_a_report"))
     )
     keys = ["response_id", "run_id", "source", "target", "post_date", "cycle", "attempt"]
-    rows = rows.withColumn("reason", early)
-    first = rows.where(F.col("reason").isNotNull()).select(*keys, "reason")
-    to_parse = rows.where(F.col("reason").isNull() & F.col("exchange").isNotNull()).select(*keys, "exchange", "body", "encoding")
-    parsed = parse_documents(to_parse)
-    late_reason = (
+    # the parser gets no body of a response that is rejected already
+    rows = rows.select(*keys, "exchange", "encoding", early.alias("early"), F.when(early.isNull(), F.col("body")).alias("body"))
+    late = (
         F.when(F.col("parse_error").isin("bad_workbook", "short_sheet"), F.lit("bad_workbook"))
         .when(F.col("parse_error") == "ragged_row", F.lit("ragged_row"))
     )
-    late = parsed.select(*keys, late_reason.alias("reason")).where(F.col("reason").isNotNull())
-    return first.unionByName(late)
-
-
-def clean_reports(tables: Tables) -> DataFrame:
-    """Good report responses that pass every quarantine check."""
-    bad = quarantine_bad_documents(tables).select("response_id")
-    return good_responses(tables, "report").join(bad, "response_id", "left_anti")
+    return parse_documents(rows).select(*keys, F.coalesce("early", late).alias("reason"))

@@ -7,12 +7,14 @@ one job over all of them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capgrid.operators import archive_stats, cells, postings, reports, requests, runs, text, union
+from capgrid.operators import archive_stats, capacity, cells, postings, reports, requests, runs, text, union
 from capgrid.plans import coverage, drift, recovery, saving, snapshots
-from capgrid.session import new_output_dir
+from capgrid.session import new_output_dir, write_once
 from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.functions.udfs import FORM_STATE_IDS
@@ -55,8 +57,11 @@ def unknown_cycle_runs(spark: SparkSession, root: str) -> DataFrame:
     return runs.unknown_cycle_runs(_t(spark, root))
 
 
-def invalid_runs(spark: SparkSession, root: str) -> DataFrame:
-    return runs.invalid_runs(_t(spark, root))
+def invalid_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rejected runs. The others, resolved, go to ``out``/accepted, for a collection without rejected ones."""
+    t = _t(spark, root)
+    runs.accepted_runs(t).write.parquet(f"{out or new_output_dir(spark, 'run-checks')}/accepted")
+    return runs.invalid_runs(t)
 
 
 def duplicate_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -108,12 +113,15 @@ def unchanged_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- parsing scans
 
-def scan_csv_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports.scan_csv_reports(_t(spark, root))
+# Reports that cannot be parsed go to ``out``/failures with the reason, beside the parsed ones.
+
+
+def scan_csv_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.scan_reports(_t(spark, root), reports.CSV_EXCHANGES, out or new_output_dir(spark, "csv-scan"))
 
 
-def scan_tsv_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports.scan_tsv_reports(_t(spark, root))
+def scan_tsv_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return reports.scan_reports(_t(spark, root), reports.TSV_EXCHANGES, out or new_output_dir(spark, "tsv-scan"))
 
 
 def drop_unnamed_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -132,12 +140,21 @@ def _workbooks(spark, root):
     return workbook.read_grids_materialized(docs)
 
 
-def scan_xlsx_grid(spark: SparkSession, root: str) -> DataFrame:
-    return workbook.grid_cells(_workbooks(spark, root), ["response_id"])
+def _read_workbooks(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+    """Workbooks read once and written to ``out``/grids; the unusable ones also to ``out``/failures."""
+    path = out or new_output_dir(spark, "workbooks")
+    _workbooks(spark, root).write.parquet(f"{path}/grids")
+    grids = spark.read.parquet(f"{path}/grids")
+    workbook.unusable(grids, ["response_id"]).write.parquet(f"{path}/failures")
+    return grids
 
 
-def extract_report_detail(spark: SparkSession, root: str) -> DataFrame:
-    return workbook.detail_block(_workbooks(spark, root), ["response_id"])
+def scan_xlsx_grid(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return workbook.grid_cells(_read_workbooks(spark, root, out), ["response_id"])
+
+
+def extract_report_detail(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return workbook.detail_block(_read_workbooks(spark, root, out), ["response_id"])
 
 
 def extract_report_info(spark: SparkSession, root: str) -> DataFrame:
@@ -242,8 +259,11 @@ def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def split_failures(spark: SparkSession, root: str) -> DataFrame:
-    return _collection(spark, root).step_failures()
+def split_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tasks with a failed fetch. The tasks without one go to ``out``/good_tasks, with their responses' ids."""
+    c = _collection(spark, root)
+    c.good_steps().write.parquet(f"{out or new_output_dir(spark, 'fetches')}/good_tasks")
+    return c.step_failures()
 
 
 def _indexed(spark, root):
@@ -314,6 +334,19 @@ def infer_column_types(spark: SparkSession, root: str, out: str | None = None) -
     return saving.save_typed_report(_collection(spark, root), out or new_output_dir(spark, "typed-reports"))
 
 
+def write_typed_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The report's cells as numbers, truth values or text, by the type of their column; the wide typed
+    tables go to ``out``, or a new folder in the shared one."""
+    c = _collection(spark, root)
+    types = saving.save_typed_report(c, out or new_output_dir(spark, "typed-reports"))
+    key = ["run_id", "source", "target", "post_date", "cycle", "row_idx", "col_pos", "column_name"]
+    return union.typed_cells(c.report().select(*key, "value"), types)
+
+
+def report_value_types_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return union.value_types_by_day(_collection(spark, root).cells_with_headers)
+
+
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return union.type_conflicts(_collection(spark, root).cells_with_headers, TASK_KEY)
 
@@ -354,6 +387,14 @@ def report_rows_per_document(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def underfilled_reports(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.underfilled_reports(report_rows_per_document(spark, root))
+
+
+def parse_failures_by_format(spark: SparkSession, root: str) -> DataFrame:
+    return reports.parse_failures_by_format(_t(spark, root))
+
+
 def _layouts(spark, root):
     t = _t(spark, root)
     docs = reports.good_responses(t, "report").select(
@@ -391,8 +432,13 @@ def resume_interrupted_backfill(spark: SparkSession, root: str) -> DataFrame:
     return coverage.resume_interrupted_backfill(_t(spark, root))
 
 
-def quarantine_bad_documents(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.quarantine_bad_documents(_t(spark, root))
+def quarantine_bad_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rejected report responses. The clean ones go to ``out``/clean, without their bodies."""
+    path = f"{out or new_output_dir(spark, 'quarantine')}"
+    coverage.judge_reports(_t(spark, root)).write.parquet(f"{path}/judged")
+    judged = spark.read.parquet(f"{path}/judged")
+    judged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{path}/clean")
+    return judged.where(F.col("reason").isNotNull())
 
 
 def build_request_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +451,13 @@ def build_request_forms(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_forms(c)
 
 
+def request_plan_for_day(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """The requests of all runs, or only of those submitted for the day ``as_of``."""
+    t = _t(spark, root)
+    wanted = None if as_of is None else runs.resolved_runs(t).where(F.col("as_of") == F.lit(as_of))
+    return requests.request_plan(Collection.of(t, runs=wanted))
+
+
 # ----------------------------------------------------------------- snapshots and recovery
 
 
@@ -422,6 +475,18 @@ def merge_latest_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def capacity_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.capacity_by_location(merge_latest_report(spark, root))
+
+
+def capacity_changes_between_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.changes_between_cycles(write_once(capacity_by_location(spark, root), "capacity"))
+
+
+def capacity_outages(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.capacity_outages(write_once(capacity_by_location(spark, root), "capacity"))
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     keys = ["response_id", "source", "target", "exchange", "post_date", "cycle", "fetched_at"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capgrid.operators.reports import ALL_EXCHANGES
-from capgrid.operators.runs import _resolved, tasks as task_table
+from capgrid.operators.runs import resolved_runs, tasks as task_table
 from capgrid.plans.collect import TASK_KEY, WINNER_FIELDS, Collection, latest_winners
 from capgrid.sources.archive import STEP_KEY, Tables, null_safe_join
 
@@ -51,7 +51,7 @@ def backfill_until_complete(tables: Tables) -> tuple[DataFrame, DataFrame, DataF
     the job's round count is the largest round any uncollected task could still
     reach (its highest attempt) or was collected in.
     """
-    runs = _resolved(tables).where(F.col("backfill_days").isNotNull())
+    runs = resolved_runs(tables).where(F.col("backfill_days").isNotNull())
     base = task_table(tables, runs).where(F.col("exchange").isin(*ALL_EXCHANGES))
     meta = tables.response_meta()
 

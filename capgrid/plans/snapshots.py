@@ -67,13 +67,13 @@ def wide_rows(c: Collection, layout: dict[str, list[str]]) -> DataFrame:
     keep = F.when(F.col("exchange") == "indexed_csv", F.transform("header", lambda n: F.when(~unnamed(n), n))).otherwise(F.col("header"))
     docs = docs.withColumn("__names", layout_column(layout)).withColumn("__header", keep)
     docs = docs.withColumn("__idx", F.transform("__names", lambda n: F.array_position(F.col("__header"), n).cast("int")))
-    rows = docs.select("source", "target", "target_ord", *PARTITIONS, "__idx", F.posexplode("rows").alias("row_idx", "fields"))
+    rows = docs.select("source", "run_id", "target", "target_ord", *PARTITIONS, "__idx", F.posexplode("rows").alias("row_idx", "fields"))
 
     def pick(i):
         v = F.try_element_at(F.col("fields"), i)
         return F.when((i > 0) & ~null_token(v), v)
 
-    return rows.select("source", "target", "target_ord", F.col("row_idx").cast("int"), *PARTITIONS, F.transform("__idx", pick).alias("vals"))
+    return rows.select("source", "run_id", "target", "target_ord", F.col("row_idx").cast("int"), *PARTITIONS, F.transform("__idx", pick).alias("vals"))
 
 
 @contextmanager
@@ -96,7 +96,9 @@ def write_typed_report(c: Collection, types: DataFrame, path: str) -> None:
     with _exact_names(c.tables.spark):
         for source, names in sorted(layout.items()):
             typed = [F.col("vals")[i].try_cast(chosen[source, n]).alias(n) for i, n in enumerate(names)]
-            wide = rows.where(F.col("source") == source).select(*WIDE_LINEAGE, *PARTITIONS, F.struct(*typed).alias("report"))
+            wide = rows.where(F.col("source") == source).select(
+                "run_id", *WIDE_LINEAGE, *PARTITIONS, F.struct(*typed).alias("report")
+            )
             wide.write.parquet(f"{path.rstrip('/')}/source={partition_value(source)}")
 
 

@@ -3,7 +3,7 @@
 Layout of a report sheet: row 0 holds info names and row 1 their values, row 2 is
 ignored, row 3 holds the detail names, data rows follow, and the last four rows
 are a footer. The Python step only unzips the workbook and reads the first sheet
-into a dense grid; cutting the blocks, pairing names with values and naming the
+into a grid of rows; cutting the blocks, pairing names with values and naming the
 combined columns are array expressions on the grid, with no shuffle.
 """
 
@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.functions.udfs import workbook_grid
+from capgrid.functions.udfs import NAME_ROW, workbook_grid
 from capgrid.operators.cells import materialize, with_named_columns
 
-HEADER_ROW = 3
+HEADER_ROW = NAME_ROW
 FOOTER_ROWS = 4
 MIN_ROWS = HEADER_ROW + 1 + 1 + FOOTER_ROWS  # names, one data row, footer
 
 
 def read_grids(docs: DataFrame) -> DataFrame:
-    """Add ``grid`` (rows of cell texts, padded to the widest), ``sheets`` and
+    """Add ``grid`` (rows of cell texts), ``sheets`` and
     ``workbook_error`` (null for a readable workbook); the body is dropped."""
     g = workbook_grid(F.col("body"))
     return (
@@ -35,6 +35,12 @@ def read_grids_materialized(docs: DataFrame) -> DataFrame:
     return materialize(read_grids(docs), ["grid", "sheets", "workbook_error"])
 
 
+def unusable(grids: DataFrame, keys: list[str]) -> DataFrame:
+    """Bodies that are no workbook, and sheets too short to hold a report, each with its reason."""
+    reason = F.when(F.col("workbook_error").isNotNull(), "bad_workbook").when(F.size("grid") < MIN_ROWS, "short_sheet")
+    return grids.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def grid_cells(grids: DataFrame, keys: list[str]) -> DataFrame:
     """One row per non-empty cell: (row_idx, col_idx, value)."""
     rows = grids.where(F.col("workbook_error").isNull()).select(*keys, F.posexplode("grid").alias("row_idx", "cells"))

@@ -156,7 +156,8 @@ def test_workbook_flattened_like_python(spark):
     got = {r["name"]: r for r in parse_documents(df).collect()}
     header, data = python_workbook(body)
     assert list(got["good"]["header"]) == header == ["Pipeline", "Cycle", "Loc", "Cap", "Unnamed: 4", "Loc.1"]
-    assert [list(r) for r in got["good"]["rows"]] == data
+    # a row ends at its last value; its missing cells are null
+    assert [list(r) + [None] * (len(header) - len(r)) for r in got["good"]["rows"]] == data
     assert data[0] == ["P2", "Timely", "1", "100", "x", "a"]
     assert got["short"]["parse_error"] == "short_sheet"
     assert got["junk"]["parse_error"] == "bad_workbook"
