@@ -22,10 +22,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    found = save(near_duplicates.near_duplicates(docs), "duplicate-groups")
-    copies = small(found.filter("not kept").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies. Rows are told apart by number, not by ``doc_id``,
+    so that repeated rows are copies too, and rows without an id are judged each."""
+    row = max(docs.columns, key=len) + "_row"  # no column has this name
+    numbered = save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = small(save(found.filter("not kept").select(F.col("doc_id").alias(row)), "near-copies"))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
