@@ -40,7 +40,7 @@ _PROPOSALS = {
     ),
     "phone": re.compile(r"(?<![\w.+-])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![\w-])"),
     "account": re.compile(r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9,18})\b"),
-    "secret": re.compile(r"(?<![\w/+=-])[\w/+-]{12,200}|(?<=[=:\"'])[^\s\"']{6,200}"),
+    "secret": re.compile(r"(?<![\w/+=-])[\w/+-]{12,}+|(?<=[=:\"'])[^\s\"']{6,}+"),
 }
 _WORTH_READING = re.compile(r"[0-9@]|[(\[]at[)\]]| dot ")
 _CUES = {
@@ -122,6 +122,7 @@ def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float], float]]:
         lambda: (pick(["ssn ", "social security ", ""]), "-".join(num(3, 2, 4))),
         lambda: (pick(["iban ", "account ", ""]), some(string.ascii_uppercase, 2) + some(digits, 2) + " " + " ".join(num(4, 4, 4, 4))),
         lambda: (secret_name(), some(alphanumeric, draw.randint(8, 40))),
+        lambda: (secret_name(), some(alphanumeric + "+/", draw.randint(41, 600))),
         lambda: (secret_name(), some("0123456789abcdef", draw.randint(12, 40))),
         lambda: (pick(["", "key "]), pick(["AKIA", "ASIA"]) + some(string.ascii_uppercase + digits, 16)),
     ]

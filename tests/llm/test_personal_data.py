@@ -3,7 +3,9 @@
 All personal data here is made up for the tests.
 """
 
+import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -89,3 +91,9 @@ def test_spans_and_redaction(spark, forest):
     clean = {r.doc_id: r.text for r in pd.redact(table, forest).collect()}
     assert clean[0] is None and clean[2] == "Ünï mail [EMAIL], now" and "0641" not in clean[3]
     assert clean[4] == texts[4] and pd.redact(table.limit(0), forest).count() == 0
+
+
+def test_long_keys_are_redacted_whole(spark, forest):
+    key = "".join(random.Random(5).choices(string.ascii_letters + string.digits, k=344))
+    table = spark.createDataFrame([(f"token = {key} end",), (f'token="{key}" end',)], "text string")
+    assert [r.text for r in pd.redact(table, forest).collect()] == ["token = [SECRET] end", 'token="[SECRET]" end']
