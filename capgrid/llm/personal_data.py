@@ -33,16 +33,16 @@ _IP = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_PROPOSALS = {
-    "email": re.compile(
-        r"[\w.+-]{1,64} ?(?:@|[(\[]at[)\]]| at ) ?[\w-]{1,63}(?: ?(?:[(\[]dot[)\]]| dot ) ?[\w-]{2,63}){1,4}"
-        r"|[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?:\.[\w-]{2,63}){1,4}"
-    ),
-    "phone": re.compile(r"(?<![\w.+-])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![\w-])"),
-    "account": re.compile(r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9,18})\b"),
-    "secret": re.compile(r"(?<![\w/+=-])[\w/+-]{12,}+|(?<=[=:\"'])[^\s\"']{6,}+"),
-}
-_WORTH_READING = re.compile(r"[0-9@]|[(\[]at[)\]]| dot ")
+_PROPOSALS = [
+    ("email", re.compile(r"(?<![\w.+-])[\w.+-]++ ?(?:@|[(\[]at[)\]]| at ) ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[\w-]{2,}+)++")),
+    ("email", re.compile(r"(?<![\w.+-])[\w.+-]++ ?(?:@|[(\[]at[)\]]| at ) ?[\w-]++(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[\w-]{2,}+)++")),
+    ("phone", re.compile(r"(?<![\w.+-])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![\w-])")),
+    ("account", re.compile(r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9,18})\b")),
+    ("secret", re.compile(r"(?:(?<=[=:\"'])|(?<=[=:] ))[^\s\"']{6,}+|(?<![\w/+=-])[\w/+-]{12,}+")),
+]
+"""Patterns by kind. The second one for mail addresses also allows spaces beside a dot, where a sentence may end."""
+_PLACE = re.compile(r"(?i)(?:more|available|online|found|us|look|live|hosted|here|visit|out|site|is|are|it) at ")
+_NAMED = re.compile(r"(?i)(?:pass|pwd|token|secret|key|auth)\w*[\"']?\s?[=:]+\s?[\"']?$")
 _CUES = {
     "secret": re.compile(r"(?i)pass|pwd|token|secret|key|bearer|auth"),
     "contact": re.compile(r"(?i)call|phone|tel|fax|mobile|cell|contact|mail|write|reach"),
@@ -77,9 +77,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
-    """Every span that might be personal data; different kinds may overlap. All but mail addresses have a digit."""
-    found = ((kind, m) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text))
-    return [(kind, *m.span()) for kind, m in found if kind == "email" or re.search("[0-9]", m[0])]
+    """Every span that might be personal data, each once; they may overlap."""
+    return list(dict.fromkeys((kind, *m.span()) for kind, pattern in _PROPOSALS for m in pattern.finditer(text)))
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
@@ -88,7 +87,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     digits, letters = sum(c.isdigit() for c in span), sum(c.isalpha() for c in span)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:]))
     values = [
-        *(kind == k for k in _PROPOSALS),
+        *(kind == k for k in KINDS),
         len(span),
         digits,
         digits / len(span),
@@ -101,14 +100,21 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         span[0] in "+(",
         "@" in span or "dot" in span or "(at)" in span or "[at]" in span,
         re.fullmatch("[0-9a-f]+", span) is not None,
+        span.count(" "),
+        ". " in span or " ." in span,
+        _PLACE.match(span) is not None,
+        _NAMED.search(before) is not None,
         before.endswith(("=", ":", '"', "'", "= ", ": ")),
         *(pattern.search(before) is not None for pattern in _CUES.values()),
     ]
     return [float(value) for value in values]
 
 
-def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float], float]]:
-    """Features and labels (1: personal) of spans in invented sentences, half of them personal."""
+def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float] | None, float]]:
+    """Features and labels (1: personal) of spans in invented sentences, half of them personal.
+
+    Personal data that no pattern proposes has no features: it is always missed.
+    """
     draw = random.Random(seed)
     pick, some = draw.choice, lambda chars, k: "".join(draw.choices(chars, k=k))
     digits, alphanumeric = string.digits, string.ascii_letters + string.digits
@@ -119,10 +125,13 @@ def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float], float]]:
         lambda: (pick(["call ", "phone ", "tel. ", "", ""]), pick([" ", "-", "."]).join(num(3, 3, 4))),
         lambda: (pick(["mobile ", "fax: ", ""]), "({}) {}-{}".format(*num(3, 3, 4))),
         lambda: (pick(["write to ", "mail ", ""]), f"{word()}{pick(['(at)', ' at ', '[at]', ' (at) '])}{word()}{pick([' dot ', '(dot)', ' [dot] '])}com"),
+        lambda: (pick(["write to ", "mail ", "", ""]), f"{word()}{pick([' at ', ' @ ', '(at)', ' [at] '])}{word()}.{pick(['com', 'org', 'net', 'de'])}"),
+        lambda: (pick(["write to ", "mail ", "", ""]), f"{word()}{pick('éñüø')}@{word()}.{pick(['com', 'org', 'net', 'de'])}"),
         lambda: (pick(["ssn ", "social security ", ""]), "-".join(num(3, 2, 4))),
         lambda: (pick(["iban ", "account ", ""]), some(string.ascii_uppercase, 2) + some(digits, 2) + " " + " ".join(num(4, 4, 4, 4))),
         lambda: (secret_name(), some(alphanumeric, draw.randint(8, 40))),
         lambda: (secret_name(), some(alphanumeric + "+/", draw.randint(41, 600))),
+        lambda: (secret_name(), some(pick([string.ascii_letters, string.ascii_lowercase]), draw.randint(8, 40))),
         lambda: (secret_name(), some("0123456789abcdef", draw.randint(12, 40))),
         lambda: (pick(["", "key "]), pick(["AKIA", "ASIA"]) + some(string.ascii_uppercase + digits, 16)),
     ]
@@ -135,6 +144,9 @@ def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float], float]]:
         lambda: (pick(["", "the "]), word() + pick(["-", "_", "", "/"]) + word() + word()),
         lambda: (pick(["", "http://"]), f"www/{word()}/{word()}/{some(digits, 3)}"),
         lambda: ("", f"{word()} at {word()} {word()}. {word()}"),
+        lambda: ("", f"{pick([str.title, str.lower])(word())} at {word()}. {word().title()}{pick(['', '. ' + word().title()])}"),
+        lambda: (pick(["", ". ", ", ", '"', ": ", "call ", "write ", "mail ", "tel"]), pick([str.title, str.upper, str.lower])(some(pick(["etaoinshrdlu", string.ascii_lowercase]), draw.randint(6, 24)))),
+        lambda: ("", f"{pick(['more', 'available', 'online', 'found', 'us', 'look', 'is'])} at {word()}.{pick(['com', 'org', 'net', 'de'])}"),
         lambda: (pick(["commit ", "sha ", "md5 "]), some("0123456789abcdef", pick([32, 40]))),
         lambda: (pick([": ", "= ", '"', "'"]), word() + word()),
     ]
@@ -148,6 +160,8 @@ def made_up_examples(n: int, seed: int = 1) -> list[tuple[list[float], float]]:
         exact = [p for p in overlapping if abs(p[1] - len(lead)) <= 1 and abs(p[2] - len(lead) - len(span)) <= 1]
         if found := exact if label else overlapping:
             examples.append((features(text, *pick(found)), float(label)))
+        elif label:
+            examples.append((None, 1.0))
     return examples
 
 
@@ -186,8 +200,8 @@ def read_trees(description: str) -> list[tuple[float, object]]:
 
 def train(spark: SparkSession, examples: int = EXAMPLES, precision: float = PRECISION) -> Trees:
     """Fit on half of the examples; on the other half, find the lowest threshold of that precision."""
-    made = made_up_examples(examples)
-    fit, held_out = made[: examples // 2], made[examples // 2 :]
+    made = [example for example in made_up_examples(examples) if example[0]]
+    fit, held_out = made[: len(made) // 2], made[len(made) // 2 :]
     rows = spark.createDataFrame(fit, "features array<double>, label double").coalesce(1)
     rows = rows.select(array_to_vector("features").alias("features"), "label")
     model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1).fit(rows)
@@ -205,8 +219,8 @@ def find(text: Column | str, forest: Trees) -> Column:
     """
 
     def spans_of(texts: list[str]) -> list[list[dict]]:
-        base = [base_spans(x) if _WORTH_READING.search(x) else [] for x in texts]
-        proposed = [(i, p) for i, x in enumerate(texts) if _WORTH_READING.search(x) for p in proposals(x)]
+        base = [base_spans(x) for x in texts]
+        proposed = [(i, p) for i, x in enumerate(texts) for p in proposals(x)]
         chosen: list[list[tuple[str, int, int]]] = [[] for _ in texts]
         taken = {i: bytearray(len(texts[i])) for i, _ in proposed}  # 1 where a span holds the character
         for i, marks in taken.items():

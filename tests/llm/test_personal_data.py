@@ -64,7 +64,9 @@ def forest(spark):
 
 def test_held_out_accuracy(forest):
     rows = pd.made_up_examples(2000, seed=99)
-    said = forest.margins(np.array([f for f, _ in rows])) >= forest.threshold
+    proposed = np.array([f is not None for f, _ in rows])
+    said = proposed.copy()
+    said[proposed] = forest.margins(np.array([f for f, _ in rows if f])) >= forest.threshold
     true = np.array([y for _, y in rows]) > 0
     assert (said & true).sum() / said.sum() > 0.97 and (said & true).sum() / true.sum() > 0.8
 
@@ -97,3 +99,20 @@ def test_long_keys_are_redacted_whole(spark, forest):
     key = "".join(random.Random(5).choices(string.ascii_letters + string.digits, k=344))
     table = spark.createDataFrame([(f"token = {key} end",), (f'token="{key}" end',)], "text string")
     assert [r.text for r in pd.redact(table, forest).collect()] == ["token = [SECRET] end", 'token="[SECRET]" end']
+
+
+@pytest.mark.parametrize(
+    "text, span",
+    [
+        ("write to jane at example.com. Thanks", "jane at example.com"),
+        ("mail jane @ example.com now", "jane @ example.com"),
+        ("mail josé@example.com now", "josé@example.com"),
+        ("mail jane at example (dot) com now", "jane at example (dot) com"),
+        ('my password = "correcthorsebattery" now', "correcthorsebattery"),
+        ("my password: hunterab now", "hunterab"),
+    ],
+)
+def test_personal_data_without_digits(spark, forest, text, span):
+    assert span in [text[a:b] for _, a, b in pd.proposals(text)]
+    clean = pd.redact(spark.createDataFrame([(text,)], "text string"), forest).first().text
+    assert clean in [text.replace(span, "[EMAIL]"), text.replace(span, "[SECRET]")]
