@@ -1,14 +1,12 @@
-"""Scoring texts by deleted interpolation of n-grams learned from the corpus.
+"""Scoring texts by deleted interpolation of word pairs learned from the corpus.
 
-Word counts cover every word of the training texts. Words that make up at least ``CLASS_SHARE`` of all
-tokens are classes of their own, all rarer words share one. A token's probability is that of its class after
-the class before it, times, for a rare word, its smoothed share of the rare words. Class
-probabilities mix three maximum-likelihood estimates: pair, single class and uniform. The weights
-depend on how frequent the context is, and are fitted by expectation-maximisation to pair counts from
-training texts that are left out of the estimates.
+A token's probability after the word before it mixes three estimates: its share of what follows that word,
+its share of all tokens, and a uniform one. The weights depend on how frequent the word before is, and are
+fitted by expectation-maximisation to training texts that are left out of the estimates.
 
-Counting and looking up words are joins that grow with the corpus. Only words above a fixed share
-of all tokens go through the driver, and of those there are at most one over that share.
+Every pair of the corpus is counted, in a table that grows with it and is joined to the pairs of the texts.
+Only words and pairs above a fixed share of all tokens are sent to every task, and of those there are at most
+one over that share. So no join has a key that many rows share.
 """
 
 from __future__ import annotations
@@ -17,72 +15,68 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.llm.tables import save
-from capgrid.llm.words import Words, read_words, slices
+from capgrid.llm.tables import BROADCAST_ROWS, save
+from capgrid.llm.words import Words, mix, read_words, slices
 
-CLASS_SHARE = 2.0**-11
 LOOKUP_SHARE = 2.0**-20
 EM_ROUNDS = 40
+COUNTED_TOKENS = 1_000_000
 END = np.uint64(0x9E3779B97F4A7C15)
 """Key of the token that ends every text."""
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of word keys, added up over about a million words at a time."""
-    kept: list[np.ndarray] = []
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of every token, ends included, of the token before it, and of both; texts follow an end."""
+    tokens = np.empty(len(words.key) + len(words.counts), np.uint64)
+    tokens[np.arange(len(words.key)) + words.text_of] = words.key
+    tokens[words.first[1:] + np.arange(len(words.counts))] = END
+    before = np.concatenate([[END], tokens[:-1]])
+    return tokens, before, mix(before * END + tokens)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs by use of their text (0: fitted, 1: left out, 2: held out), added up over many tokens at a time."""
+    kept: list[tuple[np.ndarray, ...]] = []
 
     def counted() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(kept), return_counts=True)
-        return pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+        token, before, pair, use = map(np.concatenate, zip(*kept, strict=True))
+        keys, first, place = np.unique(pair, return_index=True, return_inverse=True)
+        n = [np.bincount(place[use == x], minlength=len(keys)).astype(np.int64) for x in range(3)]
+        columns = {"pair": keys, "before": before[first], "key": token[first]}
+        columns = {name: pa.array(x.view(np.int64)) for name, x in columns.items()}
+        return pa.record_batch(columns | dict(zip(("fitted", "left_out", "held_out"), map(pa.array, n), strict=True)))
 
     for batch in batches:
+        at = 0
         for part in slices(batch["text"]):
-            kept += [read_words(part, fold_case=True).key, np.full(len(part), END)]
-            if sum(map(len, kept)) > 2_000_000:
+            words = read_words(part, fold_case=True)
+            use = batch["use"].slice(at, len(part)).to_numpy().astype(np.int8)
+            kept.append((*_pairs(words), np.repeat(use, words.counts + 1)))
+            at += len(part)
+            if sum(len(x[0]) for x in kept) > COUNTED_TOKENS:
                 yield counted()
                 kept = []
     if kept:
         yield counted()
 
 
-def _classes(words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every token, ends included, and of the token before it; texts follow an end.
-
-    ``keys`` are the sorted keys of the words with an own class; the class after the last is the rare words'.
-    """
-    place = np.searchsorted(keys, words.key)
-    own = keys[np.minimum(place, len(keys) - 1)] == words.key
-    tokens = np.empty(len(words.key) + len(words.counts), np.int64)
-    tokens[np.arange(len(words.key)) + words.text_of] = np.where(own, place, len(keys))
-    tokens[words.first[1:] + np.arange(len(words.counts))] = end = np.searchsorted(keys, END)
-    return tokens, np.concatenate([[end], tokens[:-1]])
-
-
-def _fit_weights(pairs: dict[str, np.ndarray], n_classes: int) -> np.ndarray:
-    """log10 probability of each class (column) after each class (row)."""
-    fitted, left_out = np.zeros((2, n_classes, n_classes))
-    fitted[pairs["before"], pairs["class"]] = pairs["fitted"]
-    left_out[pairs["before"], pairs["class"]] = pairs["left_out"]
-
-    def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context = counts.sum(1, keepdims=True)
-        pair = counts / np.maximum(context, 1)
-        single = np.broadcast_to(counts.sum(0) / max(counts.sum(), 1), counts.shape)
-        bucket = np.log2(context[:, 0] + 1).astype(int)
-        return np.stack([pair, single, np.full_like(pair, 1 / n_classes)]), bucket
-
-    parts, bucket = estimates(fitted)
+def _fit_weights(cells: dict[str, np.ndarray], uniform: float) -> np.ndarray:
+    """Weights of the three estimates (rows) by the power of two of the context's count (columns)."""
+    parts = np.stack([cells["pair_share"], cells["share"], np.full(len(cells["n"]), uniform)])
     weights = np.full((3, 64), 1 / 3)
     for _ in range(EM_ROUNDS):
-        shares = weights[:, bucket, None] * parts
-        shares *= left_out / shares.sum(0)
-        totals = np.stack([np.bincount(bucket, share.sum(1), 64) for share in shares]) + 1e-3
+        shares = weights[:, cells["bucket"]] * parts
+        shares *= cells["n"] / shares.sum(0)
+        totals = np.stack([np.bincount(cells["bucket"], share, 64) for share in shares]) + 1e-3
         weights = totals / totals.sum(0)
-    parts, bucket = estimates(fitted + left_out)
-    return np.log10((weights[:, bucket, None] * parts).sum(0))
+    return weights
+
+
+def _bucket(count: Column) -> Column:
+    return F.floor(F.log2(count + 1)).cast("int")
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -94,91 +88,108 @@ def score(documents: DataFrame) -> DataFrame:
     each; null ids are trained on. Without training texts every word is unknown.
     """
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    held_out = F.coalesce(checksum % 5 == 1, F.lit(False))
+    left_out = F.coalesce(checksum % 7 == 0, F.lit(False))
     documents = documents.select(
-        "doc_id",
-        F.coalesce(checksum % 5 == 1, F.lit(False)).alias("held_out"),
-        F.coalesce(checksum % 7 == 0, F.lit(False)).alias("left_out"),
+        F.col("doc_id").cast("bigint"),
+        held_out.alias("held_out"),
+        F.when(held_out, 2).when(left_out, 1).otherwise(0).alias("use"),
         F.col("text").cast("string").alias("text"),
     )
-    training = documents.filter("not held_out")
-    counted = training.select("text").mapInArrow(_count_words, "key bigint, n bigint")
-    counts = save(counted.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-
-    frequent = counts.filter(F.col("n") >= max(1, total.tokens * LOOKUP_SHARE)).toArrow()
-    keys, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    if END not in keys:
-        keys, n = np.append(keys, END), np.append(n, 0)
+    uses = ["fitted", "left_out", "held_out"]
+    schema = "pair bigint, before bigint, key bigint, fitted bigint, left_out bigint, held_out bigint"
+    pairs = documents.select("text", "use").mapInArrow(_count_pairs, schema).groupBy("pair")
+    pairs = save(pairs.agg(*(F.first(x).alias(x) for x in ("before", "key")), *(F.sum(x).alias(x) for x in uses)), "pair-counts")
+    counts = pairs.filter("fitted + left_out > 0").groupBy("key")
+    counts = save(counts.agg(F.sum("fitted").alias("fit"), F.sum(F.expr("fitted + left_out")).alias("n")), "word-counts")
+    total = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("fit", "n")), F.count("*").alias("words")).first()
+
+    def add_counts(rows: DataFrame, word: str) -> DataFrame:
+        """Training counts of the words in column ``word``; only rare words are looked up by a shuffled join."""
+        named = lambda table, end: table.select(*(F.col(x).alias(f"{word}_{x}{end}") for x in ("key", "fit", "n")))
+        every = total.words <= BROADCAST_ROWS
+        frequent = counts if every else counts.filter(F.col("n") >= total.n * LOOKUP_SHARE)
+        rows = rows.join(F.broadcast(named(frequent, "")), F.col(word) == F.col(f"{word}_key"), "left")
+        if not every:
+            # a frequent word's rows are spread by their pair, which finds nothing
+            sought = F.when(F.col(f"{word}_n").isNull(), F.col(word)).otherwise(F.col("pair"))
+            rows = rows.join(named(counts, "_rare"), sought == F.col(f"{word}_key_rare"), "left")
+        found = lambda x: F.coalesce(f"{word}_{x}", *([] if every else [f"{word}_{x}_rare"]), F.lit(0))
+        return rows.withColumns({f"{word}_{x}": found(x) for x in ("fit", "n")}).drop(f"{word}_key", *(f"{word}_{x}_rare" for x in ("key", "fit", "n")))
+
+    pairs = add_counts(add_counts(pairs, "before"), "key")
+    share = lambda n, of: F.col(n) / F.greatest(of, F.lit(1))
+    cells = pairs.filter("left_out > 0").select(
+        F.col("left_out").alias("n"),
+        _bucket(F.col("before_fit")).alias("bucket"),
+        share("fitted", F.col("before_fit")).alias("pair_share"),
+        share("key_fit", F.lit(total.fit)).alias("share"),
+    )
+    # tokens with nearly the same estimates are fitted as one, so that there are few
+    alike = [F.round(4 * F.log2(F.col(x) + 1e-12)).alias(f"{x}_step") for x in ("pair_share", "share")]
+    mean = lambda x: (F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias(x)
+    cells = cells.groupBy("bucket", *alike).agg(mean("pair_share"), mean("share"), F.sum("n").alias("n")).toArrow()
+    uniform = 1 / (total.words + 1)
+    weights = _fit_weights({x: cells[x].to_numpy() for x in ("bucket", "pair_share", "share", "n")}, uniform)
+
+    weight = [F.element_at(F.array(*map(F.lit, row.tolist())), _bucket(F.col("before_n")) + 1) for row in weights]
+    pair_share = F.expr("fitted + left_out") / F.greatest("before_n", F.lit(1))
+    mixed = weight[0] * pair_share + weight[1] * share("key_n", F.lit(total.n)) + weight[2] * uniform
+    uses_of_pair = F.expr("fitted + left_out + held_out")
+    scored = save(pairs.select("pair", F.log10(mixed).alias("score"), F.col("key_n").alias("known"), uses_of_pair.alias("n")), "pair-scores")
+    tokens = scored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = scored.filter(F.col("n") >= tokens * LOOKUP_SHARE).toArrow()
+    keys = frequent["pair"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    own = (n >= total.tokens * CLASS_SHARE) | (keys == END)
-    class_keys, n_classes = keys[own], int(own.sum()) + 1
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, n_classes * n_classes), np.int64)
-        for batch in batches:
-            for chosen in (0, 1):
-                texts = batch["text"].filter(pa.array(batch["left_out"].to_numpy(zero_copy_only=False) == chosen))
-                for part in slices(texts):
-                    token, before = _classes(read_words(part, fold_case=True), class_keys)
-                    found[chosen] += np.bincount(before * n_classes + token, minlength=n_classes * n_classes)
-        pair = np.flatnonzero(found.any(0))
-        yield pa.record_batch({"pair": pair, "fitted": found[0, pair], "left_out": found[1, pair]})
-
-    pairs = training.select("text", "left_out").mapInArrow(count_pairs, "pair bigint, fitted bigint, left_out bigint")
-    pairs = pairs.groupBy("pair").agg(F.sum("fitted").alias("fitted"), F.sum("left_out").alias("left_out")).toArrow()
-    pair = pairs["pair"].to_numpy()
-    columns = {"before": pair // n_classes, "class": pair % n_classes}
-    log_class = _fit_weights(columns | {x: pairs[x].to_numpy() for x in ("fitted", "left_out")}, n_classes)
-    all_words = np.log10(total.tokens + 0.5 * (total.words + 1))
-    rare_words = np.log10(max(total.tokens - n[own].sum() + 0.5 * (total.words - n_classes + 2), 0.5))
+    keys, logs, known = keys[order], frequent["score"].to_numpy()[order], frequent["known"].to_numpy()[order]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores from what is known of the frequent words, and the keys of the others."""
-        logs = np.log10(n + 0.5)
+        """Sums over the frequent pairs of each text, and the keys of its other pairs."""
+        log_counts = np.log10(known + 0.5)
         for batch in batches:
             at = 0
             for part in slices(batch["text"]):
                 words = read_words(part, fold_case=True)
-                token, before = _classes(words, class_keys)
-                text, size = words.text_of, len(part)
-                place = np.minimum(np.searchsorted(keys, words.key), len(keys) - 1)
-                known = keys[place] == words.key
-                rare = token[np.arange(len(text)) + text] == n_classes - 1
-                log_count = np.where(known, logs[place], 0)
-                per_text = lambda values, at=text, size=size: np.bincount(at, values, size)
-                token_text = np.repeat(np.arange(size), words.counts + 1)
-                end = np.searchsorted(keys, END)
-                unseen = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
+                pair, size = _pairs(words)[2], len(part)
+                place = np.searchsorted(keys, pair)
+                place[place == len(keys)] = 0
+                found = keys[place] == pair if len(keys) else np.zeros(len(pair), bool)
+                text, place = np.repeat(np.arange(size), words.counts + 1)[found], place[found]
+                per_text = lambda values, text=text, size=size: pa.array(np.bincount(text, values, size))
+                ends = np.concatenate([[0], np.cumsum(words.counts + 1)])
+                others = np.concatenate([[0], np.cumsum(~found)])[ends].astype(np.int32)
                 info = batch.slice(at, size)
                 columns = {
                     "row": info["row"],
                     "doc_id": info["doc_id"],
                     "held_out": info["held_out"],
                     "n_tokens": pa.array(words.counts.astype(np.int64) + 1),
-                    "n_known": pa.array(per_text(known).astype(np.int64) + int(n[end] > 0)),
-                    "log_counts": pa.array(per_text(log_count) + logs[end]),
-                    "score": pa.array(
-                        np.bincount(token_text, log_class[before, token], size) + per_text(np.where(rare, log_count - rare_words, 0))
-                    ),
-                    "others": pa.ListArray.from_arrays(unseen, words.key[~known].view(np.int64)),
+                    "n_known": per_text(known[place] > 0).cast(pa.int64()),
+                    "log_counts": per_text(log_counts[place]),
+                    "score": per_text(logs[place]),
+                    "others": pa.ListArray.from_arrays(others, pair[~found].view(np.int64)),
                 }
                 at += size
                 yield pa.record_batch(columns)
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "held_out", "text")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
     schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, score double, others array<bigint>"
-    looked_up = save(rows.mapInArrow(look_up, schema), "frequent-word-scores")
-    others = looked_up.select("row", F.explode("others").alias("key")).join(counts, "key", "left")
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    others = others.groupBy("row").agg(F.sum(log_count).alias("more"), F.count("n").alias("more_known"))
-    more = F.coalesce("more", F.lit(0.0))
+    looked_up = save(rows.mapInArrow(look_up, schema), "frequent-pair-scores")
+    rare = scored.filter(F.col("n") < tokens * LOOKUP_SHARE).select("pair", "known", F.col("score").alias("log"))
+    others = looked_up.select("row", F.explode("others").alias("pair")).join(rare, "pair").groupBy("row")
+    others = others.agg(
+        F.sum("log").alias("more"),
+        F.sum(F.log10(F.col("known") + 0.5)).alias("more_counts"),
+        F.count_if(F.col("known") > 0).alias("more_known"),
+    )
+    plus = lambda x, more: F.col(x) + F.coalesce(more, F.lit(0))
+    all_words = float(np.log10(total.n + 0.5 * (total.words + 1)))
     return looked_up.join(others, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total.tokens)).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") + more - F.col("n_tokens") * float(all_words)).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        plus("n_known", "more_known").alias("n_known"),
+        F.lit(int(total.n)).cast("bigint").alias("train_tokens"),
+        (plus("log_counts", "more_counts") - F.col("n_tokens") * all_words).alias("base_score"),
+        plus("score", "more").alias("score"),
     )

@@ -26,10 +26,10 @@ def tokens(text):
     return [*re.findall(r"[^ \t-\r]+", lower), None]
 
 
-@pytest.mark.parametrize("share", [2.0**-20, 2.0**-8])
-def test_scores(spark, share, monkeypatch):
+@pytest.mark.parametrize("share, broadcast_rows", [(2.0**-20, 10**6), (2.0**-8, 10**6), (2.0**-8, 10)])
+def test_scores(spark, share, broadcast_rows, monkeypatch):
     monkeypatch.setattr(language_model, "LOOKUP_SHARE", share)
-    monkeypatch.setattr(language_model, "CLASS_SHARE", 2.0**-7)
+    monkeypatch.setattr(language_model, "BROADCAST_ROWS", broadcast_rows)
     texts = made_up_texts()
     held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
     counts = Counter(t for i, text in texts.items() if not held_out[i] for t in tokens(text))
@@ -51,3 +51,11 @@ def test_scores(spark, share, monkeypatch):
 def test_without_texts(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert language_model.score(empty).count() == 0
+
+
+def test_rare_words_predict_rare_words(spark):
+    """Each of 4,000 words is always followed by the same other word, and is under 1/4000 of all tokens."""
+    draw = random.Random(3)
+    texts = [" ".join(f"left{i} right{i}" for i in draw.choices(range(4000), k=50)) for _ in range(1500)]
+    rows = language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).filter("held_out").collect()
+    assert sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows) > 1
