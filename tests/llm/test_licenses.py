@@ -32,3 +32,22 @@ def test_scan(spark):
     ]
     assert found[3][3] == 7 / 8 and found[0][3] == 1
     assert licenses.scan(table.limit(0), licenses.NOTICES).count() == 0
+
+
+def test_common_licences(spark):
+    gnu = "you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License"
+    wanted = {
+        "MIT": "This is released under the MIT License, as before",
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"),
+        "GPL-2.0": gnu.format("General Public License", "2"),
+        "GPL-3.0": next(text for name, text in licenses.NOTICES if name == "GPL-3.0"),
+        "Apache-2.0": next(text for name, text in licenses.NOTICES if name == "Apache-2.0"),
+    }
+    table = spark.createDataFrame(list(enumerate(wanted.values())), "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.scan(table, licenses.NOTICES).collect())
+    assert found == list(enumerate(wanted))
