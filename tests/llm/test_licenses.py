@@ -1,5 +1,7 @@
 """Notices are found wherever they stand, also changed a little; other texts have none."""
 
+import random
+
 from capgrid.llm import licenses
 
 GPL = "This work is licensed under the GNU General Public License, version 3."
@@ -51,3 +53,14 @@ def test_common_licences(spark):
     table = spark.createDataFrame(list(enumerate(wanted.values())), "doc_id bigint, text string")
     found = sorted((r.doc_id, r.license) for r in licenses.scan(table, licenses.NOTICES).collect())
     assert found == list(enumerate(wanted))
+
+
+def test_no_wording_at_the_limit_is_missed(spark):
+    """Texts hold 15 of a notice's 20 shingles, each followed by other words."""
+    draw = random.Random(4)
+    words = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    notices = [words(24) for _ in range(20)]
+    texts = [" ".join([*notice[:19], *words(5)]) for notice in notices for _ in range(500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = licenses.scan(table, [(str(i), " ".join(notice)) for i, notice in enumerate(notices)]).collect()
+    assert sorted((r.doc_id, r.license, r.containment) for r in found) == [(i, str(i // 500), 0.75) for i in range(len(texts))]
