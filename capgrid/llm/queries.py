@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from capgrid.llm import (
     byte_bpe,
+    importance,
     language_model,
     licenses,
+    long_repeats,
     mixing,
     near_duplicates,
     near_vectors,
@@ -21,6 +23,7 @@ from capgrid.llm import (
     quality,
     token_files,
     warc,
+    whitening,
 )
 from capgrid.session import configure, new_output_dir
 
@@ -106,3 +109,31 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log probability of every text under a model of the training texts."""
     return language_model.score(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the leading principal components of all, each scaled to variance one."""
+    blocks = whitening.whole_steps(_table(spark, root, "embeddings"))
+    model = whitening.fit(blocks)
+    rows = whitening.whiten(blocks, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist() or [0.0])), F.col("at") + 1)
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained.alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every text without its passages that stand more than once in the corpus: counts and a digest of what is kept."""
+    kept = long_repeats.remove_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the draw of those that do most."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
