@@ -8,17 +8,11 @@ Python in the hot path; everything around them is built-in Spark SQL.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import capgrid
 from capgrid.functions import kernels
 
-# Ship the package to Python workers inside the pickled UDFs, so executors do not
-# need it installed or on their path.
-cloudpickle.register_pickle_by_value(capgrid)
-
 FORM_STATE_IDS = (
     "__VIEWSTATE",
     "__EVENTARGUMENT",

@@ -5,9 +5,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+import capgrid
+
+# Ship the package to Python workers inside the pickled functions, so executors do not
+# need it installed or on their path.
+cloudpickle.register_pickle_by_value(capgrid)
+
 # Settings every job relies on: UTC so dates and hours do not move with the
 # machine's zone, AQE for runtime coalescing and skew splitting, Arrow batches for
 # the few pandas UDFs.
