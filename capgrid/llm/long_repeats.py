@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capgrid.llm.recompression import anchored_windows, sequence_keys
-from capgrid.llm.tables import BROADCAST_ROWS, discard, save, small
+from capgrid.llm.tables import discard, save
 from capgrid.llm.words import read_words, slices
 
 WIDTH = 35
@@ -41,8 +41,7 @@ def _parts(texts: DataFrame, width: int) -> DataFrame:
                 content = sequence_keys(words, start, start + windows + width - 1)
                 of = pa.array(text + done)
                 columns = {
-                    "doc_id": batch["doc_id"].take(of),
-                    "version": batch["version"].take(of),
+                    "text_id": batch["text_id"].take(of),
                     "start": pa.array(start - words.first[text]),
                     "windows": pa.array(windows),
                     "anchor": pa.array(anchor.view(np.int64)),
@@ -51,20 +50,11 @@ def _parts(texts: DataFrame, width: int) -> DataFrame:
                 done += len(part)
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(cut, "doc_id bigint, version bigint, start bigint, windows bigint, anchor bigint, content bigint")
+    return texts.mapInArrow(cut, "text_id bigint, start bigint, windows bigint, anchor bigint, content bigint")
 
 
 def _by_document(spans: DataFrame, *columns: str) -> DataFrame:
-    return spans.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "windows", *columns))).alias("spans"))
-
-
-def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """``texts`` with their list ``spans``; the lists are broadcast if they have few entries together."""
-    entries = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "spans")
-    spans = F.broadcast(spans) if entries <= BROADCAST_ROWS else spans
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    return texts.join(spans, same, how).select("doc_id", "version", "text", "spans")
+    return spans.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "windows", *columns))).alias("spans"))
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
@@ -84,8 +74,7 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
                 at = words.first[lists[span]] + place
                 of = pa.array(lists[span] + done)
                 columns = {
-                    "doc_id": batch["doc_id"].take(of),
-                    "version": batch["version"].take(of),
+                    "text_id": batch["text_id"].take(of),
                     "start": pa.array(place),
                     "single": spans.field("single").take(pa.array(span)),
                     "key": pa.array(sequence_keys(words, at, at + width).view(np.int64)),
@@ -93,33 +82,33 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
                 done += len(part)
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(keys, "doc_id bigint, version bigint, start bigint, single boolean, key bigint")
+    return texts.mapInArrow(keys, "text_id bigint, start bigint, single boolean, key bigint")
 
 
 def repeated_windows(texts: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Stretches of windows of ``texts`` (``doc_id``, ``version``, ``text``) whose words also stand elsewhere:
-    ``doc_id``, ``version``, ``start`` (the first window's first word, from 0) and ``windows``."""
-    place = ["doc_id", "version", "start", "windows"]
+    """Stretches of windows of ``texts`` (``text_id``, ``text``) whose words also stand elsewhere: ``text_id``,
+    ``start`` (the first window's first word, from 0) and ``windows``."""
+    place = ["text_id", "start", "windows"]
     parts = save(_parts(texts, width), "text-parts")
     anchors = save(parts.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared-anchors")
-    shared = save(parts.join(small(anchors), "anchor", "left_semi"), "shared-parts")
+    shared = save(parts.join(anchors, "anchor", "left_semi"), "shared-parts")
     discard(parts, anchors)
 
     contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("place"))
     contents = save(contents, "part-contents")
-    copied = small(contents.filter("n > 1").select("content").distinct())
+    copied = contents.filter("n > 1").select("content").distinct()
     whole = save(shared.join(copied, "content", "left_semi").select(*place), "repeated-parts")
     discard(shared)
 
     edges = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("n").alias("least"))
-    edges = small(edges.filter("contents > 1 and least = 1").select("anchor"))
+    edges = edges.filter("contents > 1 and least = 1").select("anchor")
     edges = contents.join(edges, "anchor", "left_semi").select("place.*", (F.col("n") == 1).alias("single"))
     edges = save(_by_document(edges, "single"), "repeat-edges")
-    windows = save(_windows(_with_spans(texts, edges, "inner"), width), "edge-windows")
+    windows = save(_windows(texts.join(edges, "text_id"), width), "edge-windows")
     discard(contents, edges)
-    again = small(windows.groupBy("key").count().filter("count > 1").select("key"))
-    found = windows.filter("single").join(again, "key", "left_semi").select("doc_id", "version", "start", F.lit(1).cast("bigint").alias("windows"))
-    return whole.unionByName(found)
+    again = windows.groupBy("key").count().filter("count > 1").select("key")
+    found = windows.filter("single").join(again, "key", "left_semi")
+    return whole.unionByName(found.select("text_id", "start", F.lit(1).cast("bigint").alias("windows")))
 
 
 def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -130,7 +119,9 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     ``width`` words lose nothing. Repeated rows are texts of their own, which repeat each other.
     """
     text = F.col("text").cast("string")
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("version"), text.alias("text"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    # rows with equal ids and texts lose the same words
+    texts = documents.select(doc_id, text.alias("text"), F.xxhash64(doc_id, text).alias("text_id"))
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def covered(lists: pa.Array) -> pa.Array:
@@ -163,6 +154,6 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
             columns.append(pa.array(kept, pa.binary()).cast(pa.string(), safe=False))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    spans = _by_document(repeated_windows(texts, width)).withColumn("spans", covered("spans"))
-    found = _with_spans(texts, save(spans, "repeated-words"), "left")
+    spans = _by_document(repeated_windows(texts.select("text_id", "text"), width)).withColumn("spans", covered("spans"))
+    found = texts.join(save(spans, "repeated-words"), "text_id", "left").select("doc_id", "text", "spans")
     return found.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

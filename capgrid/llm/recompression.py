@@ -17,8 +17,9 @@ import numpy as np
 
 from capgrid.llm.words import Words, mix, powers
 
-ROUNDS = 9
-LEAST_WORDS = 5
+ANCHOR_ROUNDS = (4, 3)
+ANCHOR_WORDS = 4
+"""Anchors are symbols of these rounds, the first ones first, that stand for so many words at least."""
 _RUN, _PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,7 +83,7 @@ def _name_pairs(x: Symbols, text: np.ndarray, turn: int) -> Symbols:
     return out
 
 
-def levels(words: Words, rounds: int = ROUNDS) -> list[Symbols]:
+def levels(words: Words, rounds: int) -> list[Symbols]:
     """The symbols after every round, the words themselves first."""
     at = np.arange(len(words.key))
     found = [Symbols(words.key, at, at + 1, at, at + 1)]
@@ -102,30 +103,31 @@ def sequence_keys(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarra
 def anchored_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ``width`` words in stretches that share an anchor: first window, number of windows, anchor.
 
-    A window's anchor is the name of the first symbol decided inside it, from the last round that has one.
-    Equal windows so have equal anchors. A window without a symbol of ``LEAST_WORDS`` words is its own anchor.
+    A window's anchor is the symbol whose name has the lowest hash among those decided inside the window. Equal
+    windows so have equal anchors, and most neighbours share theirs. A window without such a symbol, as in long
+    repetitions of a few words, is its own anchor.
     """
-    last = words.first[1:] - width
-    counts = np.maximum(last - words.first[:-1] + 1, 0)
-    shift = np.concatenate([[0], np.cumsum(counts)])[:-1]
+    counts = np.maximum(words.counts - width + 1, 0)
+    shift = np.cumsum(counts) - counts
     window = np.arange(counts.sum()) + np.repeat(words.first[:-1] - shift, counts)
     anchor, place = np.zeros(len(window), np.uint64), np.full(len(window), -1)
-    open_ = np.arange(len(window))
-    for x in reversed(levels(words)[1:]):
-        if not len(open_):
-            break
-        useful = np.flatnonzero(x.end - x.start >= LEAST_WORDS)
-        if not len(useful):
-            break
-        at = np.searchsorted(x.low[useful], window[open_])
-        at[at == len(useful)] = 0
-        symbol = useful[at]
-        inside = (x.low[symbol] >= window[open_]) & (x.high[symbol] <= window[open_] + width)
-        anchor[open_[inside]], place[open_[inside]] = x.name[symbol[inside]], x.start[symbol[inside]]
-        open_ = open_[~inside]
-    anchor[open_] = sequence_keys(words, window[open_], window[open_] + width)
+    left, after = np.arange(len(window)), levels(words, max(ANCHOR_ROUNDS))
+    for x in (after[turn] for turn in ANCHOR_ROUNDS if len(words.key)):
+        useful = np.flatnonzero(x.end - x.start >= ANCHOR_WORDS)
+        first = np.searchsorted(x.low[useful], window[left])
+        last = np.searchsorted(x.high[useful], window[left] + width, "right") - 1
+        some = first <= last
+        found, left, best, last = left[some], left[~some], first[some], last[some]
+        order = mix(x.name[useful])
+        for step in range(1, width):
+            other = np.minimum(first[some] + step, last)
+            if (first[some] + step > last).all():
+                break
+            best = np.where(order[other] < order[best], other, best)
+        anchor[found], place[found] = x.name[useful[best]], x.start[useful[best]]
+    anchor[left] = sequence_keys(words, window[left], window[left] + width)
     new = np.ones(len(window), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1]) | (window[1:] != window[:-1] + 1)
-    new[open_] = True
+    new[left] = True
     first = np.flatnonzero(new)
     return window[first], np.diff(np.append(first, len(window))), anchor[first]
