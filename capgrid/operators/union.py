@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capgrid.operators.cells import null_token
+from capgrid.operators.cells import null_token, unnamed
 from capgrid.session import cut_lineage
 from capgrid.sources.archive import bounded_broadcast
 
@@ -77,22 +77,35 @@ def union_rows(parsed: DataFrame, layout: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def column_counts(cells_with_headers: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per source and union column: non-null cells and the source's data rows."""
-    names = cells_with_headers.where(F.col("row_idx").isNull()).select("source", "column_name").distinct()
-    non_null = (
-        cells_with_headers.where(F.col("row_idx").isNotNull() & F.col("value").isNotNull())
-        .groupBy("source", "column_name")
-        .agg(F.count(F.lit(1)).alias("non_null"))
-    )
-    rows = sizes.groupBy("source").agg(F.sum("n_data_rows").cast("long").alias("rows"))
-    return (
-        names.join(non_null, ["source", "column_name"], "left")
-        .join(rows, "source", "left")
-        .select("source", "column_name", F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+def filled_cells(header: Column, rows: Column) -> Column:
+    """Per header name of a document, how many of its data rows hold a value."""
+    return F.transform(
+        header, lambda name, at: F.size(F.filter(rows, lambda row: ~null_token(F.try_element_at(row, at + 1)))).cast("long")
     )
 
 
+def document_columns(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """A row per usable document and header name: ``col_pos``, ``column_name``, ``filled`` and the document's ``rows``.
+
+    ``parsed`` must hold ``filled`` (see :func:`filled_cells`). Unnamed columns of ``indexed_csv`` reports are left out.
+    """
+    docs = parsed.where(F.col("parse_error").isNull())
+    names = F.posexplode(F.arrays_zip(F.col("header").alias("name"), F.col("filled").alias("filled"))).alias("col_pos", "x")
+    columns = docs.select(*keys, "exchange", F.size("rows").alias("rows"), names)
+    columns = columns.select(*keys, "exchange", "rows", "col_pos", F.col("x.name").alias("column_name"), F.col("x.filled").alias("filled"))
+    return columns.where(~((F.col("exchange") == "indexed_csv") & unnamed(F.col("column_name"))))
+
+
+def column_counts(parsed: DataFrame) -> DataFrame:
+    """Per source and union column: non-null cells and the source's data rows.
+
+    Documents count their own cells when they are parsed; here only these counts are added up.
+    """
+    counts = document_columns(parsed, ["source"]).groupBy("source", "column_name").agg(F.sum("filled").alias("non_null"))
+    rows = parsed.where(F.col("parse_error").isNull()).groupBy("source").agg(F.sum(F.size("rows")).alias("rows"))
+    return counts.join(rows, "source").select("source", "column_name", "non_null", "rows")
+
+
 def literal_types(value: Column):
     is_int = value.rlike(INT_TEXT) & value.try_cast("bigint").isNotNull()
     is_dec = value.rlike(DEC_TEXT) | value.rlike(SPECIAL_FLOAT)

@@ -20,6 +20,7 @@ row per task, no bodies) is checkpointed, as every branch of the plan reads it.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.operators import postings
 from capgrid.operators.reports import ALL_EXCHANGES, header_sizes, parse_documents, usable_cells
 from capgrid.operators.runs import tasks as task_table
+from capgrid.operators.union import filled_cells
 from capgrid.session import cut_lineage, write_once
 from capgrid.sources.archive import STEP_KEY, Tables
 from capgrid.sources.markup import page_anchors, page_inputs
@@ -189,6 +191,7 @@ class Collection:
     def doc_keys(self) -> list[str]:
         return self.key + [
             "job_id",
+            "as_of",
             "source",
             "exchange",
             "target_ord",
@@ -214,10 +217,21 @@ class Collection:
     def keep_parsed(self) -> "Collection":
         """Write the parsed documents once to the shared folder, for jobs that read them
         more than once (a layout pass, then the values), so bodies are decoded and parsed
-        once and each pass reads only its columns. Call before the first use of ``parsed``."""
-        self.__dict__["parsed"] = write_once(self.parsed, "parsed-reports")
+        once and each pass reads only its columns. The staged tasks, which the documents and the
+        failures both start from, are written too, so pages are read once. Call before the
+        first use of ``parsed``."""
+        self.__dict__["staged"] = write_once(self.staged, "staged-tasks")
+        counted = self.parsed.withColumn("filled", filled_cells(F.col("header"), F.col("rows")))
+        self.__dict__["parsed"] = write_once(counted, "parsed-reports")
         return self
 
+    def only(self, other_than: DataFrame) -> "Collection":
+        """This collection without the documents of the runs in ``other_than`` (``run_id``)."""
+        part = copy(self)
+        part.__dict__.pop("cells_with_headers", None)
+        part.__dict__["parsed"] = self.parsed.join(other_than, "run_id", "left_anti")
+        return part
+
     @cached_property
     def cells_with_headers(self) -> DataFrame:
         """Cells of every collected document, header rows (row_idx null) included."""

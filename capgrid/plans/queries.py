@@ -17,6 +17,7 @@ from capgrid.plans import coverage, drift, recovery, saving, snapshots
 from capgrid.session import new_output_dir, write_once
 from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
+from capgrid.plans.store import Store
 from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.sources import markup, workbook
 from capgrid.sources.archive import Tables
@@ -327,7 +328,7 @@ def union_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def column_counts(spark: SparkSession, root: str) -> DataFrame:
     c = _collection_read_twice(spark, root)
-    return union.column_counts(c.cells_with_headers, c.document_sizes())
+    return union.column_counts(c.parsed)
 
 
 def infer_column_types(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -461,14 +462,23 @@ def request_plan_for_day(spark: SparkSession, root: str, as_of: date | None = No
 # ----------------------------------------------------------------- snapshots and recovery
 
 
-def write_report_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection_read_twice(spark, root)
-    return snapshots.write_report_snapshot(c, new_output_dir(spark, "snapshots"))
+def write_report_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The partitions of the report's CSV files. Files go to ``out``, beside those of earlier runs; a run that
+    is already there is not written again."""
+    out = out or new_output_dir(spark, "snapshots")
+    saving.save_collection(_collection(spark, root), out)
+    return Store(spark, out).read("written", saving.WRITTEN)
+
+
+def run_daily_collections(spark: SparkSession, root: str, out: str | None = None, until: date | None = None) -> DataFrame:
+    """The log of all days collected into ``out``, those not yet collected (up to ``until``) included."""
+    return saving.collect_days(_t(spark, root), out or new_output_dir(spark, "daily"), until)
 
 
-def merge_latest_report(spark: SparkSession, root: str) -> DataFrame:
+def merge_latest_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The newest report per source, target, gas day and cycle, merged into the lasting table in the folder ``table``."""
     c = _collection_read_twice(spark, root)
-    table = new_output_dir(spark, "current-report")
+    table = table or new_output_dir(spark, "current-report")
     version = snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
     return spark.read.parquet(f"{version}/cells").select(
         "source", "target", "post_date", "cycle", "run_id", "response_id", "row_idx", "col_pos", "column_name", "value"

@@ -7,73 +7,95 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from capgrid.operators.cells import null_token, unnamed
-from capgrid.operators.union import layout_column
+from capgrid.operators.cells import materialize, null_token, unnamed
+from capgrid.operators.union import document_columns
 from capgrid.plans.collect import Collection
+from capgrid.plans.store import file_system
 from capgrid.session import cut_lineage
+from capgrid.sources.delimited import data_records, header_record, split_fields
 
 WIDE_LINEAGE = ("target", "target_ord", "row_idx")
-PARTITIONS = ("post_date", "cycle", "job_id")
-# Options for a CSV that round-trips cells exactly: header line, nulls as empty
-# fields, quotes doubled, no trimming.
-CSV_WRITE = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-}
-CSV_READ = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-}
+PARTITIONS = ("source", "post_date", "cycle", "job_id")
 
 
-def partition_value(value: str) -> str:
-    """Escape a value for a ``name=value`` folder name."""
-    return re.sub(r"[^A-Za-z0-9._-]", lambda m: "%{:02X}".format(ord(m.group(0))), value)
+# ----------------------------------------------------------------- wide reports
 
 
-def snapshot_layout(c: Collection) -> dict[str, list[str]]:
-    """source -> column names in first-seen order over data cells
-    (target_ord, post_date, cycle, row_idx, col_pos)."""
-    data = c.cells_with_headers.where(F.col("row_idx").isNotNull())
-    first = data.groupBy("source", "column_name").agg(
-        F.min(F.struct("target_ord", "post_date", "cycle", "row_idx", "col_pos")).alias("f")
-    )
-    layout: dict[str, list[tuple]] = {}
-    for r in first.collect():
-        layout.setdefault(r["source"], []).append((tuple(r["f"]), r["column_name"]))
-    return {s: [n for _, n in sorted(v, key=lambda x: tuple((y is None, y) for y in x[0]) + (x[1],))] for s, v in layout.items()}
+def report_layout(c: Collection, batch: tuple[str, ...] = ()) -> DataFrame:
+    """Per source, and per value of the columns ``batch``: ``names``, the columns of its wide report.
+
+    They stand in the order in which data rows first show them, by target_ord, post_date, cycle and col_pos.
+    The names are data, a row for each source, and never pass through the driver.
+    """
+    key = [*batch, "source"]
+    place = ["target_ord", "post_date", "cycle", "col_pos"]
+    columns = document_columns(c.parsed, [*key, *place[:-1]]).where("rows > 0")
+    first = columns.groupBy(*key, "column_name").agg(F.min(F.struct(*place)).alias("place"))
+    ordered = F.array_sort(F.collect_list(F.struct("place", "column_name")))
+    return first.groupBy(*key).agg(ordered["column_name"].alias("names"))
+
 
+def _wide_documents(c: Collection, layout: DataFrame, key: list[str]) -> DataFrame:
+    """Usable documents with data rows, each row's values in the order of its report's ``names``."""
+    docs = c.parsed.where(F.col("parse_error").isNull() & (F.size("rows") > 0)).join(layout, key)
+    docs = docs.withColumn("__at", F.transform("names", lambda n: F.array_position("header", n).cast("int")))
 
-def wide_rows(c: Collection, layout: dict[str, list[str]]) -> DataFrame:
-    """One row per data row: lineage, partition values and the values array in layout order."""
-    docs = c.parsed.where(F.col("parse_error").isNull())
-    keep = F.when(F.col("exchange") == "indexed_csv", F.transform("header", lambda n: F.when(~unnamed(n), n))).otherwise(F.col("header"))
-    docs = docs.withColumn("__names", layout_column(layout)).withColumn("__header", keep)
-    docs = docs.withColumn("__idx", F.transform("__names", lambda n: F.array_position(F.col("__header"), n).cast("int")))
-    rows = docs.select("source", "run_id", "target", "target_ord", *PARTITIONS, "__idx", F.posexplode("rows").alias("row_idx", "fields"))
+    def value(row: Column, at: Column) -> Column:
+        found = F.try_element_at(row, F.when(at > 0, at))
+        return F.when(~null_token(found), found)
 
-    def pick(i):
-        v = F.try_element_at(F.col("fields"), i)
-        return F.when((i > 0) & ~null_token(v), v)
+    rows = F.transform("rows", lambda row: F.transform("__at", lambda at: value(row, at)))
+    return docs.withColumn("wide", rows).drop("rows", "__at")
 
-    return rows.select("source", "run_id", "target", "target_ord", F.col("row_idx").cast("int"), *PARTITIONS, F.transform("__idx", pick).alias("vals"))
+
+def csv_line(fields: Column) -> Column:
+    """Fields separated by commas; those holding a comma, quote or line break are quoted, nulls are empty."""
+    quoted = lambda f: F.when(f.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(F.transform(fields, lambda f: F.coalesce(quoted(f), f)), ",", "")
+
+
+def write_report_snapshot(c: Collection, path: str, batch: tuple[str, ...] = ()) -> DataFrame:
+    """Write the collection's reports as CSV files under ``path``/source=/post_date=/cycle=/job_id=.
+
+    Returns one row per written partition with its number of data rows and columns. A partition is one file:
+    the reports of one run, gas day and cycle for all targets of its source. Columns are those of all
+    reports of the source, or with ``batch`` (such as the run's day) of those with the same values there.
+    """
+    key = [*batch, "source"]
+    layout = report_layout(c, batch)
+    docs = _wide_documents(c, layout, key)
+    lineage = lambda at: F.array("target", F.col("target_ord").cast("string"), at.cast("string"))
+    lines = F.array_join(F.transform("wide", lambda row, at: csv_line(F.concat(lineage(at), row))), "\n")
+    reports = docs.select(*PARTITIONS, "names", F.struct("target_ord", "target", lines.alias("lines")).alias("report"))
+    files = reports.groupBy(*PARTITIONS).agg(F.first("names").alias("names"), F.array_sort(F.collect_list("report")).alias("reports"))
+    header = csv_line(F.concat(F.array(*map(F.lit, WIDE_LINEAGE)), "names"))
+    files = files.select(*PARTITIONS, F.concat(header, F.lit("\n"), F.array_join("reports.lines", "\n")).alias("value"))
+    files.write.partitionBy(*PARTITIONS).text(path)
+
+    rows = c.parsed.where(F.col("parse_error").isNull() & (F.size("rows") > 0)).join(layout, key)
+    columns = (F.size(F.first("names")) + len(WIDE_LINEAGE)).alias("column_count")
+    return rows.groupBy(*PARTITIONS).agg(F.sum(F.size("rows")).alias("row_count"), columns)
+
+
+def read_snapshots(spark: SparkSession, path: str, runs: list[str] | None = None) -> DataFrame:
+    """The cells of all snapshot files under ``path``, each file read under its own header.
+
+    ``runs`` picks the folders ``run=...`` of a store that count.
+    """
+    folders = [path] if runs is None else [f"{path}/run={run}" for run in runs]
+    files = spark.read.schema("value string, run string, source string, post_date date, cycle int, job_id string")
+    files = files.option("basePath", path).text(folders, wholetext=True)
+    split = split_fields(F.col("value"), ",")
+    files = materialize(files.select(*PARTITIONS, header_record(split).alias("names"), data_records(split).alias("rows")), ["names", "rows"])
+    rows = files.select(*PARTITIONS, "names", F.explode("rows").alias("row"))
+    lineage = [F.col("row")[0].alias("target"), F.col("row")[1].cast("int").alias("target_ord"), F.col("row")[2].cast("int").alias("row_idx")]
+    cells = rows.select(*PARTITIONS, *lineage, F.posexplode(F.arrays_zip("names", "row")).alias("at", "cell"))
+    value = F.nullif("cell.row", F.lit("")).alias("value")
+    cells = cells.where(F.col("at") >= len(WIDE_LINEAGE))
+    return cells.select(*PARTITIONS, "target", "target_ord", "row_idx", F.col("cell.names").alias("column_name"), value)
 
 
 @contextmanager
@@ -89,81 +111,25 @@ def _exact_names(spark: SparkSession) -> Iterator[None]:
 
 def write_typed_report(c: Collection, types: DataFrame, path: str) -> None:
     """One Parquet dataset per source under ``path``/source=..., a row per data row and a column per report
-    column, cast to its type in ``types`` (source, column_name, inferred_type)."""
+    column, cast to its type in ``types`` (source, column_name, inferred_type).
+
+    Parquet files have a schema, so here the driver must know the column names.
+    """
     chosen = {(r.source, r.column_name): r.inferred_type for r in types.collect()}
-    layout = snapshot_layout(c)
-    rows = wide_rows(c, layout)
+    layout = report_layout(c)
+    rows = _wide_documents(c, layout, ["source"]).select("run_id", "source", "target", "target_ord", *PARTITIONS[1:], F.posexplode("wide").alias("row_idx", "vals"))
     with _exact_names(c.tables.spark):
-        for source, names in sorted(layout.items()):
+        for source, names in sorted((r.source, r.names) for r in layout.collect()):
             typed = [F.col("vals")[i].try_cast(chosen[source, n]).alias(n) for i, n in enumerate(names)]
             wide = rows.where(F.col("source") == source).select(
-                "run_id", *WIDE_LINEAGE, *PARTITIONS, F.struct(*typed).alias("report")
+                "run_id", *WIDE_LINEAGE, *PARTITIONS[1:], F.struct(*typed).alias("report")
             )
             wide.write.parquet(f"{path.rstrip('/')}/source={partition_value(source)}")
 
 
-def write_report_snapshot(c: Collection, path: str) -> DataFrame:
-    """Append one wide CSV dataset per source under ``path``/source=.../post_date=/cycle=/job_id=.
-
-    Returns one row per written partition with its data rows and columns, read back
-    from the files with an explicit schema.
-    """
-    spark = c.tables.spark
-    layout = snapshot_layout(c)
-    rows = wide_rows(c, layout)
-    counts = f"{path.rstrip('/')}/_written"
-    results = []
-    with _exact_names(spark):
-        for source, names in sorted(layout.items()):
-            folder = f"{path.rstrip('/')}/source={partition_value(source)}"
-            wide = rows.where(F.col("source") == source).select(
-                *WIDE_LINEAGE, *[F.col("vals")[i].alias(n) for i, n in enumerate(names)], *PARTITIONS
-            )
-            # rows of one partition come together, so that it gets few files; large ones are split again
-            wide = wide.hint("rebalance", *PARTITIONS)
-            wide.write.mode("append").options(**CSV_WRITE).partitionBy(*PARTITIONS).csv(folder)
-            back = read_snapshot(spark, folder, names)
-            # Rename by position: a report column may equal a partition column up to case.
-            back = back.toDF(*[f"__c{i}" for i in range(len(back.columns) - len(PARTITIONS))], *PARTITIONS)
-            results.append(back.groupBy(*PARTITIONS).agg(
-                F.count(F.lit(1)).alias("row_count")
-            ).select(F.lit(source).alias("source"), *PARTITIONS, "row_count", F.lit(len(WIDE_LINEAGE) + len(names)).alias("column_count")))
-        if results:
-            # The read-back is planned with case-sensitive names, so it is written here,
-            # while that setting holds, into a hidden folder beside the snapshots.
-            out = results[0]
-            for r in results[1:]:
-                out = out.unionByName(r)
-            out.write.mode("overwrite").parquet(counts)
-    if not results:
-        schema = "source string, post_date date, cycle int, job_id string, row_count bigint, column_count int"
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(counts)
-
-
-def snapshot_schema(names: list[str]) -> T.StructType:
-    fields = [
-        T.StructField("target", T.StringType()),
-        T.StructField("target_ord", T.IntegerType()),
-        T.StructField("row_idx", T.IntegerType()),
-    ]
-    fields += [T.StructField(n, T.StringType()) for n in names]
-    fields += [
-        T.StructField("post_date", T.DateType()),
-        T.StructField("cycle", T.IntegerType()),
-        T.StructField("job_id", T.StringType()),
-    ]
-    return T.StructType(fields)
-
-
-def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """A source's snapshot folder read back with an explicit schema (all report columns text).
-
-    Report columns keep their written names, which may equal a partition column up to
-    letter case (``Cycle`` beside ``cycle``); resolve such names with
-    ``spark.sql.caseSensitive`` on, or rename by position.
-    """
-    return spark.read.schema(snapshot_schema(names)).options(**CSV_READ).csv(folder)
+def partition_value(value: str) -> str:
+    """Escape a value for a ``name=value`` folder name."""
+    return re.sub(r"[^A-Za-z0-9._-]", lambda m: "%{:02X}".format(ord(m.group(0))), value)
 
 
 # ----------------------------------------------------------------- current table
@@ -224,16 +190,10 @@ def merge_cells(
     return merged, winners
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest committed version folder of a current table, if any (its heads,
     written last, are complete)."""
-    fs, p = _fs(spark, table)
+    fs, p = file_system(spark, table)
     if not fs.exists(p):
         return None
     versions = sorted(

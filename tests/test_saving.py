@@ -1,16 +1,30 @@
 """Collections leave their failures, snapshots, counts and typed reports behind, equal to their cells."""
 
+import csv
+import io
 from collections import Counter
+from pathlib import Path
 
 from conftest import sf_dir
 from pyspark.sql import functions as F
 
-from capgrid.plans import queries
+from capgrid.plans import queries, saving
+from capgrid.plans.snapshots import latest_version, read_snapshots
+from capgrid.plans.store import Store
+
+
+def _files(path):
+    return {str(f): f.read_bytes() for f in Path(path).rglob("*") if f.is_file()}
+
+
+def _filled(cells):
+    return Counter((r.source, r.target, r.post_date, r.cycle, r.row_idx, r.column_name, r.value) for r in cells if r.value is not None)
 
 
 def test_saved_collection(spark, tmp_path):
     root, out = sf_dir("sf0.001"), str(tmp_path / "all")
     cells = queries.collect_all_sources(spark, root, out).collect()
+    store = Store(spark, out)
     failures = spark.read.parquet(f"{out}/failures").collect()
     tasks = {(r.run_id, r.target, r.post_date) for r in cells}
     failed = [(r.run_id, r.target, r.post_date) for r in failures]
@@ -22,8 +36,63 @@ def test_saved_collection(spark, tmp_path):
     assert {k: n for k, n in counts.items() if n} == found
 
     rows = Counter((r.source, r.post_date, r.cycle) for r in {(c.run_id, c.target, c.post_date, c.row_idx): c for c in cells}.values())
-    written = spark.read.parquet(f"{out}/snapshots/_written").groupBy("source", "post_date", "cycle").agg(F.sum("row_count").alias("n"))
+    written = store.read("written", saving.WRITTEN).groupBy("source", "post_date", "cycle").agg(F.sum("row_count").alias("n"))
     assert {(r.source, r.post_date, r.cycle): r.n for r in written.collect()} == rows
+    assert _filled(read_snapshots(spark, f"{out}/snapshots", store.runs()).collect()) == _filled(cells)
+
+    before = _files(out)
+    assert len(queries.collect_all_sources(spark, root, out).collect()) == len(cells)
+    assert _files(out) == before  # all runs were saved already
+
+
+def test_snapshot_files(spark, tmp_path):
+    """Every file is what Python's csv writer makes of its rows, under its source's columns in their first order."""
+    cells = queries.collect_session_csv(spark, sf_dir("sf0.001"), str(tmp_path)).collect()
+    order = {}
+    for r in sorted(cells, key=lambda r: (r.target_ord, r.post_date, r.cycle, r.row_idx, r.col_pos)):
+        order.setdefault(r.source, {}).setdefault(r.column_name)
+    jobs = {r.run_id: r.job_id for r in spark.read.parquet(f"{sf_dir('sf0.001')}/runs.parquet").collect()}
+    files = {}
+    for r in cells:
+        row = files.setdefault((r.source, r.post_date, r.cycle, jobs[r.run_id]), {}).setdefault((r.target_ord, r.target, r.row_idx), {})
+        row[r.column_name] = r.value
+    for (source, day, cycle, job), rows in files.items():
+        expected = io.StringIO()
+        writer = csv.writer(expected, lineterminator="\n")
+        writer.writerow(["target", "target_ord", "row_idx", *order[source]])
+        for (target_ord, target, row_idx), row in sorted(rows.items()):
+            writer.writerow([target, target_ord, row_idx, *(row.get(name) for name in order[source])])
+        (file,) = tmp_path.glob(f"snapshots/run=*/source={source}/post_date={day}/cycle={cycle}/job_id={job}/*.txt")
+        assert file.read_bytes().decode() == expected.getvalue()
+
+
+def test_days_one_by_one_and_together(spark, tmp_path):
+    root, cells = sf_dir("sf0.001"), None
+    days = sorted({r.as_of for r in spark.read.parquet(f"{root}/runs.parquet").collect()})
+    together = queries.run_daily_collections(spark, root, f"{tmp_path}/together").collect()
+    assert sorted(r.as_of for r in together) == days
+    parts = f"{tmp_path}/parts"
+    first = queries.run_daily_collections(spark, root, parts, until=days[0]).collect()
+    assert [r.as_of for r in first] == days[:1]
+    before = _files(parts)
+    (tmp_path / "parts" / "failures" / "run=9-stopped").mkdir()  # a run that never was committed
+    apart = queries.run_daily_collections(spark, root, parts).collect()
+    assert sorted(apart) == sorted(together)
+    after = _files(parts)
+    assert len(after) > len(before) and all(after[name] == content for name, content in before.items())
+    assert sorted(queries.run_daily_collections(spark, root, parts).collect()) == sorted(together) and _files(parts) == after
+
+    contents = lambda path: sorted((str(f)[str(f).index("source=") : str(f).rindex("/")], f.read_text()) for f in Path(path).rglob("*.txt"))
+    assert contents(parts) == contents(f"{tmp_path}/together")
+    cells = queries.collect_all_sources(spark, root).collect()
+    runs = {r.run_id: r.as_of for r in spark.read.parquet(f"{root}/runs.parquet").collect()}
+    rows = Counter(runs[run] for run, *_ in {(r.run_id, r.target, r.post_date, r.row_idx) for r in cells})
+    assert {r.as_of: r.rows_added for r in together if r.rows_added} == rows
+    assert _filled(read_snapshots(spark, f"{parts}/snapshots", Store(spark, parts).runs()).collect()) == _filled(cells)
+    merged = queries.merge_latest_report(spark, root)
+    current = spark.read.parquet(f"{latest_version(spark, f'{parts}/current')}/cells").select(merged.columns)
+    assert Counter(current.collect()) == Counter(merged.collect())
+    assert max(r.reports_current for r in together) == spark.read.parquet(f"{latest_version(spark, f'{parts}/current')}/heads").count()
 
 
 def test_typed_report(spark, tmp_path):
