@@ -19,7 +19,9 @@ CAPACITY_COLUMNS = {
     "scheduled_quantity": ("TSQ", "Scheduled Quantity", "Total Scheduled", "Total Scheduled Quantity"),
     "available_capacity": ("OAC", "Available", "Operationally Available", "Operationally Available Capacity"),
 }
-TEXT_COLUMNS = ("location", "location_name")
+FLOW_COLUMNS = CAPACITY_COLUMNS | {"flow": ("Flow Ind",)}
+"""The same with the direction of flow: ``R`` for a receipt, ``D`` for a delivery."""
+TEXT_COLUMNS = ("location", "location_name", "flow")
 
 
 def quantity(text: Column) -> Column:
@@ -28,19 +30,21 @@ def quantity(text: Column) -> Column:
     return F.when(plain.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), plain.try_cast("double"))
 
 
-def capacity_by_location(cells: DataFrame, columns: dict[str, tuple[str, ...]] = CAPACITY_COLUMNS) -> DataFrame:
+def capacity_by_location(
+    cells: DataFrame, columns: dict[str, tuple[str, ...]] = CAPACITY_COLUMNS, key: tuple[str, ...] = REPORT_KEY
+) -> DataFrame:
     """One row per data row of ``cells``, with its location and quantities.
 
-    If several report columns match, the first one counts, even where it is null.
+    If several report columns match, the first one counts, even where it is null. ``key`` names a report.
     """
 
     def first_match(names: tuple[str, ...]) -> Column:
         matches = F.lower("column_name").isin(*[name.lower() for name in names])
         return F.min_by(F.struct("value"), F.when(matches, F.col("col_pos")))["value"]
 
-    found = cells.groupBy(*REPORT_KEY, "row_idx").agg(*[first_match(names).alias(c) for c, names in columns.items()])
+    found = cells.groupBy(*key, "row_idx").agg(*[first_match(names).alias(c) for c, names in columns.items()])
     typed = [F.col(c) if c in TEXT_COLUMNS else quantity(F.col(c)).alias(c) for c in columns]
-    return found.select(*REPORT_KEY, "row_idx", *typed)
+    return found.select(*key, "row_idx", *typed)
 
 
 def changes_between_cycles(capacity: DataFrame) -> DataFrame:
@@ -98,3 +102,78 @@ def capacity_outages(capacity: DataFrame) -> DataFrame:
     return spells.agg(
         F.min("post_date").alias("first_day"), F.max("post_date").alias("last_day"), F.count("*").cast("int").alias("days")
     ).drop("spell")
+
+
+def scheduled_above_capacity(capacity: DataFrame) -> DataFrame:
+    """Rows that schedule more than the location can take, with the ``excess``. Each row is judged alone."""
+    above = capacity.where(F.col("scheduled_quantity") > F.col("operating_capacity"))
+    return above.withColumn("excess", F.col("scheduled_quantity") - F.col("operating_capacity"))
+
+
+def pipeline_flow_balance(capacity: DataFrame, targets: DataFrame) -> DataFrame:
+    """Scheduled quantities into and out of each pipeline, per gas day and cycle.
+
+    ``capacity`` has the column ``flow``. Targets with the same ``pipeline_code`` are one pipeline; a target
+    without code is one of its own.
+    """
+    pipeline = F.coalesce("pipeline_code", "target").alias("pipeline")
+    rows = capacity.join(targets.select("source", "target", pipeline), ["source", "target"])
+    flow = F.when(F.col("flow").isin("R", "D"), F.col("flow")).otherwise("")
+    total = lambda kind: F.coalesce(F.sum(F.when(flow == kind, F.col("scheduled_quantity"))), F.lit(0.0))
+    sums = rows.groupBy("source", "pipeline", "post_date", "cycle").agg(
+        total("R").alias("receipts"),
+        total("D").alias("deliveries"),
+        total("").alias("undirected"),
+        F.count_if(F.col("scheduled_quantity").isNull()).alias("unknown"),
+    )
+    balance = (F.col("receipts") - F.col("deliveries")).alias("balance")
+    return sums.select("source", "pipeline", "post_date", "cycle", "receipts", "deliveries", "undirected", balance, "unknown")
+
+
+def monthly_utilization(capacity: DataFrame) -> DataFrame:
+    """Mean and peak share of its operating capacity that each location had scheduled, per month.
+
+    Only a day's last reported cycle counts, and of its rows those with both quantities.
+    """
+    day = ["source", "target", "post_date"]
+    last = capacity.groupBy(*day).agg(F.max("cycle").alias("last_cycle"))
+    rows = capacity.join(last, day).where(F.col("cycle").eqNullSafe(F.col("last_cycle")) & F.col("location").isNotNull())
+    rows = rows.where(F.col("scheduled_quantity").isNotNull() & F.col("operating_capacity").isNotNull())
+    days = rows.groupBy(*day, "location").agg(F.sum("scheduled_quantity").alias("scheduled"), F.sum("operating_capacity").alias("operating"))
+    days = days.where("operating > 0").withColumn("used", F.col("scheduled") / F.col("operating"))
+    month = F.trunc("post_date", "month").alias("month")
+    return days.groupBy("source", "target", "location", month).agg(
+        F.count("*").cast("int").alias("days"),
+        F.mean("used").alias("mean_utilization"),
+        F.max("used").alias("peak_utilization"),
+        F.min_by("post_date", F.struct(-F.col("used"), "post_date")).alias("peak_day"),
+    )
+
+
+def capacity_history(capacity: DataFrame) -> DataFrame:
+    """Every version of each location's figures, from the report that first showed it to the one that ended it.
+
+    ``capacity`` has the rows of all reports, with ``response_id`` and ``fetched_at``. The reports of one target,
+    gas day and cycle replace one another in the order of fetching. A location listed several times in a
+    report has the sum of its rows there.
+    """
+    report = [*REPORT_KEY, "response_id", "fetched_at"]
+    figures = {"operating": "operating_capacity", "scheduled": "scheduled_quantity", "available": "available_capacity"}
+    listed = capacity.where(F.col("location").isNotNull())
+    # sums of the same fractions may differ in their last digits
+    sums = [F.round(F.sum(column), 6).alias(name) for name, column in figures.items()]
+    listed = listed.groupBy(*report, "location").agg(*sums)
+    order = Window.partitionBy(*REPORT_KEY).orderBy("fetched_at", "response_id")
+    reports = listed.select(*report).distinct()
+    reports = reports.select("response_id", F.row_number().over(order).alias("place"), F.lead("fetched_at").over(order).alias("replaced_at"))
+    versions = listed.join(reports, "response_id")
+    by_location = Window.partitionBy(*REPORT_KEY, "location").orderBy("place")
+    before = F.lag(F.struct("place", *figures)).over(by_location)
+    same = F.struct(*figures).eqNullSafe(F.struct(*(before[x].alias(x) for x in figures)))
+    new = ~(same & F.coalesce(before["place"] == F.col("place") - 1, F.lit(False)))
+    versions = versions.withColumn("new", new.cast("int")).withColumn("version", F.sum("new").over(by_location))
+    first = F.min_by(F.struct("response_id", "fetched_at", *figures), "place").alias("first")
+    versions = versions.groupBy(*REPORT_KEY, "location", "version").agg(first, F.max_by("replaced_at", "place").alias("known_until"))
+    return versions.select(
+        *REPORT_KEY, "location", "first.response_id", F.col("first.fetched_at").alias("known_from"), "known_until", *(f"first.{x}" for x in figures)
+    )

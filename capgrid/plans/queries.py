@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from capgrid.operators import archive_stats, capacity, cells, postings, reports, requests, runs, text, union
 from capgrid.plans import coverage, drift, recovery, saving, snapshots
+from capgrid.plans.archive_index import refresh_index
 from capgrid.session import new_output_dir, write_once
 from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.plans.store import Store
 from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.sources import markup, workbook
-from capgrid.sources.archive import Tables
+from capgrid.sources.archive import Tables, read_table
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables.load(spark, root)
+def _t(spark: SparkSession, root: str, index: str | None = None) -> Tables:
+    """The tables; with ``index``, the folder of a lasting archive index, which is brought up to date first."""
+    t = Tables.load(spark, root)
+    if index is not None:
+        t.index = refresh_index(t, index)
+    return t
 
 
 # ----------------------------------------------------------------- runs and tasks
@@ -80,6 +85,12 @@ def request_load_per_host(spark: SparkSession, root: str) -> DataFrame:
     return archive_stats.request_load_per_host(_t(spark, root))
 
 
+def refresh_archive_index(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Length, digest and data rows of every archived response, from the index in the folder ``index``."""
+    found = refresh_index(_t(spark, root), index or new_output_dir(spark, "archive-index"))
+    return found.select("response_id", "body_bytes", "body_sha256", "data_rows")
+
+
 def latest_response_per_task(spark: SparkSession, root: str) -> DataFrame:
     return archive_stats.latest_response_per_task(_t(spark, root))
 
@@ -241,8 +252,11 @@ def invalid_text_documents(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- collection
 
 
-def _collection(spark: SparkSession, root: str, exchanges=reports.ALL_EXCHANGES, runs_df=None) -> Collection:
-    return Collection.of(_t(spark, root), exchanges, runs_df)
+# With ``index``, the folder of a lasting archive index, these jobs learn from it which bodies are empty.
+
+
+def _collection(spark: SparkSession, root: str, exchanges=reports.ALL_EXCHANGES, index: str | None = None) -> Collection:
+    return Collection.of(_t(spark, root, index), exchanges)
 
 
 def _collection_read_twice(spark: SparkSession, root: str) -> Collection:
@@ -267,27 +281,27 @@ def split_failures(spark: SparkSession, root: str, out: str | None = None) -> Da
     return c.step_failures()
 
 
-def _indexed(spark, root):
-    c = _collection(spark, root, ("indexed_csv",))
+def _indexed(spark, root, index):
+    c = _collection(spark, root, ("indexed_csv",), index)
     asking = c.steps.where(F.col("cycle_name").isNotNull() & F.col("page_reason").isNull()).select(
         *TASK_KEY, "cycle", F.col("p_response_id").alias("page_response_id"), "request_date", "cycle_name"
     )
     return c, postings.match_postings(asking, c.index_anchors)
 
 
-def match_postings(spark: SparkSession, root: str) -> DataFrame:
-    _, matches = _indexed(spark, root)
+def match_postings(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    _, matches = _indexed(spark, root, index)
     return matches.select("run_id", "target", "post_date", "cycle", "pos", "href", "text")
 
 
-def first_posting(spark: SparkSession, root: str) -> DataFrame:
-    _, matches = _indexed(spark, root)
+def first_posting(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    _, matches = _indexed(spark, root, index)
     best = F.min_by(F.struct("cycle", "pos", "href"), F.col("pos"))
     return matches.groupBy(*TASK_KEY).agg(best.alias("m")).select(*TASK_KEY, "m.cycle", "m.pos", "m.href")
 
 
-def extract_sequence_number(spark: SparkSession, root: str) -> DataFrame:
-    return first_posting(spark, root).select(*TASK_KEY, postings.sequence_number(F.col("href")).alias("seq"))
+def extract_sequence_number(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    return first_posting(spark, root, index).select(*TASK_KEY, postings.sequence_number(F.col("href")).alias("seq"))
 
 
 def _saved(c: Collection, out: str | None, include_runs: bool = False) -> DataFrame:
@@ -425,8 +439,8 @@ def failure_summary(spark: SparkSession, root: str) -> DataFrame:
     return coverage.failure_summary(_collection(spark, root))
 
 
-def missing_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.missing_tasks(_t(spark, root))
+def missing_tasks(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    return coverage.missing_tasks(_t(spark, root, index))
 
 
 def resume_interrupted_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -442,14 +456,12 @@ def quarantine_bad_documents(spark: SparkSession, root: str, out: str | None = N
     return judged.where(F.col("reason").isNotNull())
 
 
-def build_request_urls(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
-    return requests.request_urls(c)
+def build_request_urls(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    return requests.request_urls(_collection(spark, root, index=index))
 
 
-def build_request_forms(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
-    return requests.request_forms(c)
+def build_request_forms(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    return requests.request_forms(_collection(spark, root, index=index))
 
 
 def request_plan_for_day(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
@@ -497,6 +509,40 @@ def capacity_outages(spark: SparkSession, root: str) -> DataFrame:
     return capacity.capacity_outages(write_once(capacity_by_location(spark, root), "capacity"))
 
 
+# These jobs read the first reports and the restated ones as one archive.
+
+
+def _restated(spark: SparkSession, root: str) -> Tables:
+    t = _t(spark, root)
+    return t.with_responses(t.responses.unionByName(read_table(spark, root, "restated_reports")))
+
+
+def _restated_capacity(t: Tables, columns: dict[str, tuple[str, ...]] = capacity.CAPACITY_COLUMNS) -> DataFrame:
+    c = Collection.of(t).keep_parsed()
+    newest, _ = snapshots.merge_cells(None, None, snapshots.collected_heads(c), snapshots.collected_cells(c))
+    return capacity.capacity_by_location(newest, columns)
+
+
+def scheduled_above_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.scheduled_above_capacity(_restated_capacity(_restated(spark, root)))
+
+
+def pipeline_flow_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = _restated(spark, root)
+    return capacity.pipeline_flow_balance(_restated_capacity(t, capacity.FLOW_COLUMNS), t.catalog())
+
+
+def monthly_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.monthly_utilization(write_once(_restated_capacity(_restated(spark, root)), "capacity"))
+
+
+def capacity_history(spark: SparkSession, root: str) -> DataFrame:
+    found, _ = reports.report_cells_by_response(_restated(spark, root))
+    key = (*capacity.REPORT_KEY, "response_id", "fetched_at")
+    rows = capacity.capacity_by_location(found.where(F.col("row_idx").isNotNull()), key=key)
+    return capacity.capacity_history(write_once(rows, "capacity-versions"))
+
+
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     keys = ["response_id", "source", "target", "exchange", "post_date", "cycle", "fetched_at"]

@@ -55,6 +55,8 @@ class Tables:
     pipelines: DataFrame
     cycle_codes: DataFrame
     responses: DataFrame
+    index: DataFrame | None = None
+    """``response_id`` and ``body_bytes`` of every response, if they are known without reading bodies."""
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -69,10 +71,10 @@ class Tables:
 
     def with_responses(self, responses: DataFrame) -> "Tables":
         """The same catalog and runs over another archive (for example a cut-off)."""
-        return Tables(self.spark, self.runs, self.pipelines, self.cycle_codes, responses, dict(self._cache))
+        return Tables(self.spark, self.runs, self.pipelines, self.cycle_codes, responses, self.index, dict(self._cache))
 
     def with_runs(self, runs: DataFrame) -> "Tables":
-        return Tables(self.spark, runs, self.pipelines, self.cycle_codes, self.responses, dict(self._cache))
+        return Tables(self.spark, runs, self.pipelines, self.cycle_codes, self.responses, self.index, dict(self._cache))
 
     # ----------------------------------------------------------------- catalog
 
@@ -123,13 +125,14 @@ class Tables:
     def response_meta(self) -> DataFrame:
         """Archive rows without the body, copies once, with the body's byte length.
 
-        Parquet reads only the metadata columns and the body for its length; the
-        deduplicating shuffle then moves no body bytes.
+        The length comes from the index of the archive, if there is one. Without it Parquet also
+        reads the bodies; the deduplicating shuffle moves none of their bytes either way.
         """
-        return (
-            self.responses.select(*RESPONSE_META, F.octet_length("body").alias("body_bytes"))
-            .dropDuplicates(["response_id"])
-        )
+        if self.index is None:
+            length = F.octet_length("body").alias("body_bytes")
+            return self.responses.select(*RESPONSE_META, length).dropDuplicates(["response_id"])
+        meta = self.responses.select(*RESPONSE_META).dropDuplicates(["response_id"])
+        return meta.join(self.index.select("response_id", "body_bytes"), "response_id", "left")
 
     def bodies_of(self, wanted: DataFrame, key: str, kind: str | None = None) -> DataFrame:
         """``wanted`` (one row per response id in column ``key``) with that response's body.
