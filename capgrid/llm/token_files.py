@@ -9,6 +9,7 @@ packed in step, and a reader can unpack any part of a block with a few array ope
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 FRAME = 256
 BLOCK_IDS = 1 << 18
-MEMO_PIECES = 500_000
+MEMO_PARTS = 500_000
 MEMO_CHARS = 64
 ESCAPE = 14
 # ids in a word, by selector; each takes 60 // count bits
@@ -90,56 +91,73 @@ def unpack(words: np.ndarray, escaped: np.ndarray, frame_words: np.ndarray, n: i
     return ids[:n]
 
 
-class PieceIds(dict):
-    """Token ids by white-space-free piece; ids of a text are those of its pieces in a row.
+# The rules of word tokenizers that WordIds can follow itself: composed, lower-cased text, cut into
+# contractions, runs of letters, single digits and runs of other characters.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+CUTS = [
+    {"type": "Split", "pattern": {"Regex": PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
-    Pieces of ASCII and accented Latin letters go straight to the tokenizer's model, cut, lower-cased and
-    spelled in byte characters as its own rules would do it; that takes a third of the time.
+
+class WordIds(dict):
+    """Token ids of whole texts, which remembers those of each part that the rules cut a text into.
+
+    Texts of ASCII and accented Latin letters are cut here, by the same rules, and only new parts go to the
+    tokenizer's model. Of other texts, the words with other characters go through the whole tokenizer. A tokenizer
+    with other rules encodes every text itself.
     """
 
-    simple = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
-    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    simple = re.compile(r"[ \t-\r!-~À-ÖØ-öø-ÿ]*")
+    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.one_of_each = list(range(self.tokenizer.get_vocab_size()))
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if self.simple.fullmatch(piece) and "<|" not in piece:
-            text = piece.lower()
-            parts = self.parts.findall(text)
-            if not text.isascii():
-                parts = [part.encode().decode("latin-1").translate(BYTE_CHARACTERS) for part in parts]
-            ids = [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        ids = tuple(map(self.one_of_each.__getitem__, ids))
-        if len(piece) <= MEMO_CHARS:
-            if len(self) >= MEMO_PIECES:
+        rules = json.loads(tokenizer)
+        steps = [(rules.get(x) or {}).get(y) for x, y in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        added = [token["content"] for token in rules.get("added_tokens", [])]
+        self.known_rules = steps == [NORMALIZERS, CUTS] and not rules.get("truncation") and all(x.startswith("<|") for x in added)
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        text = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = tuple(self.one_of_each[token.id] for token in self.tokenizer.model.tokenize(text))
+        if len(part) <= MEMO_CHARS:
+            if len(self) >= MEMO_PARTS:
                 self.clear()
-            self[piece] = ids
+            self[part] = ids
         return ids
 
     def ids(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" "))))
+        if not self.known_rules:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        if self.simple.fullmatch(text) and "<|" not in text:
+            return list(chain.from_iterable(map(self.__getitem__, self.parts.findall(text.lower()))))
+        ids = []
+        for word in text.replace("\n", " ").split(" "):
+            if self.simple.fullmatch(word) and "<|" not in word:
+                ids.extend(chain.from_iterable(map(self.__getitem__, self.parts.findall(word.lower()))))
+            else:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+        return ids
 
 
 @lru_cache(maxsize=2)
-def _piece_ids(tokenizer: str) -> PieceIds:
-    return PieceIds(tokenizer)
+def _word_ids(tokenizer: str) -> WordIds:
+    return WordIds(tokenizer)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id`` order.
 
-    ``tokenizer`` is the JSON text of a word-level tokenizer: one that drops white space and lets no
-    token reach over it. Null texts count as empty; rows with a null ``doc_id`` come first; rows with
+    ``tokenizer`` is the JSON text of a tokenizer. Null texts count as empty; rows with a null ``doc_id`` come first; rows with
     equal ids stay separate documents, in the order of their texts.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _piece_ids(tokenizer)
+        encoder = _word_ids(tokenizer)
         shard, start, docs, sizes, ids = 0, 0, [], [], []
 
         def block() -> pa.RecordBatch:

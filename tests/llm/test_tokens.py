@@ -63,12 +63,13 @@ def test_packed_ids_come_back(ids):
 @given(st.text(alphabet=" \n\t \x1c'SsTt1,.éÉàßñÜ´×́ª", max_size=30))
 def test_word_pieces_have_the_ids_of_whole_texts(text):
     with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = token_files._piece_ids(file.read())
-    assert pieces.ids(text) == pieces.tokenizer.encode(text, add_special_tokens=False).ids
+        words = token_files._word_ids(file.read())
+    assert words.known_rules and words.ids(text) == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_token_files_hold_all_documents_in_order(spark, texts, tmp_path):
-    path = os.path.join(FOLDER, "word_bpe_49k.json")
+@pytest.mark.parametrize("tokenizer", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_hold_all_documents_in_order(spark, texts, tmp_path, tokenizer):
+    path = os.path.join(FOLDER, tokenizer)
     with open(path, encoding="utf-8") as file:
         token_files.write_token_files(texts.repartition(3), json.dumps(json.load(file)), 1, f"{tmp_path}/ids")
     library, start = Tokenizer.from_file(path), 0
