@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 DISTRUSTED_RATE = 0.2
+PRIOR_DOCUMENTS = (10, 100)
+"""The prior counts as much as so many documents of a host, at least and at most."""
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -77,18 +79,22 @@ def failures(counts: Column) -> dict[str, Column]:
 def host_rates(documents: DataFrame, host: str, counts: str) -> DataFrame:
     """Per host, the shrunk failure rate of every rule: (failures + a) / (documents + a + b).
 
-    The prior's mean a / (a + b) and its strength a + b come from the mean and the variance of the
-    hosts' own rates. With one host, or hosts that all agree, the strength is at its upper limit.
+    The prior's mean a / (a + b) is the mean of the hosts' own rates. Its strength a + b follows from how much they
+    differ beyond what chance explains, given each host's number of documents, and stays within ``PRIOR_DOCUMENTS``:
+    so a few failures never condemn a small host, and a large one is judged by its own record.
     """
     rules = failures(F.col(counts))
     sums = [F.sum(failed.cast("long")).alias(name) for name, failed in rules.items()]
     hosts = save(documents.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("_n"), *sums), "hosts")
     moments = [f(F.col(x) / F.col("_n")).alias(f"{x}_{f.__name__}") for x in rules for f in (F.mean, F.var_pop)]
-    prior = hosts.agg(*moments).first()
+    prior = hosts.agg(*moments, F.mean(1 / F.col("_n")).alias("_by_chance")).first()
     rates = []
     for name in rules:
         mean, spread = prior[f"{name}_mean"] or 0.0, prior[f"{name}_var_pop"] or 0.0
-        strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread else 1e6
+        most, chance = mean * (1 - mean), prior["_by_chance"] or 1.0
+        differ = (spread - most * chance) / (1 - chance) if chance < 1 else 0.0
+        least, limit = PRIOR_DOCUMENTS
+        strength = min(max(most / differ - 1, least), limit) if differ > 0 else limit
         rates.append(((F.col(name) + mean * strength) / (F.col("_n") + strength)).alias(name))
     return hosts.select("_host", F.struct(*rates).alias("_rates"))
 

@@ -48,3 +48,14 @@ def test_a_bad_host_makes_one_failure_count(spark):
     kept = Counter((r.source[:4], r.text == GOOD) for r in judged.filter("quality.kept").collect())
     assert kept == {("bad", True): 5, ("fine", True): 60, ("fine", False): 1, ("othe", True): 20}
     assert quality.judge(judged.limit(0)).count() == 0
+
+
+def test_hosts_are_judged_by_their_own_record_once_they_have_one(spark):
+    word = lambda i, j: f"word{i}x{j}"
+    text = lambda i, symbols: " ".join([word(i, j) for j in range(60)] + ["#"] * symbols)
+    # one minor failure, too many symbols, on some of many hosts with one document, and on half of a large host
+    rows = [(i, text(i, 8 if i % 20 == 0 else 0), f"host{i}") for i in range(400)]
+    rows += [(1000 + i, text(i + 1000, 8 if i % 2 else 0), "large") for i in range(300)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    dropped = {r.doc_id for r in judged.select("doc_id", "quality.kept").collect() if not r.kept}
+    assert dropped == {1000 + i for i in range(1, 300, 2)}
