@@ -96,17 +96,17 @@ def repeated_windows(texts: DataFrame, width: int = WIDTH) -> DataFrame:
 
     contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("place"))
     contents = save(contents, "part-contents")
-    copied = contents.filter("n > 1").select("content").distinct()
+    copied = contents.filter("n > 1").select("content")
     whole = save(shared.join(copied, "content", "left_semi").select(*place), "repeated-parts")
     discard(shared)
 
     edges = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("n").alias("least"))
-    edges = edges.filter("contents > 1 and least = 1").select("anchor")
+    edges = save(edges.filter("contents > 1 and least = 1").select("anchor"), "edge-anchors")
     edges = contents.join(edges, "anchor", "left_semi").select("place.*", (F.col("n") == 1).alias("single"))
     edges = save(_by_document(edges, "single"), "repeat-edges")
     windows = save(_windows(texts.join(edges, "text_id"), width), "edge-windows")
     discard(contents, edges)
-    again = windows.groupBy("key").count().filter("count > 1").select("key")
+    again = save(windows.groupBy("key").count().filter("count > 1").select("key"), "repeated-windows")
     found = windows.filter("single").join(again, "key", "left_semi")
     return whole.unionByName(found.select("text_id", "start", F.lit(1).cast("bigint").alias("windows")))
 
