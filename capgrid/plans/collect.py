@@ -212,6 +212,9 @@ class Collection:
             F.col("r_attempt").alias("report_attempt"),
             F.col("r_encoding").alias("encoding"),
         )
+        if self.tables.documents is not None:
+            contents = self.tables.index.select(F.col("response_id").alias("report_response_id"), "content")
+            return ready.join(contents, "report_response_id").join(self.tables.documents, "content").drop("content")
         return parse_documents(self.tables.bodies_of(ready, "report_response_id", "report"))
 
     def keep_parsed(self) -> "Collection":
@@ -221,7 +224,9 @@ class Collection:
         failures both start from, are written too, so pages are read once. Call before the
         first use of ``parsed``."""
         self.__dict__["staged"] = write_once(self.staged, "staged-tasks")
-        counted = self.parsed.withColumn("filled", filled_cells(F.col("header"), F.col("rows")))
+        counted = self.parsed
+        if "filled" not in counted.columns:
+            counted = counted.withColumn("filled", filled_cells(F.col("header"), F.col("rows")))
         self.__dict__["parsed"] = write_once(counted, "parsed-reports")
         return self
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from capgrid.operators import archive_stats, capacity, cells, postings, reports, requests, runs, text, union
 from capgrid.plans import coverage, drift, recovery, saving, snapshots
-from capgrid.plans.archive_index import refresh_index
+from capgrid.plans.archive_index import refresh_index, with_index
 from capgrid.session import new_output_dir, write_once
 from capgrid.streaming import archive_stream
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
@@ -27,9 +27,7 @@ from capgrid.sources.archive import Tables, read_table
 def _t(spark: SparkSession, root: str, index: str | None = None) -> Tables:
     """The tables; with ``index``, the folder of a lasting archive index, which is brought up to date first."""
     t = Tables.load(spark, root)
-    if index is not None:
-        t.index = refresh_index(t, index)
-    return t
+    return t if index is None else with_index(t, index)
 
 
 # ----------------------------------------------------------------- runs and tasks
@@ -252,7 +250,8 @@ def invalid_text_documents(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- collection
 
 
-# With ``index``, the folder of a lasting archive index, these jobs learn from it which bodies are empty.
+# With ``index``, the folder of a lasting archive index, these jobs learn from it which bodies are empty, and read
+# reports that were parsed before from there.
 
 
 def _collection(spark: SparkSession, root: str, exchanges=reports.ALL_EXCHANGES, index: str | None = None) -> Collection:
@@ -325,12 +324,12 @@ def collect_form_xlsx(spark: SparkSession, root: str, out: str | None = None) ->
     return _saved(_collection(spark, root, ("form_xlsx",)), out)
 
 
-def collect_all_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _saved(_collection(spark, root), out, include_runs=True)
+def collect_all_sources(spark: SparkSession, root: str, out: str | None = None, index: str | None = None) -> DataFrame:
+    return _saved(_collection(spark, root, index=index), out, include_runs=True)
 
 
-def backfill_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _saved(backfill_collection(_t(spark, root)), out)
+def backfill_reports(spark: SparkSession, root: str, out: str | None = None, index: str | None = None) -> DataFrame:
+    return _saved(backfill_collection(_t(spark, root, index)), out)
 
 
 def union_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -482,9 +481,11 @@ def write_report_snapshot(spark: SparkSession, root: str, out: str | None = None
     return Store(spark, out).read("written", saving.WRITTEN)
 
 
-def run_daily_collections(spark: SparkSession, root: str, out: str | None = None, until: date | None = None) -> DataFrame:
+def run_daily_collections(
+    spark: SparkSession, root: str, out: str | None = None, until: date | None = None, index: str | None = None
+) -> DataFrame:
     """The log of all days collected into ``out``, those not yet collected (up to ``until``) included."""
-    return saving.collect_days(_t(spark, root), out or new_output_dir(spark, "daily"), until)
+    return saving.collect_days(_t(spark, root, index), out or new_output_dir(spark, "daily"), until)
 
 
 def merge_latest_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

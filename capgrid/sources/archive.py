@@ -7,7 +7,7 @@ fixed-size, so they are broadcast, but only after their row count is checked;
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,8 @@ class Tables:
     responses: DataFrame
     index: DataFrame | None = None
     """``response_id`` and ``body_bytes`` of every response, if they are known without reading bodies."""
+    documents: DataFrame | None = None
+    """Parsed report documents by the ``content`` that the index names for each response."""
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -71,10 +73,10 @@ class Tables:
 
     def with_responses(self, responses: DataFrame) -> "Tables":
         """The same catalog and runs over another archive (for example a cut-off)."""
-        return Tables(self.spark, self.runs, self.pipelines, self.cycle_codes, responses, self.index, dict(self._cache))
+        return replace(self, responses=responses, index=None, documents=None, _cache=dict(self._cache))
 
     def with_runs(self, runs: DataFrame) -> "Tables":
-        return Tables(self.spark, runs, self.pipelines, self.cycle_codes, self.responses, self.index, dict(self._cache))
+        return replace(self, runs=runs, _cache=dict(self._cache))
 
     # ----------------------------------------------------------------- catalog
 
