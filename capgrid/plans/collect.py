@@ -309,6 +309,13 @@ class Collection:
 
         return side("p_", "page_step", "page").unionByName(side("r_", "report_step", "report"))
 
+    def fetched_documents(self) -> DataFrame:
+        """The archived steps with the body of the response that counts; a missing one has the error ``missing``."""
+        bodies = self.tables.bodies()
+        return self.fetched_steps().join(bodies, "response_id", "left").select(
+            "run_id", "source", "target", "post_date", "cycle", "step", "kind", "attempt", "status", "body", "encoding", "error"
+        )
+
     def good_steps(self) -> DataFrame:
         """Tasks whose archived steps all succeeded, with the responses that they use."""
         good = self.steps.where(F.col("page_reason").isNull() & F.col("report_reason").isNull())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capgrid.operators import archive_stats, capacity, cells, postings, reports, requests, runs, text, union
-from capgrid.plans import coverage, drift, recovery, saving, snapshots
+from capgrid.plans import coverage, drift, fetching, recovery, saving, snapshots
 from capgrid.plans.archive_index import refresh_index, with_index
 from capgrid.session import new_output_dir, write_once
 from capgrid.streaming import archive_stream
@@ -264,13 +264,15 @@ def _collection_read_twice(spark: SparkSession, root: str) -> Collection:
 
 
 def fetch_documents(spark: SparkSession, root: str) -> DataFrame:
-    c = _collection(spark, root)
-    steps = c.fetched_steps()
-    bodies = c.tables.bodies().withColumnRenamed("response_id", "body_response_id")
-    out = steps.join(bodies, steps["response_id"] == bodies["body_response_id"], "left")
-    return out.select(
-        "run_id", "source", "target", "post_date", "cycle", "step", "kind", "attempt", "status", "body", "encoding", "error"
-    )
+    return _collection(spark, root).fetched_documents()
+
+
+def fetch_planned_requests(
+    spark: SparkSession, root: str, out: str | None = None, transport: fetching.Transport = fetching.replay
+) -> DataFrame:
+    """The answers to all planned requests, archived in ``out``; those archived there before are not sent again."""
+    answers = fetching.fetch(fetching.planned_requests(_collection(spark, root)), out or new_output_dir(spark, "answers"), transport)
+    return answers.select("run_id", "source", "target", "post_date", "step", "url", "status", "body", "encoding", "error")
 
 
 def split_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
