@@ -1,7 +1,9 @@
 """Licence notices and full licence texts in texts, also reworded or embedded in longer lines.
 
-A notice of n five-word shingles is looked for in all windows of n shingles of a text. Each window's share
-of the notice's shingles is counted exactly, from the few places where a shingle of any notice stands.
+A notice of n five-word shingles is looked for in all windows of n shingles of a text. MinHash bands retrieve the
+notices: one band, a single hash function, finds a notice if its lowest shingle is also the lowest of some window.
+A window that holds 75% of a notice has a Jaccard similarity of 0.6 to it, so all ``BANDS`` miss it with odds
+of 0.4 ** 13, under 1 in 100,000. Each window's share of a retrieved notice's shingles is then counted exactly.
 Punctuation does not count, so comment signs and full stops make no difference.
 """
 
@@ -14,10 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from capgrid.llm.words import read_words, shingle_sets, slices, window_keys
+from capgrid.llm.words import mix, read_words, shingle_sets, slices, window_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
+BANDS = 13
+_FACTORS = np.random.default_rng(19).integers(0, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_PUNCTUATION = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
 
 
@@ -106,6 +110,16 @@ def _without_punctuation(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), pa.py_buffer(data[kept])])
 
 
+def _is_lowest(keys: np.ndarray, at: int, size: int, factor: np.uint64) -> bool:
+    """Whether some window of ``size`` of the ``keys``, or all of them if they are fewer, has its lowest hash at ``at``."""
+    begin = max(at - size + 1, 0)
+    lower = np.flatnonzero(mix(keys[begin : at + size] * factor) < mix(keys[at : at + 1] * factor)) + begin
+    place = int(np.searchsorted(lower, at))
+    before = lower[place - 1] if place else begin - 1
+    after = lower[place] if place < len(lower) else min(at + size, len(keys))
+    return after - before - 1 >= min(size, len(keys))
+
+
 def _best_windows(at: np.ndarray, keys: np.ndarray, begin: np.ndarray, size: int, least: float) -> Iterator[tuple[int, int]]:
     """Where the number of different ``keys`` in a window of ``size`` places peaks at ``least`` or more, and that number.
 
@@ -136,6 +150,8 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]], similarity: float
     names = [name for name, _ in notices]
     every = np.unique(np.concatenate(sets))
     holds = np.stack([np.isin(every, s) for s in sets])
+    # of each notice, the lowest shingle by every band, as places in ``every``
+    lowest = [np.searchsorted(every, [keys[mix(keys * factor).argmin()] for factor in _FACTORS]) for keys in sets]
     wanted = np.zeros(1 << 20, bool)
     wanted[every >> np.uint64(44)] = True
 
@@ -148,9 +164,15 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]], similarity: float
         text = np.searchsorted(words.first, at, "right") - 1
         found = []
         for i, shingles in enumerate(sets):
-            mine = holds[i][place]
-            size, hits = len(shingles), at[mine]
-            if len(hits) < similarity * size:
+            size, retrieved = len(shingles), set()
+            for factor, low in zip(_FACTORS, lowest[i], strict=True):
+                for hit in np.flatnonzero(place == low).tolist():
+                    begin, end = words.first[text[hit]], words.first[text[hit] + 1] - SHINGLE_WORDS + 1
+                    if text[hit] not in retrieved and _is_lowest(keys[begin:end], int(at[hit] - begin), size, factor):
+                        retrieved.add(int(text[hit]))
+            mine = holds[i][place] & np.isin(text, list(retrieved))
+            hits = at[mine]
+            if not len(hits):
                 continue
             for start, count in _best_windows(hits, place[mine], words.first[text[mine]], size, similarity * size):
                 end = min(start + size, int(words.first[np.searchsorted(words.first, start, "right")]))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from capgrid.llm import licenses
 
 GPL = "This work is licensed under the GNU General Public License, version 3."
@@ -64,3 +66,13 @@ def test_no_wording_at_the_limit_is_missed(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = licenses.scan(table, [(str(i), " ".join(notice)) for i, notice in enumerate(notices)]).collect()
     assert sorted((r.doc_id, r.license, r.containment) for r in found) == [(i, str(i // 500), 0.75) for i in range(len(texts))]
+
+
+def test_bands_retrieve_windows_by_their_lowest_shingle():
+    random = np.random.default_rng(2)
+    keys, factor = random.integers(0, 2**63, 60, dtype=np.uint64), licenses._FACTORS[0]
+    hashes = licenses.mix(keys * factor)
+    for size in (1, 7, 60, 90):
+        windows = [range(i, min(i + size, 60)) for i in range(max(60 - size, 0) + 1)]
+        lowest = {min(window, key=lambda i: hashes[i]) for window in windows}
+        assert lowest == {i for i in range(60) if licenses._is_lowest(keys, i, size, factor)}
