@@ -16,7 +16,7 @@ from capgrid.operators import archive_stats, capacity, cells, postings, reports,
 from capgrid.plans import coverage, drift, fetching, recovery, saving, snapshots
 from capgrid.plans.archive_index import refresh_index, with_index
 from capgrid.session import new_output_dir, write_once
-from capgrid.streaming import archive_stream
+from capgrid.streaming import archive_stream, current_capacity
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.plans.store import Store
 from capgrid.functions.udfs import FORM_STATE_IDS
@@ -575,15 +575,24 @@ def backfill_until_complete(spark: SparkSession, root: str, out: str | None = No
 # Called again with the same ``out``, a stream goes on after the archive files that it has already read.
 
 
-def _stream(spark, root):
-    path = f"{root.rstrip('/')}/responses.parquet"
+def _stream(spark, root, name="responses"):
+    path = f"{root.rstrip('/')}/{name}.parquet"
     archive = spark.read.parquet(path)
     first = archive.select("_metadata.file_name").first()
-    if first is not None and first.file_name == "responses.parquet":  # the table is one file, not a folder
-        return archive_stream.archive_stream(spark, root, archive.schema, pattern="responses.parquet")
+    if first is not None and first.file_name == f"{name}.parquet":  # the table is one file, not a folder
+        return archive_stream.archive_stream(spark, root, archive.schema, pattern=f"{name}.parquet")
     return archive_stream.archive_stream(spark, path, archive.schema)
 
 
+def stream_current_capacity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "current-capacity")
+    both = _stream(spark, root).unionByName(_stream(spark, root, "restated_reports"))
+    current_capacity.current_capacity_stream(_t(spark, root), both, out, f"{out}/_checkpoint").awaitTermination()
+    return current_capacity.current_capacity(spark, out).select(
+        *capacity.REPORT_KEY, "row_idx", "response_id", *capacity.CAPACITY_COLUMNS
+    )
+
+
 def ingest_archive_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "ingest")
     q = archive_stream.ingest_stream(_t(spark, root), _stream(spark, root), out, f"{out}/_checkpoint")

@@ -163,6 +163,14 @@ def collected_heads(c: Collection) -> DataFrame:
 HEAD_COLUMNS = CURRENT_KEY + ["run_id", "response_id", "fetched_at"]
 
 
+def newest_heads(heads: DataFrame) -> DataFrame:
+    """Per source, target, gas day and cycle (null is a cycle), the snapshot fetched last; of equals, the largest id."""
+    ck = F.coalesce(F.col("cycle"), F.lit(-(2**31)))
+    best = F.max(F.struct("fetched_at", "response_id", "run_id", "cycle"))
+    winners = heads.withColumn("__ck", ck).groupBy("source", "target", "post_date", "__ck").agg(best.alias("w"))
+    return winners.select("source", "target", "post_date", "w.*").select(*HEAD_COLUMNS)
+
+
 def merge_cells(
     current: DataFrame | None, current_heads: DataFrame | None, heads: DataFrame, cells: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -177,12 +185,7 @@ def merge_cells(
     all_heads = heads.select(*HEAD_COLUMNS)
     if current_heads is not None:
         all_heads = all_heads.unionByName(current_heads.select(*HEAD_COLUMNS))
-    ck = F.coalesce(F.col("cycle"), F.lit(-(2**31)))
-    best = F.max(F.struct("fetched_at", "response_id", "run_id", "cycle"))
-    winners = all_heads.withColumn("__ck", ck).groupBy("source", "target", "post_date", "__ck").agg(best.alias("w"))
-    winners = winners.select(
-        "source", "target", "post_date", "w.cycle", "w.run_id", "w.response_id", "w.fetched_at"
-    ).select(*HEAD_COLUMNS)
+    winners = newest_heads(all_heads)
     pool = cells if current is None else cells.unionByName(current.select(*CURRENT_COLUMNS))
     merged = pool.join(winners.select("response_id"), "response_id", "left_semi").dropDuplicates(
         ["response_id", "row_idx", "col_pos"]
