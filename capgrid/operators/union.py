@@ -45,15 +45,6 @@ def union_layout(cells_with_headers: DataFrame) -> DataFrame:
     return F.broadcast(layout) if columns.count() <= BROADCAST_NAMES else layout
 
 
-def layout_column(layout: dict[str, list[str]]) -> Column:
-    """The names of each row's source, as a literal array chosen by source."""
-    expr = None
-    for source, names in layout.items():
-        arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-        expr = F.when(F.col("source") == source, arr) if expr is None else expr.when(F.col("source") == source, arr)
-    return expr if expr is not None else F.lit(None).cast("array<string>")
-
-
 def union_rows(parsed: DataFrame, layout: DataFrame, keys: list[str]) -> DataFrame:
     """One row per data row of every usable document and per union column of its source.
 

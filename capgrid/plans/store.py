@@ -11,7 +11,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def file_system(spark: SparkSession, path: str):
