@@ -4,79 +4,217 @@ A token's probability after the word before it mixes three estimates: its share
 its share of all tokens, and a uniform one. The weights depend on how frequent the word before is, and are
 fitted by expectation-maximisation to training texts that are left out of the estimates.
 
-Every pair of the corpus is counted, in a table that grows with it and is joined to the pairs of the texts.
-Only words and pairs above a fixed share of all tokens are sent to every task, and of those there are at most
-one over that share. So no join has a key that many rows share.
+Every word and every pair of the corpus is counted:
+
+1. Texts become chunks of about ``CHUNK_TOKENS`` tokens, each with a vocabulary of its own.
+2. A chunk asks once for each of its different words and pairs. Their keys are sorted, cut into ranges, and
+   sent to the range's bucket as one packed block, with how often the chunk has them.
+3. A bucket adds up the counts of all chunks and answers each block with the totals, in the block's order.
+   So an answer repeats no keys, and a frequent word costs a bucket one number per chunk.
+4. Each chunk is joined with its answers, and scores its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.llm.tables import BROADCAST_ROWS, save
-from capgrid.llm.words import Words, mix, read_words, slices
+from capgrid.llm.tables import discard, save
+from capgrid.llm.words import mix, read_words, slices
 
-LOOKUP_SHARE = 2.0**-20
+CHUNK_TOKENS = 1 << 20
+BUCKET_TOKENS = 1 << 21
+"""A bucket gets at most one key of each kind for so many tokens, on average."""
 EM_ROUNDS = 40
-COUNTED_TOKENS = 1_000_000
 END = np.uint64(0x9E3779B97F4A7C15)
 """Key of the token that ends every text."""
-
-
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of every token, ends included, of the token before it, and of both; texts follow an end."""
-    tokens = np.empty(len(words.key) + len(words.counts), np.uint64)
-    tokens[np.arange(len(words.key)) + words.text_of] = words.key
-    tokens[words.first[1:] + np.arange(len(words.counts))] = END
-    before = np.concatenate([[END], tokens[:-1]])
-    return tokens, before, mix(before * END + tokens)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs by use of their text (0: fitted, 1: left out, 2: held out), added up over many tokens at a time."""
-    kept: list[tuple[np.ndarray, ...]] = []
-
-    def counted() -> pa.RecordBatch:
-        token, before, pair, use = map(np.concatenate, zip(*kept, strict=True))
-        keys, first, place = np.unique(pair, return_index=True, return_inverse=True)
-        n = [np.bincount(place[use == x], minlength=len(keys)).astype(np.int64) for x in range(3)]
-        columns = {"pair": keys, "before": before[first], "key": token[first]}
-        columns = {name: pa.array(x.view(np.int64)) for name, x in columns.items()}
-        return pa.record_batch(columns | dict(zip(("fitted", "left_out", "held_out"), map(pa.array, n), strict=True)))
+FITTED, LEFT_OUT, HELD_OUT = range(3)
+"""Uses of a text: for the estimates, for the weights between them, or for neither."""
+WORD, PAIR = range(2)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with all their lowest bytes first, then the next ones, and so on."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of whole texts that have the same use."""
+    kept: dict[int, list] = {use: [] for use in range(3)}
+    made = 0
+
+    def chunk(use: int) -> pa.RecordBatch:
+        nonlocal made
+        made += 1
+        ids, sizes, tokens = zip(*kept[use], strict=True)
+        kept[use] = []
+        ids, sizes = pa.concat_arrays(ids), np.concatenate(sizes)
+        vocabulary, tokens = np.unique(np.concatenate(tokens), return_inverse=True)
+        columns = {
+            "chunk": pa.array([(TaskContext.get().partitionId() << 32) + made]),
+            "use": pa.array([use]),
+            "n_tokens": pa.array([len(tokens)]),
+            "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+            "sizes": pa.array([_pack(sizes)]),
+            "vocabulary": pa.array([_pack(vocabulary)]),
+            "tokens": pa.array([_pack(tokens)]),
+        }
+        return pa.record_batch(columns)
 
     for batch in batches:
         at = 0
         for part in slices(batch["text"]):
             words = read_words(part, fold_case=True)
-            use = batch["use"].slice(at, len(part)).to_numpy().astype(np.int8)
-            kept.append((*_pairs(words), np.repeat(use, words.counts + 1)))
+            tokens = np.full(len(words.key) + len(part), END)
+            tokens[np.arange(len(words.key)) + words.text_of] = words.key
+            sizes = words.counts + 1
+            ids, uses = batch["doc_id"].slice(at, len(part)), batch["use"].slice(at, len(part)).to_numpy()
             at += len(part)
-            if sum(len(x[0]) for x in kept) > COUNTED_TOKENS:
-                yield counted()
-                kept = []
-    if kept:
-        yield counted()
+            for use in np.unique(uses).tolist():
+                chosen = uses == use
+                kept[use].append((ids.filter(pa.array(chosen)), sizes[chosen], tokens[np.repeat(chosen, sizes)]))
+                if sum(len(x[2]) for x in kept[use]) > CHUNK_TOKENS:
+                    yield chunk(use)
+    yield from (chunk(use) for use in kept if kept[use])
+
+
+def _pairs(vocabulary: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of every token in a chunk: the one before it, and the key of both; texts follow an end."""
+    before = np.concatenate([np.searchsorted(vocabulary, [END]), tokens[:-1]]).astype(np.int64)
+    return before, mix(vocabulary[before] * END + vocabulary[tokens])
 
 
-def _fit_weights(cells: dict[str, np.ndarray], uniform: float) -> np.ndarray:
-    """Weights of the three estimates (rows) by the power of two of the context's count (columns)."""
-    parts = np.stack([cells["pair_share"], cells["share"], np.full(len(cells["n"]), uniform)])
+def _ask(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The different words and pairs of each chunk with their counts, in blocks by range of keys."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, use = batch["chunk"][row].as_py(), batch["use"][row].as_py()
+                vocabulary, tokens = (_unpack(batch[x][row].as_py()) for x in ("vocabulary", "tokens"))
+                words = vocabulary, np.bincount(tokens.astype(np.int64), minlength=len(vocabulary))
+                pairs = np.unique(_pairs(vocabulary, tokens)[1], return_counts=True)
+                for kind, (keys, counts) in ((WORD, words), (PAIR, pairs)):
+                    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                    ranges = list(zip(starts, [*starts[1:], len(keys)], strict=True))
+                    columns = {
+                        "chunk": pa.array([chunk] * len(ranges)),
+                        "use": pa.array([use] * len(ranges)),
+                        "kind": pa.array([kind] * len(ranges)),
+                        "bucket": pa.array(bucket[starts]),
+                        "steps": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in ranges]),
+                        "counts": pa.array([_pack(counts[a:b]) for a, b in ranges]),
+                    }
+                    yield pa.record_batch(columns)
+
+    return blocks
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Totals over the training texts for each block of one bucket; over the fitted ones if its chunk is left out.
+
+    ``known`` is how many different keys of the bucket the training texts have, in its first row.
+    """
+    keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in asked["steps"].to_pylist()]
+    counts = np.concatenate([_unpack(x) for x in asked["counts"].to_pylist()])
+    ends = np.cumsum([len(x) for x in keys])[:-1]
+    uses = asked["use"].to_numpy()
+    use = np.repeat(uses, [len(x) for x in keys])
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    trained = np.bincount(place, np.where(use != HELD_OUT, counts, 0))
+    fitted = np.bincount(place, np.where(use == FITTED, counts, 0))
+    answers = {
+        "chunk": asked["chunk"],
+        "kind": asked["kind"],
+        "bucket": asked["bucket"],
+        "trained": pa.array([_pack(x) for x in np.split(trained[place], ends)]),
+        "fitted": pa.array([_pack(x) if of == LEFT_OUT else None for x, of in zip(np.split(fitted[place], ends), uses, strict=True)], pa.binary()),
+        "known": pa.array([np.count_nonzero(trained)] + [0] * (len(keys) - 1)),
+    }
+    return pa.table(answers)
+
+
+def _counts(chunk: pa.Table, answers: pa.Table, over: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every token in a chunk: how often texts have the one before it, itself, and both in a row."""
+    vocabulary, tokens = (_unpack(chunk[x][0].as_py()) for x in ("vocabulary", "tokens"))
+    answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+    totals = np.concatenate([_unpack(x) for x in answers[over].to_pylist()]).astype(float)
+    before, pairs = _pairs(vocabulary, tokens)
+    place = np.unique(pairs, return_inverse=True)[1]
+    return totals[before], totals[tokens], totals[len(vocabulary) + place]
+
+
+def _context(count: np.ndarray) -> np.ndarray:
+    """Contexts are told apart by the power of two of their count."""
+    return np.log2(count + 1).astype(np.int64)
+
+
+def _estimates(before: np.ndarray, own: np.ndarray, both: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    return both / np.maximum(before, 1), own / max(total, 1)
+
+
+def _cells(total: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Tokens of the chunks that are left out; those with nearly the same estimates are added up."""
+
+    def cells(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        before, own, both = _counts(chunk, answers, "fitted")
+        estimates = _estimates(before, own, both, total)
+        steps = [np.round(4 * np.log2(x + 1e-12)).astype(np.int64) for x in estimates]
+        same, place, n = np.unique(np.stack([_context(before), *steps]), axis=1, return_inverse=True, return_counts=True)
+        sums = [np.bincount(place.ravel(), x) for x in estimates]
+        names = ("context", "pair_step", "own_step", "n", "pair_sum", "own_sum")
+        return pa.table(dict(zip(names, map(pa.array, (*same, n, *sums)), strict=True)))
+
+    return cells
+
+
+def _fit_weights(context: np.ndarray, n: np.ndarray, pair: np.ndarray, own: np.ndarray, uniform: float) -> np.ndarray:
+    """Weights of the three estimates (rows) by context (columns)."""
+    parts = np.stack([pair, own, np.full(len(n), uniform)])
     weights = np.full((3, 64), 1 / 3)
     for _ in range(EM_ROUNDS):
-        shares = weights[:, cells["bucket"]] * parts
-        shares *= cells["n"] / shares.sum(0)
-        totals = np.stack([np.bincount(cells["bucket"], share, 64) for share in shares]) + 1e-3
+        shares = weights[:, context] * parts
+        shares *= n / shares.sum(0)
+        totals = np.stack([np.bincount(context, share, 64) for share in shares]) + 1e-3
         weights = totals / totals.sum(0)
     return weights
 
 
-def _bucket(count: Column) -> Column:
-    return F.floor(F.log2(count + 1)).cast("int")
+def _score(weights: np.ndarray, total: int, known: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores of the texts of one chunk, by the weights and the numbers of training tokens and words."""
+    all_words = np.log10(total + 0.5 * (known + 1))
+
+    def scores(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        before, own, both = _counts(chunk, answers, "trained")
+        pair_share, own_share = _estimates(before, own, both, total)
+        weight = weights[:, _context(before)]
+        mixed = np.log10(weight[0] * pair_share + weight[1] * own_share + weight[2] / (known + 1))
+        sizes = _unpack(chunk["sizes"][0].as_py()).astype(np.int64)
+        per_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+        columns = {
+            "doc_id": chunk["doc_ids"].combine_chunks().flatten(),
+            "held_out": np.full(len(sizes), chunk["use"][0].as_py() == HELD_OUT),
+            "n_tokens": sizes,
+            "n_known": per_text((own > 0).astype(np.int64)),
+            "train_tokens": np.full(len(sizes), total),
+            "base_score": per_text(np.log10(own + 0.5) - all_words),
+            "score": per_text(mixed),
+        }
+        return pa.table(columns)
+
+    return scores
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -88,108 +226,30 @@ def score(documents: DataFrame) -> DataFrame:
     each; null ids are trained on. Without training texts every word is unknown.
     """
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
-    held_out = F.coalesce(checksum % 5 == 1, F.lit(False))
-    left_out = F.coalesce(checksum % 7 == 0, F.lit(False))
-    documents = documents.select(
-        F.col("doc_id").cast("bigint"),
-        held_out.alias("held_out"),
-        F.when(held_out, 2).when(left_out, 1).otherwise(0).alias("use"),
-        F.col("text").cast("string").alias("text"),
-    )
-    uses = ["fitted", "left_out", "held_out"]
-    schema = "pair bigint, before bigint, key bigint, fitted bigint, left_out bigint, held_out bigint"
-    pairs = documents.select("text", "use").mapInArrow(_count_pairs, schema).groupBy("pair")
-    pairs = save(pairs.agg(*(F.first(x).alias(x) for x in ("before", "key")), *(F.sum(x).alias(x) for x in uses)), "pair-counts")
-    counts = pairs.filter("fitted + left_out > 0").groupBy("key")
-    counts = save(counts.agg(F.sum("fitted").alias("fit"), F.sum(F.expr("fitted + left_out")).alias("n")), "word-counts")
-    total = counts.agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("fit", "n")), F.count("*").alias("words")).first()
-
-    def add_counts(rows: DataFrame, word: str) -> DataFrame:
-        """Training counts of the words in column ``word``; only rare words are looked up by a shuffled join."""
-        named = lambda table, end: table.select(*(F.col(x).alias(f"{word}_{x}{end}") for x in ("key", "fit", "n")))
-        every = total.words <= BROADCAST_ROWS
-        frequent = counts if every else counts.filter(F.col("n") >= total.n * LOOKUP_SHARE)
-        rows = rows.join(F.broadcast(named(frequent, "")), F.col(word) == F.col(f"{word}_key"), "left")
-        if not every:
-            # a frequent word's rows are spread by their pair, which finds nothing
-            sought = F.when(F.col(f"{word}_n").isNull(), F.col(word)).otherwise(F.col("pair"))
-            rows = rows.join(named(counts, "_rare"), sought == F.col(f"{word}_key_rare"), "left")
-        found = lambda x: F.coalesce(f"{word}_{x}", *([] if every else [f"{word}_{x}_rare"]), F.lit(0))
-        return rows.withColumns({f"{word}_{x}": found(x) for x in ("fit", "n")}).drop(f"{word}_key", *(f"{word}_{x}_rare" for x in ("key", "fit", "n")))
-
-    pairs = add_counts(add_counts(pairs, "before"), "key")
-    share = lambda n, of: F.col(n) / F.greatest(of, F.lit(1))
-    cells = pairs.filter("left_out > 0").select(
-        F.col("left_out").alias("n"),
-        _bucket(F.col("before_fit")).alias("bucket"),
-        share("fitted", F.col("before_fit")).alias("pair_share"),
-        share("key_fit", F.lit(total.fit)).alias("share"),
-    )
-    # tokens with nearly the same estimates are fitted as one, so that there are few
-    alike = [F.round(4 * F.log2(F.col(x) + 1e-12)).alias(f"{x}_step") for x in ("pair_share", "share")]
-    mean = lambda x: (F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias(x)
-    cells = cells.groupBy("bucket", *alike).agg(mean("pair_share"), mean("share"), F.sum("n").alias("n")).toArrow()
-    uniform = 1 / (total.words + 1)
-    weights = _fit_weights({x: cells[x].to_numpy() for x in ("bucket", "pair_share", "share", "n")}, uniform)
-
-    weight = [F.element_at(F.array(*map(F.lit, row.tolist())), _bucket(F.col("before_n")) + 1) for row in weights]
-    pair_share = F.expr("fitted + left_out") / F.greatest("before_n", F.lit(1))
-    mixed = weight[0] * pair_share + weight[1] * share("key_n", F.lit(total.n)) + weight[2] * uniform
-    uses_of_pair = F.expr("fitted + left_out + held_out")
-    scored = save(pairs.select("pair", F.log10(mixed).alias("score"), F.col("key_n").alias("known"), uses_of_pair.alias("n")), "pair-scores")
-    tokens = scored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = scored.filter(F.col("n") >= tokens * LOOKUP_SHARE).toArrow()
-    keys = frequent["pair"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys, logs, known = keys[order], frequent["score"].to_numpy()[order], frequent["known"].to_numpy()[order]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the frequent pairs of each text, and the keys of its other pairs."""
-        log_counts = np.log10(known + 0.5)
-        for batch in batches:
-            at = 0
-            for part in slices(batch["text"]):
-                words = read_words(part, fold_case=True)
-                pair, size = _pairs(words)[2], len(part)
-                place = np.searchsorted(keys, pair)
-                place[place == len(keys)] = 0
-                found = keys[place] == pair if len(keys) else np.zeros(len(pair), bool)
-                text, place = np.repeat(np.arange(size), words.counts + 1)[found], place[found]
-                per_text = lambda values, text=text, size=size: pa.array(np.bincount(text, values, size))
-                ends = np.concatenate([[0], np.cumsum(words.counts + 1)])
-                others = np.concatenate([[0], np.cumsum(~found)])[ends].astype(np.int32)
-                info = batch.slice(at, size)
-                columns = {
-                    "row": info["row"],
-                    "doc_id": info["doc_id"],
-                    "held_out": info["held_out"],
-                    "n_tokens": pa.array(words.counts.astype(np.int64) + 1),
-                    "n_known": per_text(known[place] > 0).cast(pa.int64()),
-                    "log_counts": per_text(log_counts[place]),
-                    "score": per_text(logs[place]),
-                    "others": pa.ListArray.from_arrays(others, pair[~found].view(np.int64)),
-                }
-                at += size
-                yield pa.record_batch(columns)
-
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    schema = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, score double, others array<bigint>"
-    looked_up = save(rows.mapInArrow(look_up, schema), "frequent-pair-scores")
-    rare = scored.filter(F.col("n") < tokens * LOOKUP_SHARE).select("pair", "known", F.col("score").alias("log"))
-    others = looked_up.select("row", F.explode("others").alias("pair")).join(rare, "pair").groupBy("row")
-    others = others.agg(
-        F.sum("log").alias("more"),
-        F.sum(F.log10(F.col("known") + 0.5)).alias("more_counts"),
-        F.count_if(F.col("known") > 0).alias("more_known"),
-    )
-    plus = lambda x, more: F.col(x) + F.coalesce(more, F.lit(0))
-    all_words = float(np.log10(total.n + 0.5 * (total.words + 1)))
-    return looked_up.join(others, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        plus("n_known", "more_known").alias("n_known"),
-        F.lit(int(total.n)).cast("bigint").alias("train_tokens"),
-        (plus("log_counts", "more_counts") - F.col("n_tokens") * all_words).alias("base_score"),
-        plus("score", "more").alias("score"),
-    )
+    use = F.when(checksum % 5 == 1, HELD_OUT).when(checksum % 7 == 0, LEFT_OUT).otherwise(FITTED)
+    texts = documents.select(F.col("doc_id").cast("bigint"), use.alias("use"), F.col("text").cast("string").alias("text"))
+    schema = "chunk bigint, use bigint, n_tokens bigint, doc_ids array<bigint>, sizes binary, vocabulary binary, tokens binary"
+    chunks = save(texts.mapInArrow(_read_chunks, schema), "token-chunks")
+    tokens = dict(chunks.groupBy("use").agg(F.sum("n_tokens")).collect())
+    fitted = tokens.get(FITTED, 0)
+    trained = fitted + tokens.get(LEFT_OUT, 0)
+
+    schema = "chunk bigint, use bigint, kind bigint, bucket bigint, steps binary, counts binary"
+    asked = chunks.mapInArrow(_ask(sum(tokens.values()) // BUCKET_TOKENS + 1), schema).groupBy("kind", "bucket")
+    schema = "chunk bigint, kind bigint, bucket bigint, trained binary, fitted binary, known bigint"
+    answers = save(asked.applyInArrow(_answer, schema), "token-counts")
+    known = answers.filter(F.col("kind") == WORD).agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+
+    left_out = chunks.filter(F.col("use") == LEFT_OUT).groupBy("chunk")
+    schema = "context bigint, pair_step bigint, own_step bigint, n bigint, pair_sum double, own_sum double"
+    cells = left_out.cogroup(answers.filter("fitted is not null").groupBy("chunk")).applyInArrow(_cells(fitted), schema)
+    mean = lambda x: F.sum(x) / F.sum("n")
+    cells = cells.groupBy("context", "pair_step", "own_step").agg(F.sum("n"), mean("pair_sum"), mean("own_sum"))
+    context, _, _, *estimates = (x.to_numpy() for x in cells.toArrow().columns)
+    weights = _fit_weights(context, *estimates, 1 / (known + 1))
+
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    scored = chunks.groupBy("chunk").cogroup(answers.select("chunk", "kind", "bucket", "trained").groupBy("chunk"))
+    scored = save(scored.applyInArrow(_score(weights, trained, known), schema), "text-scores")
+    discard(chunks, answers)
+    return scored
