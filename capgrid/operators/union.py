@@ -104,7 +104,8 @@ def literal_types(value: Column):
     return is_int, is_dec, is_bool
 
 
-def _type_of(all_int: Column, all_dec: Column, all_bool: Column) -> Column:
+def narrowest_type(all_int: Column, all_dec: Column, all_bool: Column) -> Column:
+    """The type of values of which all are of a kind; a column without values is a string."""
     return (
         F.when(all_int, F.lit("bigint"))
         .when(all_dec, F.lit("double"))
@@ -124,7 +125,7 @@ def infer_column_types(cells_with_headers: DataFrame, by: list[str] | None = Non
     )
     return typed.select(
         *by,
-        _type_of(F.col("all_int"), F.col("all_dec"), F.col("all_bool")).alias("inferred_type"),
+        narrowest_type(F.col("all_int"), F.col("all_dec"), F.col("all_bool")).alias("inferred_type"),
         F.col("non_null").cast("long"),
     )
 
@@ -162,7 +163,7 @@ def type_conflicts(cells_with_headers: DataFrame, doc_key: list[str]) -> DataFra
     per_doc = values.groupBy("source", "column_name", *doc_key).agg(
         F.bool_and(is_int).alias("i"), F.bool_and(is_dec).alias("d"), F.bool_and(is_bool).alias("b")
     )
-    per_doc = per_doc.withColumn("t", _type_of(F.col("i"), F.col("d"), F.col("b")))
+    per_doc = per_doc.withColumn("t", narrowest_type(F.col("i"), F.col("d"), F.col("b")))
     counted = per_doc.groupBy("source", "column_name", "t").agg(F.count(F.lit(1)).alias("docs"))
     grouped = counted.groupBy("source", "column_name").agg(
         F.array_sort(F.collect_list("t")).alias("types"), F.sum("docs").cast("long").alias("documents")

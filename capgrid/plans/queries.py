@@ -490,6 +490,13 @@ def run_daily_collections(
     return saving.collect_days(_t(spark, root, index), out or new_output_dir(spark, "daily"), until)
 
 
+def column_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Type, range and number of values of every column collected into ``out``; only days not yet collected are read."""
+    out = out or new_output_dir(spark, "daily")
+    saving.collect_days(_t(spark, root), out)
+    return saving.column_profiles(Store(spark, out))
+
+
 def merge_latest_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The newest report per source, target, gas day and cycle, merged into the lasting table in the folder ``table``."""
     c = _collection_read_twice(spark, root)
