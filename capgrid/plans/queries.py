@@ -501,8 +501,8 @@ def merge_latest_report(spark: SparkSession, root: str, table: str | None = None
     """The newest report per source, target, gas day and cycle, merged into the lasting table in the folder ``table``."""
     c = _collection_read_twice(spark, root)
     table = table or new_output_dir(spark, "current-report")
-    version = snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
-    return spark.read.parquet(f"{version}/cells").select(
+    snapshots.merge_into(spark, table, snapshots.collected_heads(c), snapshots.collected_cells(c))
+    return snapshots.current_cells(spark, table).select(
         "source", "target", "post_date", "cycle", "run_id", "response_id", "row_idx", "col_pos", "column_name", "value"
     )
 
@@ -529,7 +529,7 @@ def _restated(spark: SparkSession, root: str) -> Tables:
 
 def _restated_capacity(t: Tables, columns: dict[str, tuple[str, ...]] = capacity.CAPACITY_COLUMNS) -> DataFrame:
     c = Collection.of(t).keep_parsed()
-    newest, _ = snapshots.merge_cells(None, None, snapshots.collected_heads(c), snapshots.collected_cells(c))
+    newest = snapshots.newest_cells(snapshots.collected_heads(c), snapshots.collected_cells(c))
     return capacity.capacity_by_location(newest, columns)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from capgrid.operators.cells import materialize, null_token, unnamed
 from capgrid.operators.union import document_columns
 from capgrid.plans.collect import Collection
-from capgrid.plans.store import file_system
+from capgrid.plans.store import Store
 from capgrid.session import cut_lineage
 from capgrid.sources.delimited import data_records, header_record, split_fields
 
@@ -161,6 +160,10 @@ def collected_heads(c: Collection) -> DataFrame:
 
 
 HEAD_COLUMNS = CURRENT_KEY + ["run_id", "response_id", "fetched_at"]
+HEADS = (
+    "source string, target string, post_date date, cycle int, run_id bigint, response_id bigint, fetched_at timestamp, merge string"
+)
+CELLS = f"{HEADS}, row_idx int, col_pos int, column_name string, value string"
 
 
 def newest_heads(heads: DataFrame) -> DataFrame:
@@ -171,59 +174,49 @@ def newest_heads(heads: DataFrame) -> DataFrame:
     return winners.select("source", "target", "post_date", "w.*").select(*HEAD_COLUMNS)
 
 
-def merge_cells(
-    current: DataFrame | None, current_heads: DataFrame | None, heads: DataFrame, cells: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(cells, heads) of the current table after merging: per key, only the cells of
-    the snapshot with the latest fetch (ties: larger response id).
+def newest_cells(heads: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells of the snapshots that :func:`newest_heads` picks from ``heads``."""
+    newest = cells.join(newest_heads(heads).select("response_id"), "response_id", "left_semi")
+    return newest.dropDuplicates(["response_id", "row_idx", "col_pos"])
 
-    ``heads`` name every collected snapshot, header-only ones too, and the table keeps
-    the winning heads beside its cells, so a winner without cells still outranks an
-    older snapshot merged later. Idempotent, and the result does not depend on how the
-    input is split across merges.
+
+def merge_into(spark: SparkSession, table: str, heads: DataFrame, cells: DataFrame) -> None:
+    """Merge snapshots into the current table in the folder ``table``, a :class:`Store`.
+
+    ``heads`` name every collected snapshot, header-only ones too: a newest snapshot without cells still
+    outranks an older one that is merged later. Only snapshots newer than those the table has are written, so
+    the work is that of the new reports, however many the table holds, and repeating a merge adds nothing.
+    The result does not depend on how snapshots are split across merges, nor on their order.
     """
-    all_heads = heads.select(*HEAD_COLUMNS)
-    if current_heads is not None:
-        all_heads = all_heads.unionByName(current_heads.select(*HEAD_COLUMNS))
-    winners = newest_heads(all_heads)
-    pool = cells if current is None else cells.unionByName(current.select(*CURRENT_COLUMNS))
-    merged = pool.join(winners.select("response_id"), "response_id", "left_semi").dropDuplicates(
-        ["response_id", "row_idx", "col_pos"]
-    )
-    return merged, winners
+    store = Store(spark, table)
+    known = store.read("heads", HEADS)
+    newest = newest_heads(heads.select(*HEAD_COLUMNS).unionByName(known.select(*HEAD_COLUMNS)))
+    new = cut_lineage(newest.join(known.select("response_id"), "response_id", "left_anti"))
+    if new.isEmpty():
+        return
+    run = store.new_run()
+    merge = F.lit(run).alias("merge")
+    store.add("heads", run, new.select(*HEAD_COLUMNS, merge))
+    store.add("cells", run, newest_cells(new, cells).select(*CURRENT_COLUMNS, merge))
+    store.commit(run)
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest committed version folder of a current table, if any (its heads,
-    written last, are complete)."""
-    fs, p = file_system(spark, table)
-    if not fs.exists(p):
-        return None
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v")
-    )
-    for name in reversed(versions):
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/heads/_SUCCESS")):
-            return f"{table.rstrip('/')}/{name}"
-    return None
+def current_heads(spark: SparkSession, table: str) -> DataFrame:
+    """The newest snapshot of each report in the current table, header-only ones too."""
+    return newest_heads(Store(spark, table).read("heads", HEADS))
 
 
-def merge_into(spark: SparkSession, table: str, heads: DataFrame, cells: DataFrame) -> str:
-    """Merge into the table at ``table``, writing a new version folder (``cells`` and
-    ``heads``); returns its path.
+def current_cells(spark: SparkSession, table: str) -> DataFrame:
+    """The cells of the newest snapshot of each report in the current table.
 
-    Versions are never overwritten, so readers of the previous version are safe and
-    a failed merge leaves the table as it was.
+    Replaced snapshots stay in their files and are left out here. Of a snapshot that two merges at the same time
+    have both written, one copy counts.
     """
-    prev = latest_version(spark, table)
-    current = spark.read.parquet(f"{prev}/cells") if prev else None
-    current_heads = spark.read.parquet(f"{prev}/heads") if prev else None
-    merged, winners = merge_cells(current, current_heads, heads, cells)
-    number = 1 if prev is None else int(prev.rsplit("/v", 1)[1].split("-")[0]) + 1
-    target = f"{table.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(f"{target}/cells")
-    winners.write.mode("errorifexists").parquet(f"{target}/heads")
-    return target
+    store = Store(spark, table)
+    written = store.read("heads", HEADS).groupBy("response_id").agg(F.min("merge").alias("merge"))
+    newest = current_heads(spark, table).join(written, "response_id")
+    cells = store.read("cells", CELLS).join(newest.select("response_id", "merge"), ["response_id", "merge"], "left_semi")
+    return cells.select(*CURRENT_COLUMNS)
 
 
 # ----------------------------------------------------------------- differences

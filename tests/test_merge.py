@@ -4,8 +4,9 @@ The snapshots below are made up for the test.
 """
 
 import datetime as dt
+from pathlib import Path
 
-from capgrid.plans.snapshots import merge_into
+from capgrid.plans.snapshots import current_cells, current_heads, merge_into
 from capgrid.session import new_output_dir
 
 HEADS = "source string, target string, post_date date, cycle int, run_id bigint, response_id bigint, fetched_at timestamp"
@@ -35,10 +36,9 @@ def _frames(spark, snaps):
 
 def _table(spark, batches):
     table = new_output_dir(spark, "test-current")
-    version = None
     for batch in batches:
-        version = merge_into(spark, table, *_frames(spark, batch))
-    cells = spark.read.parquet(f"{version}/cells")
+        merge_into(spark, table, *_frames(spark, batch))
+    cells = current_cells(spark, table)
     return sorted(tuple(r) for r in cells.select("target", "cycle", "response_id", "row_idx", "col_pos", "value").collect())
 
 
@@ -51,3 +51,26 @@ def test_merge_keeps_newest_snapshot_whatever_the_split(spark):
     assert again == at_once
     older_first = _table(spark, [[SNAPSHOTS[0]], [SNAPSHOTS[1]]])
     assert older_first == []
+
+
+def test_merges_add_files_and_touch_none(spark, tmp_path):
+    table, files = str(tmp_path), lambda: {str(f): f.read_bytes() for f in Path(tmp_path).rglob("*") if f.is_file()}
+    assert current_cells(spark, table).count() == current_heads(spark, table).count() == 0
+    merge_into(spark, table, *_frames(spark, SNAPSHOTS[:1]))
+    first = files()
+    merge_into(spark, table, *_frames(spark, SNAPSHOTS))
+    second = files()
+    assert len(second) > len(first) and all(second[name] == content for name, content in first.items())
+    merge_into(spark, table, *_frames(spark, SNAPSHOTS[2:4]))  # nothing newer
+    assert files() == second
+    assert {(r.target, r.response_id) for r in current_heads(spark, table).collect()} == {("a", 2), ("b", 5)}
+
+
+def test_snapshot_written_by_two_merges_counts_once(spark, tmp_path):
+    """Two merges at the same time see the same table, and both commit."""
+    for name in ("one", "two"):
+        merge_into(spark, f"{tmp_path}/{name}", *_frames(spark, SNAPSHOTS[4:]))
+    for found in list((tmp_path / "two").rglob("*")):
+        place = tmp_path / "one" / found.relative_to(tmp_path / "two")
+        place.mkdir(exist_ok=True) if found.is_dir() else place.write_bytes(found.read_bytes())
+    assert [r.value for r in current_cells(spark, f"{tmp_path}/one").collect()] == ["6"]

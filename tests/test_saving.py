@@ -9,7 +9,7 @@ from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from capgrid.plans import queries, saving
-from capgrid.plans.snapshots import latest_version, read_snapshots
+from capgrid.plans.snapshots import current_cells, current_heads, read_snapshots
 from capgrid.plans.store import Store
 
 
@@ -90,9 +90,9 @@ def test_days_one_by_one_and_together(spark, tmp_path):
     assert {r.as_of: r.rows_added for r in together if r.rows_added} == rows
     assert _filled(read_snapshots(spark, f"{parts}/snapshots", Store(spark, parts).runs()).collect()) == _filled(cells)
     merged = queries.merge_latest_report(spark, root)
-    current = spark.read.parquet(f"{latest_version(spark, f'{parts}/current')}/cells").select(merged.columns)
+    current = current_cells(spark, f"{parts}/current").select(merged.columns)
     assert Counter(current.collect()) == Counter(merged.collect())
-    assert max(r.reports_current for r in together) == spark.read.parquet(f"{latest_version(spark, f'{parts}/current')}/heads").count()
+    assert max(r.reports_current for r in together) == current_heads(spark, f"{parts}/current").count()
 
 
 def test_typed_report(spark, tmp_path):
