@@ -90,8 +90,8 @@ def parse_workbook(body):
     return header, rows
 
 
-def collect(root):
-    """(cells, failures): cells as tuples (run_id, source, target, target_ord, post_date,
+def collect(root, documents=None):
+    """(cells, failures), and every usable document's place and column names added to the list ``documents``: cells as tuples (run_id, source, target, target_ord, post_date,
     cycle, row_idx, col_pos, column_name, value); failures as (run_id, target, post_date, stage, reason)."""
     t = load(root)
     pipes = t["pipelines"]
@@ -174,6 +174,10 @@ def collect(root):
                     fail("parse", "parse")
                     continue
                 header, rows = parsed
+                if documents is not None:
+                    names = [n for n in header if ex != "indexed_csv" or not n.startswith("Unnamed")]
+                    place = (p["target_ord"], day, -1 if cycle is None else cycle, run["run_id"])
+                    documents.append((src, place, (*key, cycle), names, len(rows)))
                 for ri, row in enumerate(rows):
                     for ci, (n, v) in enumerate(zip(header, row)):
                         if ex == "indexed_csv" and n.startswith("Unnamed"):
