@@ -82,16 +82,11 @@ def first_posting(matches: DataFrame, key: list[str]) -> DataFrame:
 # ----------------------------------------------------------------- page catalogue
 
 
-def _cycle_names(tables: Tables) -> DataFrame:
-    """source -> array of its cycle names (broadcast; one row per source)."""
-    return F.broadcast(tables.cycles().groupBy("source").agg(F.collect_set("cycle_name").alias("names")))
-
-
 def posting_index_catalog(tables: Tables) -> DataFrame:
     """Every posting link of every good index page: gas day, cycle name, revision, seq."""
     pages = index_pages(tables).select("response_id", "source", "target", "body", "encoding")
     anchors = page_anchors(pages, ["response_id", "source", "target"])
-    anchors = anchors.join(_cycle_names(tables), "source")
+    anchors = anchors.join(tables.cycle_names(), "source")
     fl = F.col("first_line")
     date_text = F.regexp_extract(fl, DATE_TEXT, 0)
     start = F.instr(fl, F.col("date_text")) + F.length(F.col("date_text"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capgrid.sources.archive import Tables
+from capgrid.sources.archive import Tables, bounded_broadcast
 
 NO_CYCLE_EXCHANGE = "form_tsv"
 
@@ -165,9 +165,8 @@ def invalid_runs(tables: Tables) -> DataFrame:
     runs = resolved_runs(tables)
     folded_sources = tables.catalog().select(_folded(F.col("source")).alias("folded")).distinct()
     runs = runs.withColumn("folded", _folded(F.col("source")))
-    runs = runs.join(
-        F.broadcast(folded_sources.withColumn("folded_match", F.lit(True))), "folded", "left"
-    )
+    folded_sources = bounded_broadcast(folded_sources.withColumn("folded_match", F.lit(True)), tables.row_bound("pipelines"))
+    runs = runs.join(folded_sources, "folded", "left")
     codes = tables.cycles().select("source", "cycle", F.lit(True).alias("code_known"))
     runs = runs.join(codes, ["source", "cycle"], "left")
     reason = (

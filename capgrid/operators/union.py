@@ -204,24 +204,12 @@ def column_distinct_counts(union: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_column_values(union: DataFrame, exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-null values per source and column from one HyperLogLog pass
-    (relative error ``rsd``), with exact counts where the estimate is small."""
-    est = union.groupBy("source", "column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate"), F.count("value").alias("non_null")
-    )
-    small = est.where(F.col("estimate") < exact_below * 2).select("source", "column_name")
-    exact = (
-        union.join(F.broadcast(small), ["source", "column_name"], "left_semi")
-        .where(F.col("value").isNotNull())
-        .select("source", "column_name", "value")
-        .distinct()
-        .groupBy("source", "column_name")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["source", "column_name"], "left").select(
-        "source",
-        "column_name",
-        F.when(F.col("estimate") < exact_below * 2, F.coalesce("exact", F.lit(0))).otherwise(F.col("estimate")).cast("long").alias("approx_distinct"),
-        F.col("non_null").cast("long"),
+def approx_distinct_column_values(union: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Different non-null values per source and column, from one HyperLogLog sketch of 2^``lg_size`` buckets each.
+
+    The relative error is about 1 / 2^(``lg_size`` / 2); up to some hundred values the count is exact.
+    """
+    return union.groupBy("source", "column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_size)).alias("approx_distinct"),
+        F.count("value").alias("non_null"),
     )

@@ -80,7 +80,7 @@ class Tables:
 
     # ----------------------------------------------------------------- catalog
 
-    def _rows(self, name: str) -> int:
+    def row_bound(self, name: str) -> int:
         """Row count of a catalog table as read (from Parquet footers), once per load.
 
         Derived catalog frames (deduplicated or grouped) have at most this many rows.
@@ -93,14 +93,14 @@ class Tables:
     def catalog(self) -> DataFrame:
         """Targets with their exchange and site parameters (broadcast)."""
         if "catalog" not in self._cache:
-            self._cache["catalog"] = bounded_broadcast(self.pipelines, self._rows("pipelines"))
+            self._cache["catalog"] = bounded_broadcast(self.pipelines, self.row_bound("pipelines"))
         return self._cache["catalog"]
 
     def exchanges(self) -> DataFrame:
         """source -> exchange (broadcast)."""
         if "exchanges" not in self._cache:
             df = self.pipelines.groupBy("source").agg(F.min("exchange").alias("exchange"))
-            self._cache["exchanges"] = bounded_broadcast(df, self._rows("pipelines"))
+            self._cache["exchanges"] = bounded_broadcast(df, self.row_bound("pipelines"))
         return self._cache["exchanges"]
 
     def hosts(self) -> DataFrame:
@@ -111,9 +111,14 @@ class Tables:
         """(source, cycle) -> cycle_name, copies removed (broadcast)."""
         if "cycles" not in self._cache:
             df = self.cycle_codes.dropDuplicates(["source", "cycle"]).select("source", "cycle", "cycle_name")
-            self._cache["cycles"] = bounded_broadcast(df, self._rows("cycle_codes"))
+            self._cache["cycles"] = bounded_broadcast(df, self.row_bound("cycle_codes"))
         return self._cache["cycles"]
 
+    def cycle_names(self) -> DataFrame:
+        """source -> ``names``, an array of its cycle names (broadcast)."""
+        names = self.cycles().groupBy("source").agg(F.collect_set("cycle_name").alias("names"))
+        return bounded_broadcast(names, self.row_bound("cycle_codes"))
+
     # ----------------------------------------------------------------- facts
 
     def unique_runs(self) -> DataFrame:

@@ -51,7 +51,8 @@ def test_distinct_values(spark, values):
     found = {(r.source, r.column_name): r for r in queries.approx_distinct_column_values(spark, sf_dir("sf0.001")).collect()}
     assert found.keys() == values.keys()
     for key, own in values.items():
-        assert found[key].non_null == len(own) and found[key].approx_distinct == pytest.approx(len(set(own)), rel=0.05)
+        exact = len(set(own))
+        assert found[key].non_null == len(own) and found[key].approx_distinct == pytest.approx(exact, rel=0.05 if exact >= 100 else 0)
 
 
 def test_colliding_names(spark, collected):
