@@ -25,12 +25,16 @@ from capgrid.sources.archive import Tables, failed_fetch
 CELL_KEYS = ["response_id", "run_id", "source", "target", "target_ord", "exchange", "post_date", "cycle", "attempt", "fetched_at"]
 
 
-def archive_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The archive files of ``folder`` as a stream, ``files_per_batch`` files per micro-batch."""
+def archive_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet", batch_size: int = 16 << 30) -> DataFrame:
+    """The archive files of ``folder`` as a stream, in micro-batches of about ``batch_size`` bytes.
+
+    Each micro-batch opens and saves the state of every partition, however few rows it has. So the number of
+    batches follows the size of the archive, not its number of files.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_size)
         .parquet(folder)
     )
 
