@@ -7,7 +7,7 @@ from conftest import sf_dir
 
 from capgrid.plans import queries
 
-STREAMS = ["stream_column_counts"]
+STREAMS = ["stream_column_counts", "stream_current_capacity"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
