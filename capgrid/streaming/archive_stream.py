@@ -59,11 +59,14 @@ def dedup_stream(stream: DataFrame, out: str, checkpoint: str):
     )
 
 
-def parse_batch(tables: Tables, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells and quarantined responses of one micro-batch of archive rows."""
+def parse_batch(tables: Tables, batch: DataFrame) -> DataFrame:
+    """The good reports of one micro-batch of archive rows, parsed."""
     t = tables.with_responses(batch)
-    docs = good_responses(t, "report").select(*CELL_KEYS, "body", "encoding")
-    parsed = parse_documents(docs)
+    return parse_documents(good_responses(t, "report").select(*CELL_KEYS, "body", "encoding"))
+
+
+def split_batch(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells and quarantined responses of parsed reports."""
     cells = usable_cells(parsed, CELL_KEYS).where(F.col("row_idx").isNotNull())
     cells = cells.select(
         "response_id", "run_id", "source", "target", "post_date", "cycle", "attempt", "row_idx", "col_pos", "column_name", "value"
@@ -81,9 +84,9 @@ def ingest_stream(tables: Tables, stream: DataFrame, out: str, checkpoint: str):
     deduped = stream.dropDuplicates(["response_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        held = batch.persist()  # read by both writes
+        held = parse_batch(tables, batch).persist()  # read by both writes
         try:
-            cells, quarantine = parse_batch(tables, held)
+            cells, quarantine = split_batch(held)
             cells.write.mode("overwrite").parquet(f"{out}/cells/batch={batch_id}")
             quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         finally:

@@ -7,7 +7,7 @@ from conftest import sf_dir
 
 from capgrid.plans import queries
 
-STREAMS = ["stream_column_counts", "stream_current_capacity", "stream_dedup_responses", "stream_failure_windows"]
+STREAMS = ["stream_column_counts", "stream_current_capacity", "stream_dedup_responses", "stream_failure_windows", "ingest_archive_stream"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
