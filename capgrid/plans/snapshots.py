@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capgrid.operators.cells import materialize, null_token, unnamed
-from capgrid.operators.union import document_columns
+from capgrid.operators.union import BROADCAST_NAMES, document_columns
 from capgrid.plans.collect import Collection
 from capgrid.plans.store import Store
 from capgrid.session import cut_lineage
@@ -27,14 +27,17 @@ def report_layout(c: Collection, batch: tuple[str, ...] = ()) -> DataFrame:
     """Per source, and per value of the columns ``batch``: ``names``, the columns of its wide report.
 
     They stand in the order in which data rows first show them, by target_ord, post_date, cycle and col_pos.
-    The names are data, a row for each source, and never pass through the driver.
+    The names are data, a row for each source, and never pass through the driver. They are broadcast while all
+    together are few: joined by a shuffle, all documents of one source would meet in one task.
     """
     key = [*batch, "source"]
     place = ["target_ord", "post_date", "cycle", "col_pos"]
     columns = document_columns(c.parsed, [*key, *place[:-1]]).where("rows > 0")
     first = columns.groupBy(*key, "column_name").agg(F.min(F.struct(*place)).alias("place"))
     ordered = F.array_sort(F.collect_list(F.struct("place", "column_name")))
-    return first.groupBy(*key).agg(ordered["column_name"].alias("names"))
+    layout = cut_lineage(first.groupBy(*key).agg(ordered["column_name"].alias("names")))
+    total = layout.agg(F.sum(F.size("names")).alias("n")).first()["n"] or 0
+    return F.broadcast(layout) if total <= BROADCAST_NAMES else layout
 
 
 def _wide_documents(c: Collection, layout: DataFrame, key: list[str]) -> DataFrame:
