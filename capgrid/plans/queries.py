@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from capgrid.operators import archive_stats, capacity, cells, postings, reports, requests, runs, text, union
 from capgrid.plans import coverage, drift, fetching, recovery, saving, snapshots
 from capgrid.plans.archive_index import refresh_index, with_index
-from capgrid.session import new_output_dir, write_once
+from capgrid.session import configure, new_output_dir, write_once
 from capgrid.streaming import archive_stream, current_capacity
 from capgrid.plans.collect import TASK_KEY, Collection, backfill_collection
 from capgrid.plans.store import Store
@@ -26,6 +26,7 @@ from capgrid.sources.archive import Tables, read_table
 
 def _t(spark: SparkSession, root: str, index: str | None = None) -> Tables:
     """The tables; with ``index``, the folder of a lasting archive index, which is brought up to date first."""
+    configure(spark)  # small batches for the Python parsers, whose memory grows with them
     t = Tables.load(spark, root)
     return t if index is None else with_index(t, index)
 

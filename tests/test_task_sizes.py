@@ -15,3 +15,14 @@ def test_documents_are_not_dealt_out_by_source(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "hashpartitioning(source" not in plan
+
+
+def test_parsers_get_small_batches_in_any_session(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        queries.scan_xlsx_grid(spark, sf_dir("sf0.001"))
+        assert int(spark.conf.get(key)) <= 256
+    finally:
+        spark.conf.set(key, before)
