@@ -72,14 +72,16 @@ def write_report_snapshot(c: Collection, path: str, batch: tuple[str, ...] = ())
     lineage = lambda at: F.array("target", F.col("target_ord").cast("string"), at.cast("string"))
     lines = F.array_join(F.transform("wide", lambda row, at: csv_line(F.concat(lineage(at), row))), "\n")
     reports = docs.select(*PARTITIONS, "names", F.struct("target_ord", "target", lines.alias("lines")).alias("report"))
-    files = reports.groupBy(*PARTITIONS).agg(F.first("names").alias("names"), F.array_sort(F.collect_list("report")).alias("reports"))
+    # Dealt out by file: a join by source would leave all files of a source to the task that joined them.
+    files = reports.repartition(*PARTITIONS).groupBy(*PARTITIONS).agg(F.first("names").alias("names"), F.array_sort(F.collect_list("report")).alias("reports"))
     header = csv_line(F.concat(F.array(*map(F.lit, WIDE_LINEAGE)), "names"))
     files = files.select(*PARTITIONS, F.concat(header, F.lit("\n"), F.array_join("reports.lines", "\n")).alias("value"))
     files.write.partitionBy(*PARTITIONS).text(path)
 
-    rows = c.parsed.where(F.col("parse_error").isNull() & (F.size("rows") > 0)).join(layout, key)
-    columns = (F.size(F.first("names")) + len(WIDE_LINEAGE)).alias("column_count")
-    return rows.groupBy(*PARTITIONS).agg(F.sum(F.size("rows")).alias("row_count"), columns)
+    sizes = c.parsed.where(F.col("parse_error").isNull()).select(*batch, *PARTITIONS, F.size("rows").alias("rows")).where("rows > 0")
+    columns = (F.first("width") + len(WIDE_LINEAGE)).alias("column_count")
+    sizes = sizes.join(layout.select(*key, F.size("names").alias("width")), key)
+    return sizes.groupBy(*PARTITIONS).agg(F.sum("rows").alias("row_count"), columns)
 
 
 def read_snapshots(spark: SparkSession, path: str, runs: list[str] | None = None) -> DataFrame:
