@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capgrid.operators.cells import materialize, null_token
+
 REPORT_KEY = ("source", "target", "post_date", "cycle")
 
 CAPACITY_COLUMNS = {
@@ -43,10 +45,34 @@ def capacity_by_location(
         return F.min_by(F.struct("value"), F.when(matches, F.col("col_pos")))["value"]
 
     found = cells.groupBy(*key, "row_idx").agg(*[first_match(names).alias(c) for c, names in columns.items()])
+    return _with_quantities(found, columns, key)
+
+
+def _with_quantities(found: DataFrame, columns: dict[str, tuple[str, ...]], key: tuple[str, ...]) -> DataFrame:
     typed = [F.col(c) if c in TEXT_COLUMNS else quantity(F.col(c)).alias(c) for c in columns]
     return found.select(*key, "row_idx", *typed)
 
 
+def capacity_of_documents(
+    parsed: DataFrame, columns: dict[str, tuple[str, ...]] = CAPACITY_COLUMNS, key: tuple[str, ...] = REPORT_KEY
+) -> DataFrame:
+    """The rows of :func:`capacity_by_location`, taken from parsed documents, each of which is there once.
+
+    A row is found by the names in its own document's header, so no cell is moved to meet the others of its row.
+    """
+
+    def place(names: tuple[str, ...]) -> Column:
+        matches = F.transform("header", lambda name: F.lower(name).isin(*[n.lower() for n in names]))
+        return F.array_position(matches, True).cast("int")
+
+    places = F.struct(*[F.nullif(place(names), F.lit(0)).alias(c) for c, names in columns.items()])
+    docs = parsed.where(F.col("parse_error").isNull()).select(*key, "rows", places.alias("places"))
+    rows = materialize(docs, ["places"]).select(*key, "places", F.posexplode("rows").alias("row_idx", "fields"))
+    values = {c: F.try_element_at("fields", F.col("places")[c]) for c in columns}
+    found = rows.select(*key, F.col("row_idx").cast("int"), *[F.when(~null_token(v), v).alias(c) for c, v in values.items()])
+    return _with_quantities(found, columns, key)
+
+
 def changes_between_cycles(capacity: DataFrame) -> DataFrame:
     """Each location's scheduled and available totals in a report and in the one of the cycle before.
 

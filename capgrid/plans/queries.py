@@ -530,8 +530,8 @@ def _restated(spark: SparkSession, root: str) -> Tables:
 
 def _restated_capacity(t: Tables, columns: dict[str, tuple[str, ...]] = capacity.CAPACITY_COLUMNS) -> DataFrame:
     c = Collection.of(t).keep_parsed()
-    newest = snapshots.newest_cells(snapshots.collected_heads(c), snapshots.collected_cells(c))
-    return capacity.capacity_by_location(newest, columns)
+    newest = snapshots.newest_heads(snapshots.collected_heads(c)).select("response_id")
+    return capacity.capacity_of_documents(snapshots.collected_reports(c).join(newest, "response_id", "left_semi"), columns)
 
 
 def scheduled_above_capacity(spark: SparkSession, root: str) -> DataFrame:

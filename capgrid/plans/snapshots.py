@@ -157,6 +157,11 @@ def collected_cells(c: Collection) -> DataFrame:
     )
 
 
+def collected_reports(c: Collection) -> DataFrame:
+    """The parsed documents of the collection, named like its cells in :func:`collected_cells`."""
+    return c.parsed.withColumnsRenamed({"report_response_id": "response_id", "report_fetched_at": "fetched_at"})
+
+
 def collected_heads(c: Collection) -> DataFrame:
     """One row per collected task: its key, run and report response (header-only documents too)."""
     return c.collected_tasks().select(

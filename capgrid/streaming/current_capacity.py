@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capgrid.operators.capacity import REPORT_KEY, capacity_by_location
+from capgrid.operators.capacity import REPORT_KEY, capacity_of_documents
 from capgrid.plans.collect import Collection
-from capgrid.plans.snapshots import collected_cells, collected_heads, newest_heads
+from capgrid.plans.snapshots import collected_heads, collected_reports, newest_heads
 from capgrid.sources.archive import Tables
 
 
@@ -29,7 +29,7 @@ def current_capacity_stream(tables: Tables, stream: DataFrame, out: str, checkpo
         own = tables.with_runs(tables.runs.join(runs, "run_id", "left_semi"))
         c = Collection.of(own.with_responses(archive.join(runs, "run_id", "left_semi"))).keep_parsed()
         collected_heads(c).write.mode("overwrite").parquet(folder("reports"))
-        rows = capacity_by_location(collected_cells(c), key=(*REPORT_KEY, "run_id", "response_id"))
+        rows = capacity_of_documents(collected_reports(c), key=(*REPORT_KEY, "run_id", "response_id"))
         rows.write.mode("overwrite").parquet(folder("capacity"))
         runs.write.mode("overwrite").parquet(folder("runs"))
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from capgrid.operators import capacity
+from capgrid.operators.reports import usable_cells
 
 DAY = date(2024, 3, 1)
 CELLS = "source string, target string, post_date date, cycle int, row_idx int, col_pos int, column_name string, value string"
@@ -56,6 +57,26 @@ def test_columns_are_found_by_name(spark):
     ]
 
 
+def test_documents_give_the_rows_of_their_cells_without_a_shuffle(spark):
+    # made-up reports: names twice or in other letter case, missing values, a short row, no row, no matching name, not usable
+    reports = [
+        (1, ["LOC", "Loc Name", "tsq", "Total Scheduled", "OAC"], [["007", " x ", "NA", "9", "1,000"], ["007", "y", "3"]], None),
+        (2, ["OPC", "Operating Capacity", "Loc ", "Loc"], [["", "6", "1", None]], None),
+        (3, ["Loc"], [], None),
+        (None, ["other"], [["5"]], None),
+        (5, ["Loc"], [["8"]], "ragged_row"),
+    ]
+    schema = "source string, target string, post_date date, cycle int, exchange string, header array<string>, rows array<array<string>>, parse_error string"
+    parsed = spark.createDataFrame([("a", "t", DAY, cycle, "form_tsv", *report) for cycle, *report in reports], schema)
+    cells = usable_cells(parsed, [*capacity.REPORT_KEY, "exchange"]).where("row_idx is not null")
+    found = capacity.capacity_of_documents(parsed)
+    by_cells = capacity.capacity_by_location(cells)
+    assert found.dtypes == by_cells.dtypes
+    order = lambda table: sorted(map(tuple, table.collect()), key=str)
+    assert len(order(found)) == 4 and order(found) == order(by_cells)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_between_cycles(spark):
     rows = [
         ("a", "t", DAY, 1, 0, "x", "", 5.0, 1.0),

@@ -6,6 +6,7 @@ import pytest
 from bruteforce import name_rules
 from conftest import sf_dir
 
+from capgrid.functions import kernels
 from capgrid.plans import queries
 
 
@@ -51,3 +52,18 @@ def test_blocks(spark, grids):
     found = {r.response_id: r for r in queries.workbook_shapes(spark, root).collect()}
     assert {key: (found[key].rows, found[key].width) for key in shapes} == shapes
     assert all(r.usable == (r.rows >= 9) and r.detail_rows == max(r.rows - 8, 0) for r in found.values())
+
+
+def test_large_sheets_read_like_small_ones(spark, monkeypatch):
+    reports = spark.read.parquet(f"{sf_dir('sf0.001')}/responses.parquet").where("kind = 'report'").select("body").collect()
+    books = [r.body for r in reports if r.body and r.body[:2] == b"PK"]
+
+    def read(body):
+        try:
+            return kernels.read_first_sheet(body)
+        except kernels.WorkbookError:
+            return None
+
+    whole = [read(body) for body in books]
+    monkeypatch.setattr(kernels, "WHOLE_SHEET", 0)
+    assert any(whole) and [read(body) for body in books] == whole
