@@ -23,10 +23,14 @@ from capgrid.functions.udfs import FORM_STATE_IDS
 from capgrid.sources import markup, workbook
 from capgrid.sources.archive import Tables, read_table
 
+# A page or workbook takes many times its size in a Python parser, which holds a whole batch of them.
+DOCUMENTS_PER_BATCH = 32
+
 
 def _t(spark: SparkSession, root: str, index: str | None = None) -> Tables:
     """The tables; with ``index``, the folder of a lasting archive index, which is brought up to date first."""
-    configure(spark)  # small batches for the Python parsers, whose memory grows with them
+    configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
     t = Tables.load(spark, root)
     return t if index is None else with_index(t, index)
 
