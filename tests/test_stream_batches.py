@@ -21,7 +21,7 @@ def test_small_files_share_a_batch(spark, tmp_path, name):
     assert [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("name", ["stream_dedup_responses"])
+@pytest.mark.parametrize("name", ["stream_dedup_responses", "stream_failure_windows"])
 def test_a_batch_saves_only_what_changed(spark, tmp_path, name):
     getattr(queries, name)(spark, sf_dir("sf0.001"), f"{tmp_path}/out")
     saved = {f for _, _, files in os.walk(f"{tmp_path}/out/_checkpoint/state") for f in files if f.startswith("1.") and not f.endswith(".crc")}
